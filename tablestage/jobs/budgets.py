@@ -166,7 +166,6 @@ def summarise_budget_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The summary is expressed with Spark aggregates, which combine partial
     results per sheet, so the hot sheet is not one task's burden.
-    ``_summarise_sheet`` is the equivalent whole-sheet pandas function.
     """
     min_amount = params(spark, data_dir, SHOP_PROJECT).get("min_amount", 100.0)
     src = store_budget_sheet_set(spark, data_dir)
