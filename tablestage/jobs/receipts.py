@@ -369,10 +369,9 @@ def attach_prices(primary: DataFrame, prices: DataFrame, tolerance: float) -> Da
     asof = prices_as_of(pairs, prices)
     joined = primary.join(asof, ["sku", "sold_date"], "left")
     unit = F.when(F.col("qty").isNotNull() & (F.col("qty") != 0) & F.col("amount").isNotNull(), F.col("amount") / F.col("qty"))
+    with_unit = joined.withColumn("unit_amount", unit)
     off = F.abs(F.col("unit_amount") - F.col("list_price")) > F.lit(float(tolerance)) * F.col("list_price")
-    return joined.select("receipt_id", "line_no", "sku", "sold_date", "list_price", "price_from", unit.alias("unit_amount")).select(
-        "*", F.when(F.col("unit_amount").isNotNull() & F.col("list_price").isNotNull(), off).alias("off_price")
-    )
+    return with_unit.withColumn("off_price", F.when(F.col("unit_amount").isNotNull() & F.col("list_price").isNotNull(), off))
 
 
 def receipts_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,7 +379,8 @@ def receipts_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     p = params(spark, data_dir, SHOP_PROJECT)
     primary = primary_lines(conform_lines(receipts(spark, data_dir), p.get("currency_default") or "EUR"))
     prices = price_rows(table(spark, data_dir, "source_lines"))
-    return attach_prices(primary, prices, p.get("price_tolerance", 0.05))
+    priced = attach_prices(primary, prices, p.get("price_tolerance", 0.05))
+    return priced.select("receipt_id", "line_no", "sku", "sold_date", "list_price", "price_from", "unit_amount", "off_price")
 
 
 # ---------------------------------------------------------------- features and sketches

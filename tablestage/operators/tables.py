@@ -31,7 +31,7 @@ from tablestage.functions.codecs import from_text, q, to_text
 from tablestage.operators import storage
 
 FORMATS = ("parquet", "orc", "json", "tsv", "csv")
-KINDS = ("table", "sheets")
+KINDS = ("table", "sheets", "folder")
 SHEET_KEY = "sheet_idx"
 # Characters some formats reject in column names; such names make Parquet fall back to TSV.
 AWKWARD_NAME_CHARS = (" ", "\n", "\t", ",", ";", "{", "}", "(", ")", "=")
@@ -147,6 +147,8 @@ def write_table(
     key: str = SHEET_KEY,
     options: dict | None = None,
     count_rows: bool = True,
+    replace_self: bool = False,
+    release_previous: bool = True,
 ) -> TableRecord:
     """Store ``df`` at ``path`` in ``format``, replacing any earlier rows and schema.
 
@@ -160,7 +162,8 @@ def write_table(
         raise TableError(f"unknown kind {kind!r}; expected one of {KINDS}")
     if kind == "sheets" and key not in df.columns:
         raise TableError(f"a sheet set needs a {key!r} column")
-    _check_not_reading(df, path)
+    if not replace_self:
+        _check_not_reading(df, path)
     spark = df.sparkSession
     previous = read_record(spark, path)
     version = f"v-{uuid.uuid4().hex[:16]}"
@@ -171,6 +174,10 @@ def write_table(
     out = df.observe(obs, F.count(F.lit(1)).alias("n")) if count_rows else df
     if fmt in ("tsv", "csv"):
         out = to_text(out)
+        # Gzip text cannot be split on read: write at least one file per core so reads stay parallel.
+        min_files = spark.sparkContext.defaultParallelism
+        if out.rdd.getNumPartitions() < min_files:
+            out = out.repartition(min_files)
     writer = out.write.mode("errorifexists")
     if kind == "sheets":
         writer = writer.partitionBy(key)
@@ -181,16 +188,35 @@ def write_table(
     n_rows = int(obs.get["n"]) if count_rows else None
     record = TableRecord(fmt, kind, _plain_schema(df.schema), version, n_rows, options or {})
     _write_record(spark, path, record)
-    if previous is not None:
-        old = f"{path.rstrip('/')}/{previous.version}"
-        if storage.created_here(old):
-            storage.remove_created(spark, old)
+    if previous is not None and release_previous:
+        release_version(spark, path, previous)
+    return record
+
+
+def release_version(spark: SparkSession, path: str, record: TableRecord) -> None:
+    """Remove a superseded version's files, when this process wrote them."""
+    if not record.version:
+        return
+    old = f"{path.rstrip('/')}/{record.version}"
+    if storage.created_here(old):
+        storage.remove_created(spark, old)
+
+
+def provision(spark: SparkSession, path: str, kind: str = "table", format: str = "parquet") -> TableRecord:
+    """Create an empty table (or folder) at ``path``: a record with no rows and no schema yet."""
+    if kind not in KINDS:
+        raise TableError(f"unknown kind {kind!r}")
+    record = TableRecord(format, kind, T.StructType([]), "", 0, {})
+    storage.mark_created(path)
+    _write_record(spark, path, record)
     return record
 
 
 def _load_rows(spark: SparkSession, path: str, rec: TableRecord, sheets: list[str] | None = None) -> DataFrame:
     base = f"{path.rstrip('/')}/{rec.version}"
     schema = rec.schema
+    if not rec.version:
+        return spark.createDataFrame([], schema)
     if rec.format in ("tsv", "csv"):
         text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
         opts = {**TSV_READ_OPTIONS, **{k: v for k, v in rec.options.items() if k in TSV_READ_OPTIONS}}
@@ -248,6 +274,34 @@ def convert_format(spark: SparkSession, src: str, dst: str, format: str) -> Tabl
     return write_table(read_raw(spark, src), dst, format=format, kind=rec.kind)
 
 
+def migrate_format(spark: SparkSession, path: str, format: str) -> tuple[int, int, bool, str]:
+    """Rewrite the table at ``path`` in ``format`` and update its record, keeping rows, schema and kind.
+
+    The new version is compared with the old one (as multisets of rows)
+    before the old version is released. Returns (n_before, n_after, same_rows, kind).
+    """
+    rec = read_record(spark, path)
+    if rec is None:
+        raise TableError(f"no stored table at {path!r}")
+    before = _load_rows(spark, path, rec)
+    new = write_table(before, path, format=format, kind=rec.kind, replace_self=True, release_previous=False)
+    after = read_raw(spark, path)
+    n_before = rec.n_rows if rec.n_rows is not None else before.count()
+    same = same_rows(before, after)
+    release_version(spark, path, rec)
+    return n_before, new.n_rows, same, rec.kind
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two DataFrames hold the same multiset of rows (compared as text; a text \\N equals null)."""
+    def norm(df: DataFrame) -> DataFrame:
+        t = to_text(df)
+        return t.select([F.when(q(c) == "\\N", F.lit(None)).otherwise(q(c)).alias(c) for c in t.columns])
+
+    ta, tb = norm(a), norm(b.select([q(c) for c in a.columns]))
+    return ta.exceptAll(tb).isEmpty() and tb.exceptAll(ta).isEmpty()
+
+
 def portable_format(columns: list[str], format: str = "parquet") -> str:
     """The format to store columns in: Parquet falls back to TSV for awkward column names."""
     fmt = format.lower().strip()
