@@ -211,30 +211,25 @@ def convert_budget_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return tbl.read_raw(spark, f"{root}/orc")
 
 
-def monthly_budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Budgeted amounts against actual primary-receipt gross per calendar month.
+def budget_vs_actual_months(totals: DataFrame, budget: DataFrame) -> DataFrame:
+    """Budgeted amounts against actual gross per calendar month.
 
     Budget rows are deduplicated by id (repeated rows are copies) and placed
-    in the month of their booking date; actuals are the store-day totals
-    summed per month. Months present on either side appear once.
+    in the month of their booking date; actuals are store-day gross summed
+    per month. Months present on either side appear once.
     """
-    from tablestage.jobs.receipts import day_totals, receipts_primary
-
-    b = budget_sheets(spark, data_dir)
     valid = F.col("amount").isNotNull() & ~F.isnan("amount")
-    budget = (
-        b.groupBy("id").agg(F.first("amount", ignorenulls=True).alias("amount"), F.first("booked_on", ignorenulls=True).alias("booked_on"))
+    b = (
+        budget.groupBy("id").agg(F.first("amount", ignorenulls=True).alias("amount"), F.first("booked_on", ignorenulls=True).alias("booked_on"))
         .where(F.col("booked_on").isNotNull())
         .select(F.trunc("booked_on", "month").alias("month"), F.when(valid, F.col("amount")).alias("amount"))
         .groupBy("month")
         .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("budget"), F.count(F.lit(1)).cast("bigint").alias("n_budget_rows"))
     )
-    actual = (
-        day_totals(receipts_primary(spark, data_dir))
-        .groupBy(F.trunc("sold_date", "month").alias("month"))
-        .agg(F.sum("gross").alias("actual"), F.sum("n_lines").cast("bigint").alias("n_lines"))
+    actual = totals.groupBy(F.trunc("sold_date", "month").alias("month")).agg(
+        F.sum("gross").alias("actual"), F.sum("n_lines").cast("bigint").alias("n_lines")
     )
-    out = budget.join(actual, "month", "full")
+    out = b.join(actual, "month", "full")
     return out.select(
         "month",
         F.coalesce("budget", F.lit(0.0)).alias("budget"),
@@ -245,6 +240,13 @@ def monthly_budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget sheets compared with actual store-day totals of the primary receipts per month."""
+    from tablestage.jobs.receipts import day_totals, receipts_primary
+
+    return budget_vs_actual_months(day_totals(receipts_primary(spark, data_dir)), budget_sheets(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
 
 SHEET_KEYS_SQL = "SELECT DISTINCT COALESCE(sheet_idx, 'nan') AS sheet_key FROM budget_sheets"

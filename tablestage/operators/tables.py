@@ -149,6 +149,7 @@ def write_table(
     count_rows: bool = True,
     replace_self: bool = False,
     release_previous: bool = True,
+    partition_by: list[str] | None = None,
 ) -> TableRecord:
     """Store ``df`` at ``path`` in ``format``, replacing any earlier rows and schema.
 
@@ -181,18 +182,52 @@ def write_table(
     writer = out.write.mode("errorifexists")
     if kind == "sheets":
         writer = writer.partitionBy(key)
+    elif partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt in ("tsv", "csv"):
         writer.options(**{**TSV_WRITE_OPTIONS, **(options or {})}).csv(target)
     else:
         writer.options(**(options or {})).format(fmt).save(target)
     n_rows = int(obs.get["n"]) if count_rows else None
-    record = TableRecord(fmt, kind, _plain_schema(df.schema), version, n_rows, options or {})
+    opts = dict(options or {})
+    if partition_by:
+        opts["partition_by"] = ",".join(partition_by)
+    record = TableRecord(fmt, kind, _plain_schema(df.schema), version, n_rows, opts)
     _write_record(spark, path, record)
     if previous is not None and release_previous:
         release_version(spark, path, previous)
     return record
 
 
+def overwrite_partitions(df: DataFrame, path: str) -> TableRecord:
+    """Replace only the partitions of a partitioned stored table that ``df`` has rows for.
+
+    Uses Spark's dynamic partition overwrite inside the table's current
+    version, so untouched partitions are neither read nor rewritten. The row
+    count in the record is refreshed from the partitions' new contents.
+    """
+    spark = df.sparkSession
+    rec = read_record(spark, path)
+    if rec is None or "partition_by" not in rec.options:
+        raise TableError(f"{path!r} is not a partitioned stored table")
+    if rec.format in ("tsv", "csv"):
+        raise TableError("partition overwrite needs a binary format")
+    _check_not_reading(df, path)
+    parts = rec.options["partition_by"].split(",")
+    target = f"{path.rstrip('/')}/{rec.version}"
+    (
+        df.select([q(f.name) for f in rec.schema.fields])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .format(rec.format)
+        .save(target)
+    )
+    rec.n_rows = read_raw(spark, path).count()
+    _write_record(spark, path, rec)
+    return rec
+
+
 def release_version(spark: SparkSession, path: str, record: TableRecord) -> None:
     """Remove a superseded version's files, when this process wrote them."""
     if not record.version:
