@@ -554,3 +554,47 @@ FROM d GROUP BY 1, 2
 AMOUNT_COUNTS_BY_STORE_SQL = f"""
 SELECT store, count(amount)::BIGINT AS n FROM ({RECEIPTS_PRIMARY_SQL}) WHERE amount IS NOT NULL GROUP BY store
 """
+
+
+# ---------------------------------------------------------------- stored tables of the receipts flow
+
+
+def _store(spark: SparkSession, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
+    from tablestage.operators.storage import fresh_dir
+    from tablestage.operators.tables import read_raw, write_table
+
+    path = fresh_dir(spark, label)
+    write_table(df, path, partition_by=partition_by)
+    return read_raw(spark, path)
+
+
+def receipts_int_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intermediate receipts stored as a table (replacing earlier contents) and read back."""
+    return _store(spark, receipts_intermediate(spark, data_dir), "receipts_int")
+
+
+def receipts_primary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary receipts stored as a table and read back."""
+    return _store(spark, receipts_primary(spark, data_dir), "receipts_primary")
+
+
+def store_day_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store-day master table stored partitioned by sale date and read back."""
+    return _store(spark, store_day_master(spark, data_dir), "store_day_master", ["sold_date"])
+
+
+def store_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rolling store features stored as the model-input table and read back."""
+    return _store(spark, store_features(spark, data_dir), "store_features")
+
+
+def conform_receipts_with_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``conform_receipts_schema`` after a pass that warns with the discarded cells per column."""
+    from tablestage.functions.columns import warn_discards
+    from pyspark.sql import Observation
+
+    obs = Observation("receipt_discards")
+    df = conform_schema(receipts(spark, data_dir), RECEIPT_TARGET, observation=obs)
+    df.write.format("noop").mode("overwrite").save()
+    warn_discards(obs)
+    return conform_receipts_schema(spark, data_dir)
