@@ -17,6 +17,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+_PARAMS: dict[tuple[str, str], dict[str, Any]] = {}
+
+
 def params(spark: SparkSession, data_dir: str, project: str) -> dict[str, Any]:
-    """The parameters of ``project`` from the ``step_params`` table."""
-    return load_params(table(spark, data_dir, "step_params"), project)
+    """The parameters of ``project`` from the ``step_params`` table (read once per process)."""
+    key = (data_dir.rstrip("/"), project)
+    if key not in _PARAMS:
+        _PARAMS[key] = load_params(table(spark, data_dir, "step_params"), project)
+    return dict(_PARAMS[key])

@@ -68,6 +68,53 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a table record) atomically: a temporary file renamed into place."""
+    tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
+    if _is_local(path):
+        os.makedirs(os.path.dirname(_local(path)) or ".", exist_ok=True)
+        with open(_local(tmp), "w", encoding="utf-8") as fh:
+            fh.write(text)
+        os.replace(_local(tmp), _local(path))
+        return
+    htmp, fs = _fs(spark, tmp)
+    out = fs.create(htmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    hpath, _ = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+    fs.rename(htmp, hpath)
+
+
+def read_small_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None when it does not exist."""
+    if _is_local(path):
+        try:
+            with open(_local(path), encoding="utf-8") as fh:
+                return fh.read()
+        except FileNotFoundError:
+            return None
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
 def remove_created(spark: SparkSession, path: str) -> bool:
     """Remove a folder, but only one this process created; returns whether it was removed."""
     if not created_here(path):

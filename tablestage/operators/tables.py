@@ -2,7 +2,7 @@
 
 A stored table at ``path`` is laid out as::
 
-    path/_table/          one-line JSON record (format, kind, schema, current version, row count)
+    path/_table.json      JSON record (format, kind, schema, current version, row count)
     path/v-<id>/          the rows of one version, written by Spark in the recorded format
 
 Each write goes to a new version folder and the record is replaced only
@@ -25,7 +25,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tablestage.functions.codecs import from_text, q, to_text
 from tablestage.operators import storage
@@ -104,25 +103,17 @@ class TableRecord:
 
 
 def _record_path(path: str) -> str:
-    return path.rstrip("/") + "/_table"
+    return path.rstrip("/") + "/_table.json"
 
 
 def read_record(spark: SparkSession, path: str) -> TableRecord | None:
     """The table record at ``path``, or None when no complete table is stored there."""
-    rp = _record_path(path)
-    if not storage.exists(spark, rp):
-        return None
-    try:
-        rows = spark.read.text(rp).collect()
-    except AnalysisException:
-        return None
-    texts = [r.value for r in rows if r.value]
-    return TableRecord.from_json(texts[0]) if texts else None
+    text = storage.read_small_text(spark, _record_path(path))
+    return TableRecord.from_json(text) if text else None
 
 
 def _write_record(spark: SparkSession, path: str, record: TableRecord) -> None:
-    rec = spark.createDataFrame([(record.to_json(),)], "value string")
-    rec.coalesce(1).write.mode("overwrite").text(_record_path(path))
+    storage.write_small_text(spark, _record_path(path), record.to_json())
 
 
 def _check_not_reading(df: DataFrame, path: str) -> None:
@@ -179,6 +170,11 @@ def write_table(
         min_files = spark.sparkContext.defaultParallelism
         if out.rdd.getNumPartitions() < min_files:
             out = out.repartition(min_files)
+    if partition_by:
+        # One task per partition value writes that value's files, instead of every task writing every value.
+        # An explicit count keeps adaptive execution from folding small data into one writing task.
+        n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        out = out.repartition(n_tasks, *[q(c) for c in partition_by])
     writer = out.write.mode("errorifexists")
     if kind == "sheets":
         writer = writer.partitionBy(key)
