@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tablestage.jobs.common import SHOP_PROJECT, params, table
 from tablestage.operators import tables as tbl
 from tablestage.operators.sheets import SHEET_KEY, sheet_key_text, sheet_keys, split_sheets, stack_sheets, stringify_nulls
+from tablestage.operators.ranking import row_number_within
 from tablestage.operators.steps import run_step, sheet_outputs
 from tablestage.operators.storage import fresh_dir
 from tablestage.sources.workbooks import scan_workbooks, schema_drift, sheet_inventory
@@ -111,20 +112,19 @@ def read_jan_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_budget_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows ranked by amount within each sheet, ties by id.
+    """Rows ranked by amount within each sheet, ties by id; rows without a number get no rank.
 
-    Ranking runs as a window over the sheet key, which sorts each sheet with
-    Spark's external sort (spilling to disk) instead of holding it in Python
-    memory, and never gathers a sheet in one Python worker.
+    The ranking does not gather a sheet in one task: rows are range-partitioned
+    on (sheet, amount, id), numbered per slice and shifted by earlier slices'
+    counts (``row_number_within``), so the largest sheet spreads over many tasks.
     """
     df = budget_sheets(spark, data_dir)
-    key = sheet_key_text(df)
     valid = F.col("amount").isNotNull() & ~F.isnan("amount")
-    w = Window.partitionBy("sheet_key", "valid").orderBy(F.col("amount").desc(), F.col("id").asc())
-    out = df.select(key.alias("sheet_key"), "id", "amount", valid.alias("valid"))
-    return out.select(
-        "sheet_key", "id", "amount", F.when(F.col("valid"), F.row_number().over(w)).cast("int").alias("rank_in_sheet")
-    )
+    keyed = df.select(sheet_key_text(df).alias("sheet_key"), "id", "amount", valid.alias("valid"))
+    ranked = row_number_within(keyed.where("valid"), ["sheet_key"], [F.col("amount").desc(), F.col("id").asc()], "rank")
+    unranked = keyed.where(~F.col("valid")).withColumn("rank", F.lit(None).cast("bigint"))
+    out = ranked.unionByName(unranked)
+    return out.select("sheet_key", "id", "amount", F.col("rank").cast("int").alias("rank_in_sheet"))
 
 
 def sheet_shares(df: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablestage.functions.parsing import canonical_label
 from tablestage.jobs.common import FLOWER_PROJECT, params, table
 from tablestage.operators import tables as tbl
+from tablestage.operators.ranking import row_number_within
 from tablestage.operators.steps import apply_step, run_step
 from tablestage.operators.storage import fresh_dir
 
@@ -42,21 +43,8 @@ def labelled_rows(df: DataFrame) -> DataFrame:
 
 
 def global_rank(df: DataFrame, order: str, name: str = "rank") -> DataFrame:
-    """Number rows 1..N by ``order`` without moving all rows into one task.
-
-    Rows are range-partitioned by ``order`` (sampled boundaries), numbered
-    within each partition, and shifted by the row counts of the preceding
-    partitions. Only one count per partition is gathered, a bounded amount.
-    """
-    parted = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(order)
-    local = parted.withColumn("_local", F.row_number().over(w))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    )
-    out = local.join(F.broadcast(offsets), "_pid")
-    return out.withColumn(name, (F.coalesce("_off", F.lit(0)) + F.col("_local")).cast("bigint")).drop("_pid", "_local", "_off")
+    """Number rows 1..N by ``order`` without moving all rows into one task (see ``row_number_within``)."""
+    return row_number_within(df, [], [F.col(order).asc()], name)
 
 
 def split_rows(df: DataFrame, test_every: int = 5) -> DataFrame:

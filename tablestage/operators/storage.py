@@ -28,6 +28,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that every executor can reach")
         root = tempfile.mkdtemp(prefix="tablestage-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

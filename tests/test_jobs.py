@@ -122,3 +122,19 @@ def test_descent_on_distinct_vectors_equals_full_batch():
     grouped = frame.groupby(FEATURES).agg(n=("y", "size"), k=("y", "sum")).reset_index().assign(species="c")
     got = _descend(grouped, 300, 0.05)["weight"].to_numpy()
     assert np.allclose(got, w, rtol=1e-9, atol=1e-12)
+
+
+def test_row_number_within_hot_key_matches_brute_force(spark):
+    from tablestage.operators.ranking import row_number_within
+
+    rnd = random.Random(5)
+    # One key holds most rows; amounts repeat so ties are broken by id.
+    rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randrange(5)}", rnd.randrange(20) * 1.0, i) for i in range(3000)]
+    rows += [("hot", 3.0, 7)]
+    df = spark.createDataFrame(rows, "k string, amount double, id long").repartition(6)
+    got = sorted((r.k, r.amount, r.id, r.rn) for r in row_number_within(df, ["k"], [F.col("amount").desc(), F.col("id").asc()], "rn").collect())
+    expect = []
+    for key in {r[0] for r in rows}:
+        part = sorted((r for r in rows if r[0] == key), key=lambda r: (-r[1], r[2]))
+        expect += [(k, a, i, n + 1) for n, (k, a, i) in enumerate(part)]
+    assert sorted((k, n, a, i) for k, a, i, n in got) == sorted((k, n, a, i) for k, a, i, n in expect)
