@@ -598,3 +598,119 @@ def conform_receipts_with_warnings(spark: SparkSession, data_dir: str) -> DataFr
     df.write.format("noop").mode("overwrite").save()
     warn_discards(obs)
     return conform_receipts_schema(spark, data_dir)
+
+_LATEST_FILES_SQL = """
+latest AS (
+  SELECT file_path, arg_max(file_id, (arrived_at, file_id)) AS file_id
+  FROM (SELECT DISTINCT file_path, file_id, arrived_at FROM source_lines) GROUP BY file_path
+), cur AS (SELECT s.* FROM source_lines s JOIN latest USING (file_path, file_id))
+"""
+
+STORE_REGISTER_SQL = f"""
+WITH {_LATEST_FILES_SQL},
+r AS (
+  SELECT file_id, arrived_at, line_no, string_split(line, ',') AS c FROM cur
+  WHERE entry_name = 'store_register' AND line_no <> 1 AND trim(line, {_WS}) <> ''
+),
+t AS (
+  SELECT {_store_sql("nullif(c[1], '')")} AS store, lower(trim(nullif(c[2], ''), {_WS})) AS region,
+         CASE WHEN regexp_full_match(trim(c[3], {_WS}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(trim(c[3], {_WS}) AS DATE) END AS opened_on,
+         {_int_sql("nullif(c[4], '')")} AS floor_area_m2, file_id AS snapshot_file_id, arrived_at, line_no
+  FROM r
+)
+SELECT store, arg_max(region, (arrived_at, snapshot_file_id, line_no)) AS region,
+       arg_max(opened_on, (arrived_at, snapshot_file_id, line_no)) AS opened_on,
+       arg_max(floor_area_m2, (arrived_at, snapshot_file_id, line_no)) AS floor_area_m2,
+       arg_max(snapshot_file_id, (arrived_at, snapshot_file_id, line_no)) AS snapshot_file_id
+FROM t WHERE store IS NOT NULL GROUP BY store
+"""
+
+STORE_DAY_MASTER_SQL = f"""
+WITH p AS ({RECEIPTS_PRIMARY_SQL}), reg AS ({STORE_REGISTER_SQL})
+SELECT p.store, sold_date, reg.region, count(DISTINCT receipt_id)::BIGINT AS n_receipts, count(*)::BIGINT AS n_lines,
+       COALESCE(sum(amount), 0.0) AS gross, COALESCE(sum(amount) FILTER (WHERE amount < 0), 0.0) AS refunds,
+       count(*) FILTER (WHERE amount IS NULL)::BIGINT AS n_null_amount
+FROM p LEFT JOIN reg ON p.store = reg.store
+GROUP BY p.store, sold_date, reg.region
+"""
+
+STORE_FEATURES_SQL = f"""
+WITH d AS (
+  SELECT store, sold_date, count(*) AS n_lines, COALESCE(sum(amount), 0.0) AS gross FROM ({RECEIPTS_PRIMARY_SQL}) GROUP BY 1, 2
+)
+SELECT a.store, a.sold_date, sum(b.gross) AS gross_28d, count(*)::INT AS days_28d, sum(b.n_lines)::BIGINT AS lines_28d
+FROM d a JOIN d b ON a.store = b.store AND b.sold_date BETWEEN a.sold_date - INTERVAL 27 DAY AND a.sold_date
+GROUP BY a.store, a.sold_date
+"""
+
+PRICED_RECEIPTS_SQL = f"""
+WITH {_LATEST_FILES_SQL},
+r AS (
+  SELECT file_id, arrived_at, string_split(line, ';') AS c FROM cur
+  WHERE entry_name = 'price_lists' AND line_no <> 1 AND trim(line, {_WS}) <> ''
+),
+pr AS (
+  SELECT nullif(c[1], '') AS sku, {_num_sql("replace(c[2], ',', '.')")} AS price,
+         CASE WHEN regexp_full_match(trim(c[3], {_WS}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(trim(c[3], {_WS}) AS DATE) END AS valid_from,
+         arrived_at, file_id
+  FROM r
+),
+best AS (
+  SELECT sku, valid_from, arg_max(price, (arrived_at, file_id, -price)) AS list_price FROM pr
+  WHERE sku IS NOT NULL AND valid_from IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+  GROUP BY sku, valid_from
+),
+p AS ({RECEIPTS_PRIMARY_SQL})
+SELECT p.receipt_id, p.line_no, p.sku, p.sold_date, b.list_price, b.valid_from AS price_from,
+       CASE WHEN p.qty IS NOT NULL AND p.qty <> 0 AND p.amount IS NOT NULL THEN p.amount / p.qty END AS unit_amount,
+       CASE WHEN p.qty IS NOT NULL AND p.qty <> 0 AND p.amount IS NOT NULL AND b.list_price IS NOT NULL
+            THEN abs(p.amount / p.qty - b.list_price) > 0.05 * b.list_price END AS off_price
+FROM p ASOF LEFT JOIN best b ON p.sku = b.sku AND p.sold_date >= b.valid_from
+"""
+
+_CUTOFF_SQL = "TIMESTAMP '2025-07-01 00:00:00'"
+
+_PRIMARY_BEFORE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY arrived_at DESC) AS rn
+  FROM ({_CONFORMED_SQL}) WHERE arrived_at < {_CUTOFF_SQL}
+) WHERE rn = 1
+"""
+
+LATE_REFRESH_SQL = f"""
+WITH c AS ({_CONFORMED_SQL}),
+touched AS (SELECT DISTINCT store, sold_date FROM c WHERE arrived_at >= {_CUTOFF_SQL}),
+before AS (SELECT DISTINCT store, sold_date FROM ({_PRIMARY_BEFORE_SQL})),
+p AS ({RECEIPTS_PRIMARY_SQL})
+SELECT t.store, t.sold_date, count(*)::BIGINT AS n_lines, COALESCE(sum(p.amount), 0.0) AS gross,
+       (b.store IS NOT NULL) AS was_present
+FROM touched t JOIN p ON p.store = t.store AND p.sold_date = t.sold_date
+LEFT JOIN before b ON b.store = t.store AND b.sold_date = t.sold_date
+GROUP BY t.store, t.sold_date, b.store
+"""
+
+UPSERT_COUNTS_SQL = f"""
+WITH a AS ({RECEIPTS_PRIMARY_SQL}), b AS ({_PRIMARY_BEFORE_SQL})
+SELECT count(*) FILTER (WHERE b.receipt_id IS NULL)::BIGINT AS n_inserted,
+       count(*) FILTER (WHERE b.receipt_id IS NOT NULL AND a.arrived_at > b.arrived_at)::BIGINT AS n_updated,
+       count(*)::BIGINT AS n_rows
+FROM a LEFT JOIN b USING (receipt_id, line_no)
+"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) FILTER (WHERE {cond}) > 0 AS has_null, "
+    f"count(*) FILTER (WHERE {cond})::BIGINT AS n_missing FROM shop_receipts"
+    for i, (c, cond) in enumerate(
+        (c, f"{c} IS NULL OR isnan({c})" if c == "disc_rate" else f"{c} IS NULL")
+        for c in [
+            "receipt_id", "line_no", "store_code", "sku", "qty", "amount", "unit_price", "disc_rate", "currency",
+            "sold_at", "sold_on", "tags", "attrs", "payment", "note", "arrived_at",
+        ]
+    )
+)
+
+SKU_HEAVY_HITTERS_SQL = f"""
+WITH p AS ({RECEIPTS_PRIMARY_SQL}), n AS (SELECT count(*) AS total FROM p)
+SELECT sku, count(*)::BIGINT AS n_lines, count(*) / any_value(total) AS share FROM p, n
+GROUP BY sku HAVING count(*) >= 0.01 * any_value(total)
+"""
