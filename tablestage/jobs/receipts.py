@@ -668,35 +668,6 @@ SELECT p.receipt_id, p.line_no, p.sku, p.sold_date, b.list_price, b.valid_from A
 FROM p ASOF LEFT JOIN best b ON p.sku = b.sku AND p.sold_date >= b.valid_from
 """
 
-_CUTOFF_SQL = "TIMESTAMP '2025-07-01 00:00:00'"
-
-_PRIMARY_BEFORE_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY arrived_at DESC) AS rn
-  FROM ({_CONFORMED_SQL}) WHERE arrived_at < {_CUTOFF_SQL}
-) WHERE rn = 1
-"""
-
-LATE_REFRESH_SQL = f"""
-WITH c AS ({_CONFORMED_SQL}),
-touched AS (SELECT DISTINCT store, sold_date FROM c WHERE arrived_at >= {_CUTOFF_SQL}),
-before AS (SELECT DISTINCT store, sold_date FROM ({_PRIMARY_BEFORE_SQL})),
-p AS ({RECEIPTS_PRIMARY_SQL})
-SELECT t.store, t.sold_date, count(*)::BIGINT AS n_lines, COALESCE(sum(p.amount), 0.0) AS gross,
-       (b.store IS NOT NULL) AS was_present
-FROM touched t JOIN p ON p.store = t.store AND p.sold_date = t.sold_date
-LEFT JOIN before b ON b.store = t.store AND b.sold_date = t.sold_date
-GROUP BY t.store, t.sold_date, b.store
-"""
-
-UPSERT_COUNTS_SQL = f"""
-WITH a AS ({RECEIPTS_PRIMARY_SQL}), b AS ({_PRIMARY_BEFORE_SQL})
-SELECT count(*) FILTER (WHERE b.receipt_id IS NULL)::BIGINT AS n_inserted,
-       count(*) FILTER (WHERE b.receipt_id IS NOT NULL AND a.arrived_at > b.arrived_at)::BIGINT AS n_updated,
-       count(*)::BIGINT AS n_rows
-FROM a LEFT JOIN b USING (receipt_id, line_no)
-"""
-
 NULL_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {i + 1} AS position, count(*) FILTER (WHERE {cond}) > 0 AS has_null, "
     f"count(*) FILTER (WHERE {cond})::BIGINT AS n_missing FROM shop_receipts"
