@@ -305,3 +305,33 @@ SELECT workbook_id, sheet, count(*) FILTER (WHERE row_idx = 0)::BIGINT AS n_cols
        count(*) FILTER (WHERE cell_type = 'e')::BIGINT AS n_errors
 FROM workbook_cells GROUP BY 1, 2
 """
+
+
+def scan_catalog_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget rows delivered as CSV, Parquet, JSON and ORC files, each loaded through a catalog entry.
+
+    One row per budget row and format, tagged with the entry's format; a
+    reader is chosen from the entry's format and load options.
+    """
+    from tablestage.sources.catalog import scan_catalog
+
+    root = fresh_dir(spark, "catalog_formats")
+    rows = budget_sheets(spark, data_dir)
+    ddl = "id BIGINT, name STRING, amount DOUBLE, note STRING, booked_on DATE, sheet_idx STRING"
+    catalog = {}
+    for fmt in ("csv", "parquet", "json", "orc"):
+        writer = rows.write.mode("errorifexists")
+        if fmt == "csv":
+            writer = writer.options(header="true", nullValue="\\N", emptyValue='""', ignoreLeadingWhiteSpace="false",
+                                    ignoreTrailingWhiteSpace="false")
+        writer.format(fmt).save(f"{root}/{fmt}")
+        args = {"header": "true", "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"} if fmt == "csv" else {}
+        catalog[f"budget_{fmt}"] = {"entry_name": f"budget_{fmt}", "file_format": fmt.upper() if fmt == "csv" else fmt,
+                                    "filepath": f"{fmt}/*", "load_args": args, "schema_ddl": ddl}
+    parts = [scan_catalog(spark, catalog, name, base=root).select(BUDGET_COLUMNS + ["sheet_idx"]).withColumn("format", F.lit(name[7:]))
+             for name in catalog]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
