@@ -199,8 +199,9 @@ def overwrite_partitions(df: DataFrame, path: str) -> TableRecord:
     """Replace only the partitions of a partitioned stored table that ``df`` has rows for.
 
     Uses Spark's dynamic partition overwrite inside the table's current
-    version, so untouched partitions are neither read nor rewritten. The row
-    count in the record is refreshed from the partitions' new contents.
+    version, so untouched partitions are neither read nor rewritten. The
+    record's row count is adjusted by the rows of the replaced partitions,
+    whose values (a bounded list: one per touched partition) are gathered.
     """
     spark = df.sparkSession
     rec = read_record(spark, path)
@@ -211,15 +212,30 @@ def overwrite_partitions(df: DataFrame, path: str) -> TableRecord:
     _check_not_reading(df, path)
     parts = rec.options["partition_by"].split(",")
     target = f"{path.rstrip('/')}/{rec.version}"
+    # Rows about to be replaced: only the touched partitions are read (partition pruning), not the table.
+    touched = [r.asDict() for r in df.select(*[q(c) for c in parts]).distinct().collect()]
+    current = read_raw(spark, path)
+    replaced = 0
+    if touched and len(parts) == 1:
+        values = [t[parts[0]] for t in touched]
+        cond = q(parts[0]).isin([v for v in values if v is not None])
+        if any(v is None for v in values):
+            cond = cond | q(parts[0]).isNull()
+        replaced = current.where(cond).count()
+    elif touched:
+        keys = spark.createDataFrame(touched, df.select(*[q(c) for c in parts]).schema)
+        replaced = current.join(keys, [current[c].eqNullSafe(keys[c]) for c in parts], "left_semi").count()
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     (
         df.select([q(f.name) for f in rec.schema.fields])
+        .observe(obs, F.count(F.lit(1)).alias("n"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .format(rec.format)
         .save(target)
     )
-    rec.n_rows = read_raw(spark, path).count()
+    rec.n_rows = (rec.n_rows or 0) - replaced + int(obs.get["n"])
     _write_record(spark, path, rec)
     return rec
 
