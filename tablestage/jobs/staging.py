@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablestage.jobs.common import table
 from tablestage.jobs.receipts import LAST_RUN_CUTOFF
 from tablestage.operators import tables as tbl
+from tablestage.operators.parallel import run_all
 from tablestage.operators.storage import fresh_dir
 from tablestage.sources.catalog import load_catalog
 from tablestage.sources.ingest import IngestSources, ingest, ingest_new_deliveries
@@ -61,10 +62,10 @@ def catalog_format_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all raw entries as TSV, then move each to Parquet, checking rows before and after."""
     root = fresh_dir(spark, "migration")
     ingest(spark, project_catalog(spark, data_dir), RAW_ENTRIES, raw_sources(spark, data_dir), root, format="tsv")
-    rows = []
-    for name in RAW_ENTRIES:
-        n_before, n_after, same, kind = tbl.migrate_format(spark, f"{root}/{name}", "parquet")
-        rows.append((name, n_before, n_after, same, kind))
+    def migrate(name):
+        return lambda: (name, *tbl.migrate_format(spark, f"{root}/{name}", "parquet"))
+
+    rows = run_all([migrate(n) for n in RAW_ENTRIES])
     return spark.createDataFrame(rows, "entry_name string, n_before bigint, n_after bigint, same_rows boolean, kind string")
 
 
@@ -88,12 +89,14 @@ PORTABLE_TABLES = ["shop_receipts", "source_lines", "workbook_cells", "budget_sh
 def portable_format_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table and requested format, the format used (Parquet falls back to TSV for awkward names); stores each."""
     root = fresh_dir(spark, "portable")
-    rows = []
-    for name in PORTABLE_TABLES:
-        df = table(spark, data_dir, name)
-        for requested in ("parquet", "json"):
-            rec = tbl.write_portable(df, f"{root}/{name}_{requested}", format=requested)
-            rows.append((name, requested, rec.format))
+    def store(name, requested):
+        def run():
+            rec = tbl.write_portable(table(spark, data_dir, name), f"{root}/{name}_{requested}", format=requested)
+            return (name, requested, rec.format)
+
+        return run
+
+    rows = run_all([store(n, r) for n in PORTABLE_TABLES for r in ("parquet", "json")])
     return spark.createDataFrame(rows, "table_name string, requested string, format_used string")
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tablestage.functions.columns import convert_text
 from tablestage.operators import tables as tbl
+from tablestage.operators.parallel import run_all
 from tablestage.sources.catalog import CatalogError, entry_format, entry_schema
 from tablestage.sources.lines import cell_values, current_lines, is_blank
 
@@ -151,20 +152,25 @@ def ingest(
 
     With ``resume``, entries whose table is already recorded complete are
     skipped; any other entry is rewritten whole. ``until`` ingests only
-    deliveries that arrived before that time.
+    deliveries that arrived before that time. Entries are stored by
+    concurrent jobs; each table is recorded complete on its own.
     """
     validate_entries(catalog, names, sources)
-    manifest = []
-    for name in names:
-        path = f"{root.rstrip('/')}/{name}"
-        if resume:
-            rec = tbl.read_record(spark, path)
-            if rec is not None:
-                manifest.append((name, rec.format, rec.kind, rec.n_rows))
-                continue
-        rows, kind = entry_rows(spark, catalog, name, sources, until=until)
-        rec = tbl.write_table(rows, path, format=format, kind=kind)
-        manifest.append((name, rec.format, rec.kind, rec.n_rows))
+
+    def store(name: str):
+        def run():
+            path = f"{root.rstrip('/')}/{name}"
+            if resume:
+                rec = tbl.read_record(spark, path)
+                if rec is not None:
+                    return (name, rec.format, rec.kind, rec.n_rows)
+            rows, kind = entry_rows(spark, catalog, name, sources, until=until)
+            rec = tbl.write_table(rows, path, format=format, kind=kind)
+            return (name, rec.format, rec.kind, rec.n_rows)
+
+        return run
+
+    manifest = run_all([store(n) for n in names])
     return spark.createDataFrame(manifest, "entry_name string, format string, kind string, n_rows bigint")
 
 
