@@ -170,11 +170,11 @@ def write_table(
         min_files = spark.sparkContext.defaultParallelism
         if out.rdd.getNumPartitions() < min_files:
             out = out.repartition(min_files)
-    if partition_by:
-        # One task per partition value writes that value's files, instead of every task writing every value.
-        # An explicit count keeps adaptive execution from folding small data into one writing task.
-        n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        out = out.repartition(n_tasks, *[q(c) for c in partition_by])
+    if partition_by or kind == "sheets":
+        # Rows of one partition value are gathered by one writing task, so a value gets few files instead
+        # of one per input task. Adaptive execution splits a value too large for one task (a hot day or
+        # sheet) over several tasks and merges small values, from the shuffle's own size statistics.
+        out = out.hint("rebalance", *[q(c) for c in (partition_by or [key])])
     writer = out.write.mode("errorifexists")
     if kind == "sheets":
         writer = writer.partitionBy(key)
@@ -346,7 +346,10 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
         return t.select([F.when(q(c) == "\\N", F.lit(None)).otherwise(q(c)).alias(c) for c in t.columns])
 
     ta, tb = norm(a), norm(b.select([q(c) for c in a.columns]))
-    return ta.exceptAll(tb).isEmpty() and tb.exceptAll(ta).isEmpty()
+    # One shuffle: each distinct row's count in ``a`` minus its count in ``b`` (grouping treats nulls as equal).
+    signed = ta.withColumn("_side", F.lit(1)).unionByName(tb.withColumn("_side", F.lit(-1)))
+    diff = signed.groupBy([q(c) for c in ta.columns]).agg(F.sum("_side").alias("_diff"))
+    return diff.where(F.col("_diff") != 0).isEmpty()
 
 
 def portable_format(columns: list[str], format: str = "parquet") -> str:

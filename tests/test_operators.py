@@ -92,6 +92,30 @@ def test_sheet_set_keys_survive_storage(spark):
     assert [r.id for r in tbl.read_table(spark, path, sheets=["01"]).collect()] == [1]
 
 
+def test_same_rows_compares_multisets(spark):
+    a = spark.createDataFrame([(1, "a"), (1, "a"), (None, None), (2, "b")], "x int, y string")
+    same = spark.createDataFrame([(2, "b"), (None, None), (1, "a"), (1, "a")], "x int, y string")
+    fewer = spark.createDataFrame([(1, "a"), (None, None), (2, "b"), (2, "b")], "x int, y string")
+    assert tbl.same_rows(a, same)
+    assert not tbl.same_rows(a, fewer)
+    assert not tbl.same_rows(a, a.limit(3))
+
+
+def test_partitioned_write_with_a_hot_value_and_partition_overwrite(spark):
+    path = fresh_dir(spark, "parted")
+    # One day holds most rows; another day has a null partition value.
+    rows = [(i, "2024-01-01" if i % 4 else f"2024-01-0{2 + i % 3}", float(i)) for i in range(400)] + [(999, None, 1.0)]
+    df = spark.createDataFrame(rows, "id int, day string, v double")
+    rec = tbl.write_table(df, path, partition_by=["day"])
+    assert rec.n_rows == 401
+    assert sorted(tuple(r) for r in tbl.read_raw(spark, path).collect()) == sorted(rows, key=lambda r: r)
+    change = spark.createDataFrame([(1000, "2024-01-02", 5.0), (1001, None, 6.0)], "id int, day string, v double")
+    rec = tbl.overwrite_partitions(change, path)
+    expect = [r for r in rows if r[1] not in ("2024-01-02", None)] + [(1000, "2024-01-02", 5.0), (1001, None, 6.0)]
+    back = sorted(tuple(r) for r in tbl.read_raw(spark, path).collect())
+    assert back == sorted(expect) and rec.n_rows == len(expect)
+
+
 ODD_TEXT = ["tab\there", 'quote " in', "line\nbreak", "crlf\r\nx", "cr\ronly", "trailing\\", "", "  padded  ", "ünïcødé ✓", "\\N"]
 
 
