@@ -22,6 +22,7 @@ from tablestage.functions.parsing import canonical_label
 from tablestage.jobs.common import FLOWER_PROJECT, params, table
 from tablestage.operators import tables as tbl
 from tablestage.operators.ranking import row_number_within
+from tablestage.operators.shipping import ship_package
 from tablestage.operators.steps import apply_step, run_step
 from tablestage.operators.storage import fresh_dir
 
@@ -110,6 +111,7 @@ def train_weights(train: DataFrame, classes: list[str], n_iter: int, lr: float)
         *FEATURES, "n",
         F.explode(F.array(*[F.struct(F.lit(c).alias("species"), F.col(f"k_{i}").alias("k")) for i, c in enumerate(classes)])).alias("c"),
     ).select(*FEATURES, "n", "c.species", "c.k")
+    ship_package(train.sparkSession)
     return per_class.groupBy("species").applyInPandas(
         lambda pdf: _descend(pdf, n_iter, lr), "species string, feature string, weight double"
     )

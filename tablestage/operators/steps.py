@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tablestage.functions.codecs import q
 from tablestage.operators import tables as tbl
 from tablestage.operators.sheets import SHEET_KEY, sheet_key_text, stack_sheets
+from tablestage.operators.shipping import ship_package
 
 ALL_PARAMS = "parameters"
 PARAM_PREFIX = "params:"
@@ -173,6 +174,7 @@ def map_pandas(df: DataFrame, func: Callable, schema: T.StructType | str, params
         for pdf in batches:
             yield func(pdf) if params is None else func(pdf, params)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)
 
 
@@ -194,4 +196,5 @@ def map_sheets(
     def run(pdf):
         return func(pdf) if params is None else func(pdf, params)
 
+    ship_package(df.sparkSession)
     return keyed.groupBy(q(key)).applyInPandas(run, schema)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablestage.operators import storage
 from tablestage.operators import tables as tbl
+from tablestage.operators.parallel import run_all
 from tablestage.operators.steps import BindingError, run_step
 from tablestage.plans.project import FOLDER_DATASETS, ZONE_PIPELINES, project_datasets, project_zones, step_run_order, steps
 from tablestage.sources.ingest import IngestSources, ingest
@@ -56,8 +57,8 @@ def deploy(
     info = ds.join(zn, ["project", "dataset"], "left").collect()
     order = step_run_order(flow)
     jobs = steps(flow).dropDuplicates(["project", "node_name"]).join(order.select("project", "node_name", "level"), ["project", "node_name"])
-    result = []
-    for project in sorted({r.project for r in info}):
+
+    def deploy_one(project: str) -> list[tuple]:
         proot = project_root(root, project)
         tbl.write_table(jobs.where(F.col("project") == project), f"{proot}/{JOBS_TABLE}")
         tbl.write_table(zn.where((F.col("project") == project) & F.col("zone").isNotNull()), f"{proot}/{ZONES_TABLE}")
@@ -67,12 +68,18 @@ def deploy(
         if to_load:
             m = ingest(spark, catalog, to_load, sources, proot)
             loaded = {r.entry_name: r.n_rows for r in m.collect()}
+        out = []
         for r in rows:
             path = f"{proot}/{r.dataset}"
             if r.dataset not in loaded:
                 tbl.provision(spark, path, kind="folder" if r.storage == "folder" else "table")
             storage.mark_created(path)
-            result.append((project, r.dataset, r.raw_input, r.storage, r.zone, r.dataset in loaded, int(loaded.get(r.dataset, 0))))
+            out.append((project, r.dataset, r.raw_input, r.storage, r.zone, r.dataset in loaded, int(loaded.get(r.dataset, 0))))
+        return out
+
+    # Projects share nothing under the root, so their writes and loads run as concurrent Spark jobs.
+    projects = sorted({r.project for r in info})
+    result = [row for rows in run_all([lambda p=p: deploy_one(p) for p in projects]) for row in rows]
     return spark.createDataFrame(
         result, "project string, dataset string, raw_input boolean, storage string, zone string, loaded boolean, n_rows bigint"
     )
@@ -125,28 +132,42 @@ def run_project(
     jobs = tbl.read_raw(spark, f"{proot}/{JOBS_TABLE}").collect()
     failed_outputs: set[str] = set()
     report = []
-    for job in sorted(jobs, key=lambda j: (j.level is None, j.level if j.level is not None else 0, j.node_name)):
-        inputs, outputs = list(job.inputs), list(job.outputs)
-        if job.level is None or any(i in failed_outputs for i in inputs):
-            failed_outputs.update(outputs)
-            report.append((job.node_name, job.level, None, "skipped", "an upstream step did not run", None))
-            continue
-        func = functions.get(job.func)
-        if func is None:
-            failed_outputs.update(outputs)
-            report.append((job.node_name, job.level, None, "failed", f"no function {job.func!r}", None))
-            continue
-        real_outputs = [o for o in outputs if not o.endswith("_dummy_output")]
+
+    def run_one(job, func):
+        real_outputs = [o for o in job.outputs if not o.endswith("_dummy_output")]
         try:
-            stored = run_step(spark, proot, func, inputs, real_outputs, params)
+            return run_step(spark, proot, func, list(job.inputs), real_outputs, params), None
         except (BindingError, tbl.TableError, KeyError, ValueError) as exc:
-            failed_outputs.update(outputs)
-            report.append((job.node_name, job.level, None, "failed", str(exc)[:200], None))
-            continue
-        if not stored:
-            report.append((job.node_name, job.level, None, "ok", "no outputs", None))
-        for name, kind, n in stored:
-            report.append((job.node_name, job.level, name, "ok", kind, n))
+            return None, str(exc)[:200]
+
+    for job in sorted([j for j in jobs if j.level is None], key=lambda j: j.node_name):
+        failed_outputs.update(job.outputs)
+        report.append((job.node_name, job.level, None, "skipped", "an upstream step did not run", None))
+    # Steps of one level depend only on earlier levels, so they are submitted together and their
+    # Spark jobs share the cluster; a level starts once the previous one has finished.
+    for level in sorted({j.level for j in jobs if j.level is not None}):
+        runnable = []
+        for job in sorted([j for j in jobs if j.level == level], key=lambda j: j.node_name):
+            if any(i in failed_outputs for i in job.inputs):
+                failed_outputs.update(job.outputs)
+                report.append((job.node_name, job.level, None, "skipped", "an upstream step did not run", None))
+                continue
+            func = functions.get(job.func)
+            if func is None:
+                failed_outputs.update(job.outputs)
+                report.append((job.node_name, job.level, None, "failed", f"no function {job.func!r}", None))
+                continue
+            runnable.append((job, func))
+        outcomes = run_all([lambda job=job, func=func: run_one(job, func) for job, func in runnable])
+        for (job, _), (stored, error) in zip(runnable, outcomes):
+            if error is not None:
+                failed_outputs.update(job.outputs)
+                report.append((job.node_name, job.level, None, "failed", error, None))
+                continue
+            if not stored:
+                report.append((job.node_name, job.level, None, "ok", "no outputs", None))
+            for name, kind, n in stored:
+                report.append((job.node_name, job.level, name, "ok", kind, n))
     return spark.createDataFrame(
         report, "node_name string, level int, output_name string, status string, detail string, n_rows bigint"
     )

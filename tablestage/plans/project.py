@@ -84,9 +84,10 @@ def step_edges(flow: DataFrame) -> DataFrame:
 def step_run_order(flow: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Each step's level: 0 without upstream steps, else one more than its deepest upstream step.
 
-    Levels are assigned round by round with joins until no step changes; a
-    step on a cycle, or downstream of one, never resolves and keeps a null
-    level. The number of rounds is the depth of the flow.
+    Levels are assigned round by round with joins until every step has one
+    or a round adds none; a step on a cycle, or downstream of one, never
+    resolves and keeps a null level. The number of rounds is the depth of
+    the flow.
     """
     st = steps(flow).dropDuplicates(["project", "node_name"]).select("project", "node_name", "func")
     edges = step_edges(flow)
@@ -99,8 +100,11 @@ def step_run_order(flow: DataFrame, max_rounds: int | None = None) -> DataFrame:
     base = base.checkpoint()
     levels = base.where(F.col("n_upstream") == 0).select("project", "node_name", F.lit(0).alias("level")).checkpoint()
     known = levels.count()
-    rounds = max_rounds if max_rounds is not None else base.count()
+    total = base.count()
+    rounds = max_rounds if max_rounds is not None else total
     for _ in range(rounds):
+        if known == total:
+            break
         lv = levels.withColumnRenamed("node_name", "upstream").withColumnRenamed("level", "up_level")
         resolved = edges.join(lv, ["project", "upstream"]).groupBy("project", "node_name").agg(
             F.count(F.lit(1)).alias("n_known"), F.max("up_level").alias("max_up")
