@@ -57,6 +57,8 @@ TSV_READ_OPTIONS = {
     "nullValue": "\\N",
     "header": "false",
     "encoding": "UTF-8",
+    # Stated, not detected: detection looks at a file's first record, which may hold a quoted lone CR.
+    "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -130,6 +132,32 @@ def _plain_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+def _text_rows(df: DataFrame) -> DataFrame:
+    """``df`` with every column as text, spread over at least one partition per core."""
+    out = to_text(df)
+    # Gzip text cannot be split on read: write at least one file per core so reads stay parallel.
+    min_files = df.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < min_files:
+        out = out.repartition(min_files)
+    return out
+
+
+def write_tsv(df: DataFrame, path: str, options: dict | None = None) -> None:
+    """Write ``df`` as plain files in the TSV dialect, without a table record.
+
+    Headerless, tab-separated, double-quoted with doubled quotes, gzipped
+    UTF-8, null as ``\\N``; dates travel as ISO-8601 text and nested values as
+    JSON. ``read_tsv_files`` reads such files back in a given schema.
+    """
+    _text_rows(df).write.mode("errorifexists").options(**{**TSV_WRITE_OPTIONS, **(options or {})}).csv(path)
+
+
+def read_tsv_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files written by ``write_tsv`` in ``schema`` (quoted cells may hold tabs and line breaks)."""
+    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    return from_text(spark.read.schema(text_schema).options(**TSV_READ_OPTIONS).csv(path), schema)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -165,11 +193,7 @@ def write_table(
     obs = Observation(f"rows_{version}")
     out = df.observe(obs, F.count(F.lit(1)).alias("n")) if count_rows else df
     if fmt in ("tsv", "csv"):
-        out = to_text(out)
-        # Gzip text cannot be split on read: write at least one file per core so reads stay parallel.
-        min_files = spark.sparkContext.defaultParallelism
-        if out.rdd.getNumPartitions() < min_files:
-            out = out.repartition(min_files)
+        out = _text_rows(out)
     if partition_by or kind == "sheets":
         # Rows of one partition value are gathered by one writing task, so a value gets few files instead
         # of one per input task. Adaptive execution splits a value too large for one task (a hot day or

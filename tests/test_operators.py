@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +150,27 @@ def test_tsv_round_trip_keeps_odd_values(spark):
     assert sorted(map(key, back.collect())) == sorted(map(key, expect))
 
 
+def test_write_tsv_files_round_trip(spark):
+    schema = T.StructType(
+        [
+            T.StructField("s", T.StringType()),
+            T.StructField("n", T.LongType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("tags", T.ArrayType(T.StringType())),
+        ]
+    )
+    rows = [(t, i, dt.date(2024, 2, 29), ["a\tb", None] if i % 2 else []) for i, t in enumerate(ODD_TEXT)]
+    rows += [(None, None, None, None), (None, None, None, None)]
+    df = spark.createDataFrame(rows, schema)
+    path = fresh_dir(spark, "tsv_files")
+    tbl.write_tsv(df, path)
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    back = tbl.read_tsv_files(spark, path, schema)
+    expect = [tuple(None if (j == 0 and v == "\\N") else v for j, v in enumerate(r)) for r in df.collect()]
+    assert sorted(repr(tuple(r)) for r in back.collect()) == sorted(repr(tuple(r)) for r in expect)
+
+
 def test_conform_schema_counts_discards(spark):
     df = spark.createDataFrame([("5", "1.5"), (" 7 ", "x"), (None, ""), ("1.5", "NaN")], "q string, a string")
     target = T.StructType([T.StructField("q", T.IntegerType()), T.StructField("a", T.DoubleType())])
