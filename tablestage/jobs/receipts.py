@@ -442,14 +442,16 @@ SCALAR_RECEIPT_COLUMNS = [
 def distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per scalar column (HyperLogLog++).
 
-    Columns whose estimate is small are recounted exactly; their distinct
-    sets are small by definition, so the exact count is cheap.
+    Columns whose estimate is small are recounted exactly. The recount
+    gathers each such column's distinct set with partial aggregation (the
+    sets are small by definition) instead of several ``count_distinct``
+    aggregates, which Spark plans by copying every row once per column.
     """
     df = receipts(spark, data_dir).select(SCALAR_RECEIPT_COLUMNS)
     est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in SCALAR_RECEIPT_COLUMNS]).first().asDict()
     small = [c for c in SCALAR_RECEIPT_COLUMNS if est[c] <= exact_below]
     if small:
-        exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first().asDict()
+        exact = df.agg(*[F.size(F.collect_set(c)).alias(c) for c in small]).first().asDict()
         est.update(exact)
     rows = [(c, int(est[c])) for c in SCALAR_RECEIPT_COLUMNS]
     return spark.createDataFrame(rows, "column_name string, n_distinct bigint")
