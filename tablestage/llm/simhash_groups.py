@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablestage.llm.components import connected_components
+from tablestage.llm.membership import split_by_filter
 from tablestage.llm.text import shingle_hashes, stored, table, words
 from tablestage.operators.shipping import ship_package
 
@@ -172,6 +173,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     return marked.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id`` (null comes last).
+
+    Rows that share a ``doc_id`` but not their text count as different documents; of rows equal in both, one stays.
+    Rows that nothing resembles are neither changed nor shuffled.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = stored(near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, radius), "near-duplicates")
+    key = F.xxhash64("doc_id")
+    later = groups.where("doc_id <> component_id").select(key.alias("key")).distinct()
+    repeated = groups.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    clear, touched = split_by_filter(docs.withColumn("_key", F.xxhash64(name)), "_key", later.union(repeated).distinct())
+    kept = touched.join(later, F.col("_key") == F.col("key"), "left_anti").dropDuplicates(["_key"])
+    return clear.union(kept).drop("_key")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of four words, at most four differing bits."""
     groups = near_duplicate_groups(table(spark, data_dir, "documents"))
