@@ -130,8 +130,9 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     ``doc_id`` has no next document: its last quarter is only cut off, and ``near_next`` is null. Rows that repeat
     a ``doc_id`` share one next document; among several texts under the next id, the smallest is taken.
     """
-    docs = table(spark, data_dir, "documents").select("doc_id", text_or_empty(F.col("text")).alias("text"))
-    docs = docs.withColumn("mark", fingerprint(F.col("text")))
+    read = table(spark, data_dir, "documents").select("doc_id", text_or_empty(F.col("text")).alias("text"))
+    read = read.withColumn("mark", fingerprint(F.col("text")))
+    docs = read.where("doc_id is not null")
     lengths = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("n"))
     links = next_keys(docs, "doc_id").join(lengths, F.col("key") == F.col("doc_id"))
     wanted = links.select("key", F.floor(F.col("n") / 4).cast("int").alias("take"), F.col("next_key").alias("doc_id"))
@@ -147,7 +148,8 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter = F.floor(n / 4).cast("int")
     kept = F.substring("text", F.lit(1), n - quarter)
     edited = F.concat(kept, F.substring(text_or_empty(F.col("next.head")), F.lit(1), quarter))
-    pairs = docs.join(heads, "doc_id", "left").select(
+    unnamed = read.where("doc_id is null").withColumn("next", F.lit(None).cast(heads.schema["next"].dataType))
+    pairs = docs.join(heads, "doc_id", "left").union(unnamed).select(
         "doc_id", "text", "mark", F.col("next.mark").alias("next_mark"), edited.alias("edited")
     )
     pairs = pairs.withColumn("edited_mark", fingerprint(F.col("edited")))
