@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tablestage.llm.text import let, stored, table, text_or_empty
 from tablestage.operators.shipping import ship_package
 
-#: Hash buckets of the n-gram models; their counts (16 MB) are all that reaches the driver.
+#: Hash buckets of the n-gram models. Only those that tell against a text reach the driver.
 BUCKETS = 1 << 20
 
 #: At most so many labelled documents are used to fit the target model.
@@ -60,12 +60,17 @@ def ratio_model(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """For each bucket the evidence of one n-gram: its log probability ratio, good text to all text, where it is clearly low."""
     marked = docs.join(F.broadcast(labels), "doc_id", "left")  # bounded by MAX_LABELLED
     seen = marked.select(F.coalesce("good", F.lit(0)).alias("good"), F.explode(ngrams(F.col("text"))).alias("bucket"))
-    counts = seen.groupBy("bucket").agg(F.count(F.lit(1)).alias("all"), F.sum("good").alias("target")).toPandas()
-    everything, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    everything[counts["bucket"]], target[counts["bucket"]] = counts["all"], counts["target"]
-    expected = everything * (target.sum() / max(1.0, everything.sum()))
-    ratio = np.log((target + 0.5) / (expected + 0.5)) + MARGIN
-    return np.where(expected - target > DEVIATIONS * np.sqrt(expected), np.minimum(ratio, 0), 0).astype(np.float32)
+    counted = seen.groupBy("bucket").agg(F.count(F.lit(1)).alias("all"), F.sum("good").alias("target"))
+    counts = stored(counted, "ngram-counts")
+    everything, target = counts.agg(F.sum("all"), F.sum("target")).first()
+    share = (target or 0) / max(1, everything or 0)
+    expected = F.col("all") * share
+    low = expected - F.col("target") > DEVIATIONS * F.sqrt(expected)
+    ratio = F.log((F.col("target") + 0.5) / (expected + 0.5)) + MARGIN
+    telling = counts.where(low & (ratio < 0)).select("bucket", ratio.alias("ratio")).toPandas()  # BUCKETS rows at most
+    evidence = np.zeros(BUCKETS, dtype=np.float32)
+    evidence[telling["bucket"]] = telling["ratio"]
+    return evidence
 
 
 def with_evidence(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
