@@ -100,9 +100,10 @@ def _votes(a: Column, b: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common paragraphs, 0 to 1, from two fingerprints; equal fingerprints give 1."""
+    """Estimated share of common paragraphs, 0 to 1, from two fingerprints; equal ones give 1, a missing one null."""
     estimate = 2 * _votes(a, b) / F.nullif(_votes(a, a) + _votes(b, b), F.lit(0.0))
-    return F.when(a == b, 1.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(estimate, F.lit(0.0)))))
+    bounded = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.coalesce(estimate, F.lit(0.0))))
+    return F.when(a == b, 1.0).when(a.isNotNull() & b.isNotNull(), bounded)
 
 
 def next_keys(df: DataFrame, key: str) -> DataFrame:

@@ -29,9 +29,9 @@ from tablestage.operators.shipping import ship_package
 #: Longest n-grams.
 ORDER = 2
 #: Words per pack of documents; a pack ends with the document that reaches it.
-PACK_WORDS = 5_000_000
+PACK_WORDS = 1_500_000
 #: n-gram keys that meet in one hash range, at most; more text makes more ranges.
-RANGE_KEYS = 4_000_000
+RANGE_KEYS = 1_500_000
 
 #: Context frequencies 1, 2-3, 4-7, ... share their mixture weights.
 FREQUENCY_BUCKETS = 24
@@ -105,17 +105,14 @@ def _pack_documents(pack_words: int):
 class Pack:
     """The n-grams of a pack of documents."""
 
-    def __init__(self, row, order: int, fold: int | None = None):
-        folds, sizes = _expand(row.folds).astype(np.int64), _expand(row.sizes).astype(np.int64)
-        tokens = _expand_sorted(row.words)[_expand(row.tokens)]
-        if fold is not None:
-            tokens, sizes, folds = tokens[np.repeat(folds == fold, sizes)], sizes[folds == fold], folds[folds == fold]
-        self.lengths, self.folds = sizes + 1, folds  # every text has an end mark
+    def __init__(self, row, order: int):
+        self.folds = _expand(row.folds)
+        self.lengths = _expand(row.sizes).astype(np.int64) + 1  # every text has an end mark
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
         self.tokens = np.full(self.starts[-1], _END)
         word = np.ones(len(self.tokens), dtype=bool)
         word[self.starts[1:] - 1] = False
-        self.tokens[word] = tokens
+        self.tokens[word] = _expand_sorted(row.words)[_expand(row.tokens)]
         self.keys = ngram_keys(self.tokens, self.starts, order)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
@@ -160,12 +157,12 @@ def _sum_range(parts: pd.DataFrame) -> pd.DataFrame:
     return parts[["n", "range", "pack"]].assign(**answers, distinct=seen)
 
 
-def _looked_up(keys: list[np.ndarray], answers: pd.DataFrame, known: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """For every n, fitted and held-out counts of the n-gram at each token; ``known`` are the keys that were asked for."""
+def _looked_up(pack: Pack, answers: pd.DataFrame) -> list[list[np.ndarray]]:
+    """For every n, fitted and held-out counts of the n-gram at each token."""
     found = []
-    for n, (own, asked) in enumerate(zip(keys, known, strict=True), 1):
+    for n, keys in enumerate(pack.keys, 1):
         replies = answers[answers["n"] == n].sort_values("range")
-        at = np.searchsorted(np.unique(asked), own)
+        _, at = np.unique(keys, return_inverse=True)
         found.append([np.concatenate([_expand(c) for c in replies[name]]).astype(np.int64)[at] for name in ("fitted", "held")])
     return found
 
@@ -196,10 +193,11 @@ def _held_out_grid(order: int, totals: dict):
     def summarise(packs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         """Held-out tokens of a pack, summed up by mixture and rounded estimates."""
         names = ["bucket", *[f"p{n}" for n in range(1, order + 1)]]
-        row = next(packs.itertuples(index=False))
-        pack = Pack(row, order, fold=1)
-        counts = [fitted for fitted, _ in _looked_up(pack.keys, answers, Pack(row, order).keys)]
-        contexts = _contexts(pack, counts, totals["fitted_texts"])
+        pack = Pack(next(packs.itertuples(index=False)), order)
+        counts = [fitted for fitted, _ in _looked_up(pack, answers)]
+        held = np.repeat(pack.folds == 1, pack.lengths)
+        contexts = [c[held] for c in _contexts(pack, counts, totals["fitted_texts"])]
+        counts = [c[held] for c in counts]
         estimates = _estimates(counts, contexts, totals["fitted_tokens"], totals["vocabulary"])[:, 1:]
         logs = np.log10(np.maximum(estimates, 10**_FLOOR))
         grid = pd.DataFrame(np.rint(logs * _GRID).astype(np.int64), columns=names[1:])
@@ -232,7 +230,7 @@ def _score(order: int, totals: dict, mixtures: np.ndarray):
     def score(packs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(packs.itertuples(index=False))
         pack = Pack(row, order)
-        counts = [fitted + held for fitted, held in _looked_up(pack.keys, answers, pack.keys)]
+        counts = [fitted + held for fitted, held in _looked_up(pack, answers)]
         contexts = _contexts(pack, counts, totals["texts"])
         mixed = (_estimates(counts, contexts, totals["tokens"], totals["vocabulary"]) * mixtures[_bucket(contexts)]).sum(axis=1)
         base = np.log10((counts[0] + 1) / (totals["tokens"] + totals["vocabulary"] + 1))

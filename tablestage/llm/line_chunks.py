@@ -97,10 +97,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     named = keyed.where("_key is not null").select(F.col("_key").alias("key"), F.col("doc_id").alias("place"), "text")
     runs = stored(repeated_runs(named, min_words), "repeated-runs")
     clear, touched = split_by_filter(keyed, "_key", runs.select("key"))
-    joined = touched.join(runs, F.col("_key") == F.col("key"), "left")
-    inside = lambda pos: F.exists(F.coalesce("runs", F.array()), lambda r: (pos >= r["first"]) & (pos <= r["last"]))
+    joined = touched.join(runs.toDF("_runs_key", "_runs"), F.col("_key") == F.col("_runs_key"), "left")
+    inside = lambda pos: F.exists(F.coalesce("_runs", F.array()), lambda r: (pos >= r["first"]) & (pos <= r["last"]))
     kept = F.transform(F.filter(chunks(F.col("text")), lambda _, pos: ~inside(pos)), lambda c: c["text"])
-    shorter = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+    shorter = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
     gone = (F.length("text") - F.length(shorter)).cast("bigint")
     changed = joined.select(*rest, shorter.alias("text"), F.coalesce(gone, F.lit(0)).alias("removed_chars"))
     return clear.select(*rest, "text", F.lit(0).cast("bigint").alias("removed_chars")).union(changed)

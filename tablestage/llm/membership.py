@@ -31,10 +31,10 @@ def _bits(key: Column) -> list[Column]:
 def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
     """A blocked Bloom filter of the one column of ``keys``: a row of eight words for each block in use."""
     key = F.col(keys.columns[0])
-    bits = keys.select(_block(key, blocks).alias("block"), *[b.alias(f"b{i}") for i, b in enumerate(_bits(key))])
+    bits = keys.select(_block(key, blocks).alias("_filter_block"), *[b.alias(f"b{i}") for i, b in enumerate(_bits(key))])
     one = F.lit(1).cast("bigint")
-    words = [F.bit_or(F.call_function("shiftleft", one, F.col(f"b{i}"))).alias(f"w{i}") for i in range(_WORDS)]
-    return bits.groupBy("block").agg(*words)
+    words = [F.bit_or(F.call_function("shiftleft", one, F.col(f"b{i}"))).alias(f"_filter_word{i}") for i in range(_WORDS)]
+    return bits.groupBy("_filter_block").agg(*words)
 
 
 def split_by_filter(df: DataFrame, key: str, keys: DataFrame, max_blocks: int = MAX_BLOCKS) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +45,8 @@ def split_by_filter(df: DataFrame, key: str, keys: DataFrame, max_blocks: int =
     wanted = max(1, keys.count()) / _KEYS_PER_BLOCK
     blocks = min(max_blocks, 1 << max(0, math.ceil(math.log2(wanted))))
     marks = F.broadcast(bloom_filter(keys, blocks))  # at most max_blocks rows
-    probed = df.withColumn("_block", _block(F.col(key), blocks)).join(marks, F.col("_block") == F.col("block"), "left")
-    held = [F.call_function("shiftright", F.col(f"w{i}"), b).bitwiseAND(F.lit(1)) == 1 for i, b in enumerate(_bits(F.col(key)))]
+    probed = df.withColumn("_own_block", _block(F.col(key), blocks)).join(marks, F.col("_own_block") == F.col("_filter_block"), "left")
+    held = [F.call_function("shiftright", F.col(f"_filter_word{i}"), b).bitwiseAND(F.lit(1)) == 1 for i, b in enumerate(_bits(F.col(key)))]
     possible = F.coalesce(reduce(lambda a, b: a & b, held) & F.col(key).isNotNull(), F.lit(False))
-    return probed.where(~possible).select(*df.columns), probed.where(possible).select(*df.columns)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return probed.where(~possible).select(columns), probed.where(possible).select(columns)

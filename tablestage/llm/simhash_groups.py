@@ -185,7 +185,7 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int
     later = groups.where("doc_id <> component_id").select(key.alias("key")).distinct()
     repeated = groups.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     clear, touched = split_by_filter(docs.withColumn("_key", F.xxhash64(name)), "_key", later.union(repeated).distinct())
-    kept = touched.join(later, F.col("_key") == F.col("key"), "left_anti").dropDuplicates(["_key"])
+    kept = touched.join(later.toDF("_later_key"), F.col("_key") == F.col("_later_key"), "left_anti").dropDuplicates(["_key"])
     return clear.union(kept).drop("_key")
 
 
