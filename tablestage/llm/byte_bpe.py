@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablestage.llm.text import table, text_or_empty
+from tablestage.llm.text import small_batches, table, text_or_empty
 from tablestage.operators.shipping import ship_package
 
 #: How text is cut into pieces that are encoded separately; it belongs to the vocabulary files.
@@ -166,7 +166,7 @@ def _with_column(df: DataFrame, source: str, name: str, convert, ranks_path: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(lines.value, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             made = pa.array([convert(codec, x.as_py()) for x in batch.column(batch.num_columns - 1)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, name])
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tablestage.llm.text import let, table, text_or_empty
+from tablestage.llm.text import flat, let, small_batches, table, text_or_empty
 from tablestage.operators.shipping import ship_package
 
 SHINGLE_WORDS = 5
@@ -218,9 +218,9 @@ def _search_block(docs: DataFrame, name: str, ids: list, index: ItemIndex, id_ty
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, items = sent.value
-        for batch in batches:
-            words = batch.column(batch.num_columns - 1)
-            values, offsets = words.values.to_numpy(zero_copy_only=False).view(np.uint64), words.offsets.to_numpy()
+        for batch in small_batches(batches):
+            values, offsets = flat(batch.column(batch.num_columns - 1))
+            values = values.view(np.uint64)
             rows = [[{**match, "item_id": names[match.pop("item")]} for match in own] for own in items.passages(values, offsets)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(rows, arrow_type)], names=schema.names)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablestage.llm.text import let, stored, table, text_or_empty
+from tablestage.llm.text import flat, let, small_batches, stored, table, text_or_empty
 from tablestage.operators.shipping import ship_package
 
 #: Hash buckets of the n-gram models. Only those that tell against a text reach the driver.
@@ -80,10 +80,9 @@ def with_evidence(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "evidence"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = batch.column(batch.num_columns - 1)
-            offsets = grams.offsets.to_numpy()
-            sums = np.concatenate([[0.0], np.cumsum(weights.value[grams.values.to_numpy()], dtype=np.float64)])
+        for batch in small_batches(batches):
+            grams, offsets = flat(batch.column(batch.num_columns - 1))
+            sums = np.concatenate([[0.0], np.cumsum(weights.value[grams], dtype=np.float64)])
             evidence = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.sqrt(np.maximum(np.diff(offsets), 1))
             columns = [*batch.columns[:-1], pa.array(evidence)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "evidence"])

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestage.llm.text import stored, table, words
+from tablestage.llm.text import release_memory, small_batches, stored, table, words
 from tablestage.operators.shipping import ship_package
 
 #: Longest n-grams.
@@ -83,7 +83,7 @@ def _pack_documents(pack_words: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows ``doc_id, fold, hashes`` become rows of many documents, whose words point into a common list."""
         held, waiting, number = [], 0, TaskContext.get().partitionId() << 24
-        for batch in chain(batches, [None]):
+        for batch in chain(small_batches(batches), [None]):
             if batch is not None and batch.num_rows:
                 held.append(batch)
                 waiting += len(batch.column(2).flatten())
@@ -154,6 +154,7 @@ def _sum_range(parts: pd.DataFrame) -> pd.DataFrame:
     # One of the answers also reports how many different n-grams of training texts the range holds.
     seen = np.zeros(len(parts), dtype=np.int64)
     seen[0] = np.count_nonzero(totals[0] + totals[1])
+    release_memory()
     return parts[["n", "range", "pack"]].assign(**answers, distinct=seen)
 
 
@@ -201,6 +202,7 @@ def _held_out_grid(order: int, totals: dict):
         estimates = _estimates(counts, contexts, totals["fitted_tokens"], totals["vocabulary"])[:, 1:]
         logs = np.log10(np.maximum(estimates, 10**_FLOOR))
         grid = pd.DataFrame(np.rint(logs * _GRID).astype(np.int64), columns=names[1:])
+        release_memory()
         return grid.assign(bucket=_bucket(contexts)).groupby(names).size().reset_index(name="n")
 
     return summarise
@@ -234,6 +236,7 @@ def _score(order: int, totals: dict, mixtures: np.ndarray):
         contexts = _contexts(pack, counts, totals["texts"])
         mixed = (_estimates(counts, contexts, totals["tokens"], totals["vocabulary"]) * mixtures[_bucket(contexts)]).sum(axis=1)
         base = np.log10((counts[0] + 1) / (totals["tokens"] + totals["vocabulary"] + 1))
+        release_memory()
         return pd.DataFrame(
             {
                 "doc_id": pd.Series(list(row.doc_ids), dtype=object),

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tablestage.llm.components import connected_components
 from tablestage.llm.membership import split_by_filter
-from tablestage.llm.text import shingle_hashes, stored, table, words
+from tablestage.llm.text import flat, shingle_hashes, small_batches, stored, table, words
 from tablestage.operators.shipping import ship_package
 
 #: Largest supported distance: each half is searched within 2 bits.
@@ -63,10 +63,9 @@ def majority_bits(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the last column, arrays of shingle hashes, by their fingerprints."""
-    for batch in batches:
-        hashes = batch.column(batch.num_columns - 1)
-        values = hashes.values.to_numpy(zero_copy_only=False).view(np.uint64)
-        marks = pa.array(majority_bits(values, hashes.offsets.to_numpy()).view(np.int64))
+    for batch in small_batches(batches):
+        values, offsets = flat(batch.column(batch.num_columns - 1))
+        marks = pa.array(majority_bits(values.view(np.uint64), offsets).view(np.int64))
         kept = [batch.column(i) for i in range(batch.num_columns - 1)]
         yield pa.RecordBatch.from_arrays([*kept, marks], names=[*batch.schema.names[:-1], "fingerprint"])
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +69,32 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = storage.fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Rows that a Python function works on at once; Spark's own batches may hold many megabytes of text.
+BATCH_ROWS = 1000
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches. Afterwards the worker, which Spark keeps for later tasks, frees its memory."""
+    try:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                yield batch.slice(start, BATCH_ROWS)
+    finally:
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system, where the C library can do that."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of all lists one after another, and where each list begins and the last one ends."""
+    offsets = lists.offsets.to_numpy()
+    values = lists.values.slice(offsets[0], offsets[-1] - offsets[0]).to_numpy(zero_copy_only=False)
+    return values, offsets - offsets[0]
