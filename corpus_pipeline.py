@@ -39,8 +39,9 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with whether they decode to its text again."""
     path = byte_bpe.default_ranks()
-    coded = byte_bpe.encode(docs, path).withColumn("n_tokens", (F.length("token_ids") / 4).cast("bigint"))
-    decoded = byte_bpe.decode(coded, path)
+    # Stored in between, so encoders and decoders do not fill the workers' memory at the same time.
+    coded = stored(byte_bpe.encode(docs, path), "token-ids")
+    decoded = byte_bpe.decode(coded, path).withColumn("n_tokens", (F.length("token_ids") / 4).cast("bigint"))
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return decoded.select(*[c for c in docs.columns if c != "text"], "token_ids", "n_tokens", same.alias("round_trip"))
 
