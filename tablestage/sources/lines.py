@@ -9,8 +9,6 @@ single large file never has to fit in one Python process.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,9 @@ from tablestage.functions.parsing import strip_ws
 # Entries of the example shop project whose files carry a header line.
 HEADER_ENTRIES = ("till_exports", "price_lists", "store_register")
 
+# A Unicode noncharacter, which texts for exchange never hold.
+_CELL_MARK = "\ufdd0"
+
 
 def delivery_winners(lines: DataFrame) -> DataFrame:
     """One row per file_path: the current delivery's ``file_id`` and ``arrived_at``.
@@ -47,12 +48,13 @@ def is_blank(line: Column | str) -> Column:
 def split_cells(line: Column | str, sep: str) -> Column:
     """Split a delimited line into raw cells, keeping quoted separators inside their cell.
 
-    A separator counts only when an even number of double quotes follows it
-    on the line, i.e. when it is outside any quoted cell.
+    Double quotes cut a line into pieces that are by turns outside and inside quotes. Separators outside
+    become a mark, and the line is then split on that mark, in time proportional to its length.
     """
-    pattern = re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(c, pattern, -1)
+    pieces = F.split(c, '"', -1)
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(sep), F.lit(_CELL_MARK))).otherwise(p))
+    return F.split(F.array_join(marked, '"'), _CELL_MARK, -1)
 
 
 def is_quoted(cell: Column) -> Column:
