@@ -70,15 +70,20 @@ def receipts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_touched_days(spark: SparkSession, data_dir: str, totals_path: str, since: dt.datetime) -> DataFrame:
     """Recompute store-day totals for groups touched by rows arriving at or after ``since``.
 
-    Only primary lines of the touched days are aggregated, and only those
-    days' partitions of the stored totals are overwritten. Returns the
-    refreshed groups with whether they existed before.
+    A correction may move a line to another day, so the days that any version
+    of a newly arrived line names are refreshed, and every line seen on those
+    days is reduced over all its versions first. Only those days' partitions
+    of the stored totals are overwritten; only when a day has lost all its
+    lines is the table rewritten without it. Returns the refreshed groups
+    with whether they existed before.
     """
     cur = params(spark, data_dir, SHOP_PROJECT).get("currency_default") or "EUR"
     conformed = conform_lines(receipts(spark, data_dir), cur)
-    touched = conformed.where(F.col("arrived_at") >= F.lit(since)).select("store", "sold_date").distinct()
-    days = touched.select("sold_date").distinct()
-    primary = primary_lines(conformed.join(days, "sold_date", "left_semi"))
+    new = conformed.where(F.col("arrived_at") >= F.lit(since))
+    touched = new.select("store", "sold_date").distinct()
+    days = conformed.join(new.select(*RECEIPT_KEY).distinct(), RECEIPT_KEY, "left_semi").select("sold_date").distinct()
+    seen = conformed.join(days, "sold_date", "left_semi").select(*RECEIPT_KEY).distinct()
+    primary = primary_lines(conformed.join(seen, RECEIPT_KEY, "left_semi")).join(days, "sold_date", "left_semi")
     fresh = day_totals(primary)
     stored = tbl.read_raw(spark, totals_path).select("store", "sold_date", F.lit(True).alias("was_present"))
     refreshed = fresh.join(touched, ["store", "sold_date"], "left_semi").join(stored, ["store", "sold_date"], "left")
@@ -87,7 +92,13 @@ def refresh_touched_days(spark: SparkSession, data_dir: str, totals_path: str, s
     )
     result = fresh_dir(spark, "refreshed_groups")
     tbl.write_table(out, result)
-    tbl.overwrite_partitions(fresh.select(tbl.read_raw(spark, totals_path).columns), totals_path)
+    before = tbl.read_raw(spark, totals_path)
+    fresh = fresh.select(before.columns)
+    if days.join(fresh, "sold_date", "left_anti").isEmpty():
+        tbl.overwrite_partitions(fresh, totals_path)
+    else:
+        whole = before.join(days, "sold_date", "left_anti").select(before.columns).unionByName(fresh)
+        tbl.write_table(whole, totals_path, partition_by=["sold_date"], replace_self=True)
     return tbl.read_raw(spark, result)
 
 
