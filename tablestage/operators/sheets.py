@@ -18,8 +18,6 @@ from tablestage.functions.codecs import q
 
 SHEET_KEY = "sheet_idx"
 NULL_TOKEN = "nan"
-# Above this many distinct keys a dict of per-sheet DataFrames is the wrong tool; use map_sheets.
-MAX_SPLIT_KEYS = 1000
 
 _NUMERIC_RANK = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType]
 
@@ -111,9 +109,7 @@ def split_sheets(df: DataFrame, key: str = SHEET_KEY, null_token: str = NULL_TOK
     """
     if key not in df.columns:
         return df
-    keys = [r.sheet_key for r in sheet_keys(df, key, null_token).limit(MAX_SPLIT_KEYS + 1).collect()]
-    if len(keys) > MAX_SPLIT_KEYS:
-        raise ValueError(f"more than {MAX_SPLIT_KEYS} sheets; apply a per-sheet function with map_sheets instead")
+    keys = [r.sheet_key for r in sheet_keys(df, key, null_token).collect()]
     text = sheet_key_text(df, key, null_token)
     return {k: df.where(text == F.lit(k)).drop(key) for k in sorted(keys)}
 

@@ -118,14 +118,27 @@ def _write_record(spark: SparkSession, path: str, record: TableRecord) -> None:
     storage.write_small_text(spark, _record_path(path), record.to_json())
 
 
+def _bare(path: str) -> str:
+    return (path.split(":", 1)[1] if path.startswith("file:") else path).strip("/") + "/"
+
+
+def _source_roots(df: DataFrame) -> list[str]:
+    """The folders that the rows of ``df`` are read from, as its plan names them (no files are listed)."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(j).toString() for j in range(paths.size())]
+    return roots
+
+
 def _check_not_reading(df: DataFrame, path: str) -> None:
     """Refuse to store rows into a table that those rows are read from."""
-    root = path.rstrip("/")
-    bare = root.split(":", 1)[1].lstrip("/") if root.startswith("file:") else root.lstrip("/")
-    for f in df.inputFiles():
-        g = f.split(":", 1)[1].lstrip("/") if f.startswith("file:") else f.lstrip("/")
-        if f.startswith(root + "/") or g.startswith(bare + "/"):
-            raise TableError(f"destination {path!r} is being read by the rows to write ({f})")
+    for root in _source_roots(df):
+        if _bare(root).startswith(_bare(path)):
+            raise TableError(f"destination {path!r} is being read by the rows to write ({root})")
 
 
 def _plain_schema(schema: T.StructType) -> T.StructType:
@@ -133,13 +146,11 @@ def _plain_schema(schema: T.StructType) -> T.StructType:
 
 
 def _text_rows(df: DataFrame) -> DataFrame:
-    """``df`` with every column as text, spread over at least one partition per core."""
-    out = to_text(df)
-    # Gzip text cannot be split on read: write at least one file per core so reads stay parallel.
-    min_files = df.sparkSession.sparkContext.defaultParallelism
-    if out.rdd.getNumPartitions() < min_files:
-        out = out.repartition(min_files)
-    return out
+    """``df`` with every column as text, in parts of even size.
+
+    Gzip text cannot be split on read, so large inputs are dealt into several files while they are written.
+    """
+    return to_text(df).hint("rebalance")
 
 
 def write_tsv(df: DataFrame, path: str, options: dict | None = None) -> None:
@@ -193,7 +204,7 @@ def write_table(
     obs = Observation(f"rows_{version}")
     out = df.observe(obs, F.count(F.lit(1)).alias("n")) if count_rows else df
     if fmt in ("tsv", "csv"):
-        out = _text_rows(out)
+        out = to_text(out) if partition_by or kind == "sheets" else _text_rows(out)
     if partition_by or kind == "sheets":
         # Rows of one partition value are gathered by one writing task, so a value gets few files instead
         # of one per input task. Adaptive execution splits a value too large for one task (a hot day or
