@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "shop_receipts source_lines workbook_cells budget_sheets flower_samples catalog_entries flow_nodes step_params"
+    "shop_receipts return_lines source_lines workbook_cells budget_sheets flower_samples catalog_entries flow_nodes step_params"
 ).split()
 
 
