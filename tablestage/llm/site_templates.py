@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestage.llm.text import table
+from tablestage.llm.text import stored, table
 from tablestage.llm.url_filter import host
 from tablestage.operators.shipping import ship_package
 
@@ -188,7 +188,8 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", html.alias("html"), F.xxhash64("url", "html").alias("key"))
     read = keyed.select("key", host(F.col("url")).alias("host"), "html")
-    elements = read.mapInPandas(_elements, "key bigint, host string, article bigint, element bigint")
+    found = read.mapInPandas(_elements, "key bigint, host string, article bigint, element bigint")
+    elements = stored(found, "page-elements")
     # Pages with the same article count once; both steps combine on the map side, so a large host does not pile up.
     different = elements.select("host", "element", "article").distinct()
     counted = different.groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
