@@ -18,6 +18,7 @@ from tablestage.operators.ranking import row_number_within
 from tablestage.operators.steps import run_step, sheet_outputs
 from tablestage.operators.storage import fresh_dir
 from tablestage.sources.workbooks import scan_workbooks, schema_drift, sheet_inventory
+from tablestage.sources.xlsx import cells_of_files
 
 BUDGET_SCHEMA = T.StructType(
     [
@@ -45,6 +46,21 @@ def read_budget_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_workbooks(workbook_cells(spark, data_dir), BUDGET_SCHEMA)
 
 
+def load_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet of the current workbook files, stored as one sheet set; unreadable files are listed in a table.
+
+    Of a path delivered several times only the last delivery counts, also when that is no complete workbook.
+    """
+    files = table(spark, data_dir, "workbook_files")
+    last = files.groupBy("file_path").agg(F.max(F.struct("arrived_at", "file_id")).file_id.alias("file_id"))
+    root = fresh_dir(spark, "workbook_files")
+    tbl.write_table(cells_of_files(files.join(last.select("file_id"), "file_id", "left_semi")), f"{root}/cells")
+    cells = tbl.read_raw(spark, f"{root}/cells")
+    tbl.write_table(cells.where(~F.col("readable")).select("file_path"), f"{root}/unreadable")
+    tbl.write_table(scan_workbooks(cells.where("readable"), BUDGET_SCHEMA), f"{root}/sheets", kind="sheets")
+    return tbl.read_raw(spark, f"{root}/sheets")
+
+
 def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns, data rows, cells and error cells of every workbook sheet."""
     return sheet_inventory(workbook_cells(spark, data_dir))

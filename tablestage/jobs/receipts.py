@@ -333,11 +333,17 @@ def price_rows(lines: DataFrame) -> DataFrame:
     vf = strip_ws(F.try_element_at("c", F.lit(3)))
     return rows.select(
         F.try_element_at("c", F.lit(1)).alias("sku"),
-        parse_double(price_text).alias("price"),
+        finite_or_null(parse_double(price_text)).alias("price"),
         F.when(vf.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), vf.try_cast("date")).alias("valid_from"),
         "arrived_at",
         "file_id",
-    ).where(F.col("sku").isNotNull() & F.col("valid_from").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    ).where(F.col("sku").isNotNull() & F.col("valid_from").isNotNull() & F.col("price").isNotNull())
+
+
+def day_prices(prices: DataFrame) -> DataFrame:
+    """One price per (sku, valid_from): that of the latest-arrived delivery, then the lower one."""
+    best = F.max(F.struct("arrived_at", "file_id", (-F.col("price")).alias("neg_price"))).alias("b")
+    return prices.groupBy("sku", "valid_from").agg(best).select("sku", "valid_from", (-F.col("b.neg_price")).alias("price"))
 
 
 def prices_as_of(pairs: DataFrame, prices: DataFrame) -> DataFrame:
@@ -349,11 +355,9 @@ def prices_as_of(pairs: DataFrame, prices: DataFrame) -> DataFrame:
     pairs bounds the window's work per sku by the number of days, however
     many lines a popular product sells.
     """
-    # One winning row per (sku, valid_from): the latest-arrived delivery, then the lower price.
-    best = F.max(F.struct("arrived_at", "file_id", (-F.col("price")).alias("neg_price"))).alias("b")
-    day_price = prices.groupBy("sku", "valid_from").agg(best).select(
+    day_price = day_prices(prices).select(
         "sku", F.col("valid_from").alias("d"), F.lit(0).alias("kind"),
-        F.struct((-F.col("b.neg_price")).alias("list_price"), F.col("valid_from").alias("price_from")).alias("p"),
+        F.struct(F.col("price").alias("list_price"), F.col("valid_from").alias("price_from")).alias("p"),
     )
     sales = pairs.select("sku", F.col("sold_date").alias("d"), F.lit(1).alias("kind"),
                          F.lit(None).cast("struct<list_price:double,price_from:date>").alias("p"))
@@ -374,6 +378,14 @@ def attach_prices(primary: DataFrame, prices: DataFrame, tolerance: float) -> Da
     return with_unit.withColumn("off_price", F.when(F.col("unit_amount").isNotNull() & F.col("list_price").isNotNull(), off))
 
 
+def price_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's list prices with the day they took effect and the change; a repeated price is no change."""
+    by_day = Window.partitionBy("sku").orderBy("valid_from")
+    prices = day_prices(price_rows(table(spark, data_dir, "source_lines"))).withColumn("previous_price", F.lag("price").over(by_day))
+    changed = prices.where(~F.col("price").eqNullSafe(F.col("previous_price")))
+    return changed.select("sku", "valid_from", "price", "previous_price", (F.col("price") - F.col("previous_price")).alias("change"))
+
+
 def receipts_with_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each primary line with the list price valid on its sale date, flagged when sold off price."""
     p = params(spark, data_dir, SHOP_PROJECT)
@@ -426,9 +438,10 @@ def sku_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.0
     product is pre-counted on every executor before the shuffle; the counts
     here are exact.
     """
-    primary = receipts_primary(spark, data_dir).select("sku")
-    n_total = primary.count()
-    counts = primary.groupBy("sku").agg(F.count(F.lit(1)).alias("n_lines"))
+    counts = receipts_primary(spark, data_dir).groupBy("sku").agg(F.count(F.lit(1)).alias("n_lines"))
+    work_root(spark)  # sets a checkpoint folder in a local session that has none
+    counts = counts.checkpoint()
+    n_total = counts.agg(F.sum("n_lines")).first()[0] or 0
     return counts.where(F.col("n_lines") >= F.lit(min_share * n_total)).select(
         "sku", F.col("n_lines").cast("bigint"), (F.col("n_lines") / F.lit(float(max(n_total, 1)))).alias("share")
     )
@@ -439,22 +452,17 @@ SCALAR_RECEIPT_COLUMNS = [
 ]
 
 
-def distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct non-null values per scalar column (HyperLogLog++).
+def distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct non-null values per scalar column, from one HyperLogLog sketch of 2^16 registers each.
 
-    Columns whose estimate is small are recounted exactly. The recount
-    gathers each such column's distinct set with partial aggregation (the
-    sets are small by definition) instead of several ``count_distinct``
-    aggregates, which Spark plans by copying every row once per column.
+    Sketches skip empty text, so every text gets a mark in front. They count small sets exactly.
     """
-    df = receipts(spark, data_dir).select(SCALAR_RECEIPT_COLUMNS)
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in SCALAR_RECEIPT_COLUMNS]).first().asDict()
-    small = [c for c in SCALAR_RECEIPT_COLUMNS if est[c] <= exact_below]
-    if small:
-        exact = df.agg(*[F.size(F.collect_set(c)).alias(c) for c in small]).first().asDict()
-        est.update(exact)
-    rows = [(c, int(est[c])) for c in SCALAR_RECEIPT_COLUMNS]
-    return spark.createDataFrame(rows, "column_name string, n_distinct bigint")
+    df = receipts(spark, data_dir)
+    sketches = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), 16)).alias(c)
+        for c in SCALAR_RECEIPT_COLUMNS
+    ]
+    return df.agg(*sketches).unpivot([], SCALAR_RECEIPT_COLUMNS, "column_name", "n_distinct")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) used by the tests
@@ -562,7 +570,7 @@ SELECT store, count(amount)::BIGINT AS n FROM ({RECEIPTS_PRIMARY_SQL}) WHERE amo
 
 
 def _store(spark: SparkSession, df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
-    from tablestage.operators.storage import fresh_dir
+    from tablestage.operators.storage import fresh_dir, work_root
     from tablestage.operators.tables import read_raw, write_table
 
     path = fresh_dir(spark, label)
@@ -645,8 +653,7 @@ FROM d a JOIN d b ON a.store = b.store AND b.sold_date BETWEEN a.sold_date - INT
 GROUP BY a.store, a.sold_date
 """
 
-PRICED_RECEIPTS_SQL = f"""
-WITH {_LATEST_FILES_SQL},
+_DAY_PRICES_SQL = f"""{_LATEST_FILES_SQL},
 r AS (
   SELECT file_id, arrived_at, string_split(line, ';') AS c FROM cur
   WHERE entry_name = 'price_lists' AND line_no <> 1 AND trim(line, {_WS}) <> ''
@@ -659,9 +666,12 @@ pr AS (
 ),
 best AS (
   SELECT sku, valid_from, arg_max(price, (arrived_at, file_id, -price)) AS list_price FROM pr
-  WHERE sku IS NOT NULL AND valid_from IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+  WHERE sku IS NOT NULL AND valid_from IS NOT NULL AND isfinite(price)
   GROUP BY sku, valid_from
-),
+)"""
+
+PRICED_RECEIPTS_SQL = f"""
+WITH {_DAY_PRICES_SQL},
 p AS ({RECEIPTS_PRIMARY_SQL})
 SELECT p.receipt_id, p.line_no, p.sku, p.sold_date, b.list_price, b.valid_from AS price_from,
        CASE WHEN p.qty IS NOT NULL AND p.qty <> 0 AND p.amount IS NOT NULL THEN p.amount / p.qty END AS unit_amount,
@@ -687,3 +697,10 @@ WITH p AS ({RECEIPTS_PRIMARY_SQL}), n AS (SELECT count(*) AS total FROM p)
 SELECT sku, count(*)::BIGINT AS n_lines, count(*) / any_value(total) AS share FROM p, n
 GROUP BY sku HAVING count(*) >= 0.01 * any_value(total)
 """
+
+PRICE_CHANGES_SQL = f"""
+WITH {_DAY_PRICES_SQL},
+h AS (SELECT *, lag(list_price) OVER (PARTITION BY sku ORDER BY valid_from) AS previous_price FROM best)
+SELECT sku, valid_from, list_price AS price, previous_price, list_price - previous_price AS change
+FROM h WHERE previous_price IS DISTINCT FROM list_price
+"""

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablestage.functions.codecs import q
 from tablestage.jobs.common import table
 from tablestage.jobs.receipts import LAST_RUN_CUTOFF
 from tablestage.operators import tables as tbl
 from tablestage.operators.parallel import run_all
 from tablestage.operators.storage import fresh_dir
 from tablestage.sources.catalog import load_catalog
+from tablestage.sources.entries import EXTRA_COL, FILE_COL
 from tablestage.sources.ingest import IngestSources, ingest, ingest_new_deliveries
 
 # Raw entries of the example projects, in ingest order.
@@ -33,7 +35,7 @@ def project_catalog(spark: SparkSession, data_dir: str) -> dict:
 def raw_sources(spark: SparkSession, data_dir: str) -> IngestSources:
     return IngestSources(
         table(spark, data_dir, "source_lines"),
-        table(spark, data_dir, "workbook_cells"),
+        {"budget_books": table(spark, data_dir, "workbook_cells")},
         {n: table(spark, data_dir, n) for n in TABLE_ENTRIES},
     )
 
@@ -58,6 +60,28 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_new_deliveries(spark, catalog, LINE_ENTRIES, sources, root, since=LAST_RUN_CUTOFF)
 
 
+def load_entry_files(spark: SparkSession, catalog: dict, names: list[str], base: str) -> DataFrame:
+    """Load entries from the files under their own paths and store each; one row per entry and stored column.
+
+    A column counts as filled in rows where it is not null, and the surplus cells where there are any.
+    """
+    root = fresh_dir(spark, "entry_files")
+    ingest(spark, catalog, names, IngestSources(base=base), root)
+
+    def profile(name):
+        def run():
+            rows = tbl.read_raw(spark, f"{root}/{name}").drop(FILE_COL)
+            filled = [F.count_if(F.size(EXTRA_COL) > 0) if c == EXTRA_COL else F.count(q(c)) for c in rows.columns]
+            n_rows, *counts = rows.agg(F.count(F.lit(1)), *filled).first()
+            types = [f.dataType.simpleString().upper().removesuffix("_NTZ") for f in rows.schema.fields]
+            return [(name, c, t, n_rows, n) for c, t, n in zip(rows.columns, types, counts)]
+
+        return run
+
+    found = [row for rows in run_all([profile(n) for n in names]) for row in rows]
+    return spark.createDataFrame(found, "entry_name string, column_name string, data_type string, n_rows bigint, n_filled bigint")
+
+
 def catalog_format_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all raw entries as TSV, then move each to Parquet, checking rows before and after."""
     root = fresh_dir(spark, "migration")

@@ -12,8 +12,9 @@ The record is the table's "complete" marker: a folder without one holds no
 table. Overwriting replaces the rows and the schema together.
 
 Kinds are ``table`` (one DataFrame) and ``sheets`` (a sheet set: one
-DataFrame whose ``sheet_idx`` column names the sheet; stored partitioned by
-that column so reading one sheet prunes the others).
+DataFrame whose ``sheet_idx`` column names the sheet). A sheet set is stored
+with one folder per sheet, so reading one prunes the others; the folder's name
+marks the key, which tells empty text from null.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from tablestage.operators import storage
 FORMATS = ("parquet", "orc", "json", "tsv", "csv")
 KINDS = ("table", "sheets", "folder")
 SHEET_KEY = "sheet_idx"
+# Partition column of stored sheet sets: "=" and the key's text, or "null".
+SHEET_FOLDER = "_sheet"
 # Characters some formats reject in column names; such names make Parquet fall back to TSV.
 AWKWARD_NAME_CHARS = (" ", "\n", "\t", ",", ";", "{", "}", "(", ")", "=")
 
@@ -209,10 +212,12 @@ def write_table(
         # Rows of one partition value are gathered by one writing task, so a value gets few files instead
         # of one per input task. Adaptive execution splits a value too large for one task (a hot day or
         # sheet) over several tasks and merges small values, from the shuffle's own size statistics.
-        out = out.hint("rebalance", *[q(c) for c in (partition_by or [key])])
+        if kind == "sheets":
+            out = out.withColumn(SHEET_FOLDER, F.coalesce(F.concat(F.lit("="), q(key).cast("string")), F.lit("null")))
+        out = out.hint("rebalance", *[q(c) for c in ([SHEET_FOLDER] if kind == "sheets" else partition_by)])
     writer = out.write.mode("errorifexists")
     if kind == "sheets":
-        writer = writer.partitionBy(key)
+        writer = writer.partitionBy(SHEET_FOLDER)
     elif partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt in ("tsv", "csv"):
@@ -221,7 +226,9 @@ def write_table(
         writer.options(**(options or {})).format(fmt).save(target)
     n_rows = int(obs.get["n"]) if count_rows else None
     opts = dict(options or {})
-    if partition_by:
+    if kind == "sheets":
+        opts["key"] = key
+    elif partition_by:
         opts["partition_by"] = ",".join(partition_by)
     record = TableRecord(fmt, kind, _plain_schema(df.schema), version, n_rows, opts)
     _write_record(spark, path, record)
@@ -294,21 +301,23 @@ def provision(spark: SparkSession, path: str, kind: str = "table", format: str =
     return record
 
 
-def _load_rows(spark: SparkSession, path: str, rec: TableRecord, sheets: list[str] | None = None) -> DataFrame:
+def _load_rows(spark: SparkSession, path: str, rec: TableRecord, folders: list[str] | None = None) -> DataFrame:
+    """The rows as stored; ``folders`` names the sheets to read, which leaves the others' files alone."""
     base = f"{path.rstrip('/')}/{rec.version}"
     schema = rec.schema
     if not rec.version:
         return spark.createDataFrame([], schema)
+    folder = [T.StructField(SHEET_FOLDER, T.StringType(), True)] if rec.kind == "sheets" else []
     if rec.format in ("tsv", "csv"):
-        text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+        text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields] + folder)
         opts = {**TSV_READ_OPTIONS, **{k: v for k, v in rec.options.items() if k in TSV_READ_OPTIONS}}
         df = spark.read.schema(text_schema).options(**opts).option("basePath", base).csv(base)
-        df = from_text(df, schema)
     else:
-        df = spark.read.schema(schema).format(rec.format).option("basePath", base).load(base)
-    if sheets is not None:
-        df = df.where(q(SHEET_KEY).isin(sheets))
-    return df.select([q(f.name) for f in schema.fields])
+        df = spark.read.schema(T.StructType(schema.fields + folder)).format(rec.format).option("basePath", base).load(base)
+    if folders is not None:
+        df = df.where(q(SHEET_FOLDER).isin(folders))
+    df = df.select([q(f.name) for f in schema.fields])
+    return from_text(df, schema) if rec.format in ("tsv", "csv") else df
 
 
 def read_table(spark: SparkSession, path: str, null_token: str | None = "nan", sheets: list[str] | None = None) -> DataFrame:
@@ -321,15 +330,14 @@ def read_table(spark: SparkSession, path: str, null_token: str | None = "nan", s
     rec = read_record(spark, path)
     if rec is None:
         raise TableError(f"no stored table at {path!r}")
-    df = _load_rows(spark, path, rec, None if sheets is None else [s for s in sheets if s != null_token])
+    if sheets is not None and rec.kind != "sheets":
+        raise TableError(f"{path!r} is no sheet set")
+    folders = None if sheets is None else [f"={s}" for s in sheets] + ["null"] * (null_token in sheets)
+    df = _load_rows(spark, path, rec, folders)
     if rec.kind == "sheets" and null_token is not None:
         from tablestage.operators.sheets import stringify_nulls
 
-        if sheets is not None and null_token in sheets:
-            df = _load_rows(spark, path, rec, None)
-            df = stringify_nulls(df, null_token).where(q(SHEET_KEY).isin(sheets))
-        else:
-            df = stringify_nulls(df, null_token)
+        df = stringify_nulls(df, null_token)
     return df
 
 
@@ -346,14 +354,20 @@ def table_kind(spark: SparkSession, path: str) -> str | None:
     return None if rec is None else rec.kind
 
 
+def _layout(rec: TableRecord) -> dict:
+    """What a rewrite of a stored table must keep: its kind and how it is divided into folders."""
+    parts = rec.options.get("partition_by")
+    return {"kind": rec.kind, "key": rec.options.get("key", SHEET_KEY), "partition_by": parts.split(",") if parts else None}
+
+
 def convert_format(spark: SparkSession, src: str, dst: str, format: str) -> TableRecord:
-    """Rewrite the stored table at ``src`` into ``format`` at ``dst``, keeping rows, schema and kind."""
+    """Rewrite the stored table at ``src`` into ``format`` at ``dst``, keeping rows, schema, kind and partitions."""
     if src.rstrip("/") == dst.rstrip("/"):
         raise TableError("source and destination of a format change must differ")
     rec = read_record(spark, src)
     if rec is None:
         raise TableError(f"no stored table at {src!r}")
-    return write_table(read_raw(spark, src), dst, format=format, kind=rec.kind)
+    return write_table(read_raw(spark, src), dst, format=format, **_layout(rec))
 
 
 def migrate_format(spark: SparkSession, path: str, format: str) -> tuple[int, int, bool, str]:
@@ -366,7 +380,7 @@ def migrate_format(spark: SparkSession, path: str, format: str) -> tuple[int, in
     if rec is None:
         raise TableError(f"no stored table at {path!r}")
     before = _load_rows(spark, path, rec)
-    new = write_table(before, path, format=format, kind=rec.kind, replace_self=True, release_previous=False)
+    new = write_table(before, path, format=format, **_layout(rec), replace_self=True, release_previous=False)
     after = read_raw(spark, path)
     n_before = rec.n_rows if rec.n_rows is not None else before.count()
     same = same_rows(before, after)

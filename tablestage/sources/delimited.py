@@ -2,18 +2,24 @@
 
 A line's cells (see ``sources.lines.cell_values``) are converted to a list
 of (name, type) fields by position. The tolerant form pads short rows with
-nulls, keeps up to ``max_extra`` non-null surplus cells in ``_extra``, nulls
-cells that do not fit their type and counts them in ``n_mistyped``.
+nulls, keeps non-null surplus cells in ``_extra``, nulls cells that do not fit their type and counts them in ``n_mistyped``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablestage.functions.columns import convert_text
-from tablestage.functions.parsing import parse_iso_timestamp, strip_ws
+from tablestage.functions.parsing import (
+    INTEGER_PATTERN,
+    ISO_DATE_PATTERN,
+    ISO_TIMESTAMP_PATTERN,
+    NUMBER_PATTERN,
+    parse_iso_timestamp,
+    strip_ws,
+)
 
 # Unquoted cell text that stands for null in tab-separated exports.
 METER_NULL_TOKENS = ("\\N",)
@@ -43,14 +49,52 @@ def mistyped_count(cells: str, fields: list[tuple[str, T.DataType]]) -> Column:
     return total.cast("int")
 
 
-def tolerant_select(cells: str, fields: list[tuple[str, T.DataType]], max_extra: int = 8) -> list[Column]:
-    """Typed fields, ``_extra`` (surplus non-null cells, at most ``max_extra``) and ``n_mistyped``."""
+def surplus_cells(cells: Column, width: Column) -> Column:
+    """The non-null cells after the first ``width``, in order."""
+    return F.filter(cells, lambda x, i: (i >= width) & x.isNotNull())
+
+
+def tolerant_select(cells: str, fields: list[tuple[str, T.DataType]], max_extra: int | None = None) -> list[Column]:
+    """Typed fields, ``_extra`` (non-null surplus cells: all, or the first ``max_extra``) and ``n_mistyped``."""
     n = len(fields)
     c = F.col(cells)
-    surplus = F.slice(c, n + 1, F.greatest(F.size(c) - n, F.lit(0)))
-    extra = F.slice(F.filter(surplus, lambda x: x.isNotNull()), 1, max_extra)
+    extra = surplus_cells(c, F.lit(n))
+    if max_extra is not None:
+        extra = F.slice(extra, 1, max_extra)
     return [
         *[typed_cell(c, i + 1, t).alias(name) for i, (name, t) in enumerate(fields)],
-        F.when(F.size(c) > n, extra).otherwise(F.array().cast("array<string>")).alias("_extra"),
+        extra.alias("_extra"),
         mistyped_count(cells, fields).alias("n_mistyped"),
     ]
+
+
+def infer_column_types(cells: DataFrame) -> DataFrame:
+    """Infer a type per (entry_name, position) from non-null cell text, as a CSV loader with inference would.
+
+    ``cells`` has entry_name, position and value. One aggregation pass counts,
+    per column, the cells that fail each candidate type.
+    """
+    v = F.col("value")
+    is_int = v.rlike(INTEGER_PATTERN) & F.regexp_replace(v, r"^\+", "").try_cast("int").isNotNull()
+    is_big = v.rlike(INTEGER_PATTERN) & F.regexp_replace(v, r"^\+", "").try_cast("bigint").isNotNull()
+    is_dbl = v.rlike(NUMBER_PATTERN)
+    is_date = v.rlike(ISO_DATE_PATTERN) & v.try_cast("date").isNotNull()
+    is_ts = (v.rlike(ISO_TIMESTAMP_PATTERN) | v.rlike(ISO_DATE_PATTERN)) & v.try_cast("timestamp_ntz").isNotNull()
+    agg = cells.where(v.isNotNull()).groupBy("entry_name", "position").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~is_int).alias("not_int"),
+        F.count_if(~is_big).alias("not_big"),
+        F.count_if(~is_dbl).alias("not_dbl"),
+        F.count_if(~is_date).alias("not_date"),
+        F.count_if(~is_ts).alias("not_ts"),
+    )
+    dtype = (
+        F.when(F.col("n").isNull() | (F.col("n") == 0), "STRING")
+        .when(F.col("not_int") == 0, "INT")
+        .when(F.col("not_big") == 0, "BIGINT")
+        .when(F.col("not_dbl") == 0, "DOUBLE")
+        .when(F.col("not_date") == 0, "DATE")
+        .when(F.col("not_ts") == 0, "TIMESTAMP")
+        .otherwise("STRING")
+    )
+    return agg.select("entry_name", "position", dtype.alias("data_type"))

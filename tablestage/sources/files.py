@@ -41,7 +41,7 @@ def read_tsv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    max_extra: int = 8,
+    max_extra: int | None = None,
     sep: str = "\t",
     null_tokens: tuple[str, ...] = METER_NULL_TOKENS,
 ) -> DataFrame:

@@ -1,61 +1,62 @@
 """Ingest: copy every raw catalog source into a stored table.
 
-Raw sources come in three shapes: delimited files delivered as lines
-(``source_lines``), workbooks delivered as cells (``workbook_cells``), and
-tables already in a columnar format. Each entry is read with its catalog
-settings into a DataFrame and stored with ``write_table``, which records
-the schema and kind and marks the table complete only after its rows are
-written. All entries are validated before anything is written.
-
-Line-based tables keep the file path and line number of every row
-(``_file_path``, ``_line_no``), so a re-delivered file's rows can later be
-replaced without touching other files.
+An entry's rows come from the files its ``filepath`` matches, or are handed
+over: delimited files as lines, workbooks as cells, columnar sources as
+tables. Each entry is read with its catalog settings into a DataFrame and
+stored with ``write_table``, which records the schema and kind and marks the
+table complete only after its rows are written. All entries are validated
+before anything is written.
+
+Tables of delimited files keep the file path of every row (``_file_path``),
+so a re-delivered file's rows can later be replaced without touching other
+files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablestage.functions.columns import convert_text
+from tablestage.functions.codecs import q
 from tablestage.operators import tables as tbl
 from tablestage.operators.parallel import run_all
-from tablestage.sources.catalog import CatalogError, entry_format, entry_schema
-from tablestage.sources.lines import cell_values, current_lines, is_blank
+from tablestage.operators.sheets import SHEET_KEY
+from tablestage.sources.catalog import CatalogError, entry_format, scan_catalog
+from tablestage.sources.entries import EXTRA_COL, FILE_COL, LINE_COL, delivered_cells, file_cells, typed_table
+from tablestage.sources.lines import current_lines
+from tablestage.sources.workbooks import book_schema, path_cells, scan_workbooks
 
 LINE_FORMATS = ("csv", "tsv")
 WORKBOOK_FORMATS = ("xlsx",)
 TABLE_FORMATS = ("parquet", "json", "orc")
 INGESTABLE = LINE_FORMATS + WORKBOOK_FORMATS + TABLE_FORMATS
-FILE_COL, LINE_COL = "_file_path", "_line_no"
-_INFERRED = {"INT": T.IntegerType(), "BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "DATE": T.DateType(),
-             "TIMESTAMP": T.TimestampNTZType(), "STRING": T.StringType()}
 
 
+@dataclass
 class IngestSources:
     """Where the raw rows of a project's entries come from.
 
     ``lines``: one row per physical line of delimited files (with entry_name,
-    file_id, file_path, line_no, line, arrived_at); ``cells``: one row per
-    workbook cell; ``tables``: entry name to a DataFrame of an already
-    columnar source.
+    file_id, file_path, line_no, line, arrived_at); ``cells``: entry name to
+    one row per workbook cell; ``tables``: entry name to a DataFrame of an
+    already columnar source. What is not handed over here is loaded from the
+    entry's own ``filepath``, relative to ``base``.
     """
 
-    def __init__(self, lines: DataFrame | None, cells: DataFrame | None, tables: dict[str, DataFrame]):
-        self.lines, self.cells, self.tables = lines, cells, tables
+    lines: DataFrame | None = None
+    cells: dict[str, DataFrame] = field(default_factory=dict)
+    tables: dict[str, DataFrame] = field(default_factory=dict)
+    base: str | None = None
 
 
-def _header(entry: dict[str, Any]) -> bool:
-    return str((entry.get("load_args") or {}).get("header", "true")).lower() == "true"
-
-
-def _sep(entry: dict[str, Any]) -> str:
-    default = "\t" if entry_format(entry) == "tsv" else ","
-    return (entry.get("load_args") or {}).get("sep", default)
+def _handed_over(fmt: str, name: str, sources: IngestSources) -> bool:
+    if fmt in LINE_FORMATS:
+        return sources.lines is not None
+    return name in (sources.cells if fmt in WORKBOOK_FORMATS else sources.tables)
 
 
 def validate_entries(catalog: dict[str, dict[str, Any]], names: list[str], sources: IngestSources) -> None:
@@ -68,8 +69,8 @@ def validate_entries(catalog: dict[str, dict[str, Any]], names: list[str], sourc
         fmt = entry_format(catalog[n])
         if fmt not in INGESTABLE:
             problems.append(f"{n!r}: format {catalog[n].get('file_format')!r} cannot be ingested")
-        elif fmt in TABLE_FORMATS and n not in sources.tables:
-            problems.append(f"{n!r}: no source table")
+        elif not _handed_over(fmt, n, sources) and not catalog[n].get("filepath"):
+            problems.append(f"{n!r}: neither rows nor a path to load")
     if problems:
         raise CatalogError("cannot ingest: " + "; ".join(problems))
 
@@ -84,58 +85,20 @@ def delivered_lines(lines: DataFrame, entry: str, since: dt.datetime | None = No
     return current_lines(df)
 
 
-def line_rows(spark: SparkSession, entry: dict[str, Any], lines: DataFrame,
-              fields: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
-    """Typed rows of a delimited entry's current lines: header names or the declared schema, header and blank lines dropped."""
-    sep, header = _sep(entry), _header(entry)
-    schema = entry_schema(entry)
-    body = lines.where(~is_blank("line"))
-    if header:
-        heads = body.where(F.col("line_no") == 1).select(cell_values("line", sep).alias("h")).limit(1).collect()
-        names = [h if h is not None else f"_c{i}" for i, h in enumerate(heads[0].h)] if heads else []
-        body = body.where(F.col("line_no") != 1)
-    else:
-        names = []
-    cells = body.select(F.col("file_path").alias(FILE_COL), F.col("line_no").alias(LINE_COL), cell_values("line", sep).alias("c"))
-    if fields is not None:
-        pass
-    elif schema is not None:
-        fields = [(f.name, T.TimestampNTZType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in schema.fields]
-    else:
-        seen, fields = set(), []
-        for i, n in enumerate(names):
-            name = n if n not in seen else f"{n}_{i}"
-            seen.add(name)
-            fields.append((name, T.StringType()))
-        if str((entry.get("load_args") or {}).get("inferSchema", "false")).lower() == "true" and fields:
-            from tablestage.jobs.raw_files import infer_column_types
-
-            exploded = cells.select(F.lit("e").alias("entry_name"), F.posexplode("c").alias("p", "value")).select(
-                "entry_name", (F.col("p") + 1).alias("position"), "value"
-            )
-            inferred = {r.position: r.data_type for r in infer_column_types(exploded).collect()}
-            fields = [(n, _INFERRED[inferred.get(i + 1, "STRING")]) for i, (n, _) in enumerate(fields)]
-    cols = []
-    for i, (n, t) in enumerate(fields):
-        raw = F.try_element_at(F.col("c"), F.lit(i + 1))
-        cols.append(convert_text(raw, t).alias(n))
-    return cells.select(FILE_COL, LINE_COL, *cols)
-
-
 def entry_rows(spark: SparkSession, catalog: dict[str, dict[str, Any]], name: str, sources: IngestSources,
-               since: dt.datetime | None = None, until: dt.datetime | None = None) -> tuple[DataFrame, str]:
+               until: dt.datetime | None = None) -> tuple[DataFrame, str]:
     """An entry's rows and kind ('table', or 'sheets' for workbooks)."""
     entry = catalog[name]
     fmt = entry_format(entry)
+    given = _handed_over(fmt, name, sources)
     if fmt in LINE_FORMATS:
-        return line_rows(spark, entry, delivered_lines(sources.lines, name, since, until)), "table"
+        found = delivered_cells(entry, delivered_lines(sources.lines, name, until=until)) if given else file_cells(spark, entry, sources.base)
+        return typed_table(entry, *found), "table"
     if fmt in WORKBOOK_FORMATS:
-        from tablestage.jobs.budgets import BUDGET_SCHEMA
-        from tablestage.sources.workbooks import scan_workbooks
-
-        rows = scan_workbooks(sources.cells, BUDGET_SCHEMA)
-        return rows.select(*[f.name for f in BUDGET_SCHEMA.fields], "sheet_idx"), "sheets"
-    return sources.tables[name], "table"
+        cells = sources.cells[name] if given else path_cells(spark, entry, sources.base)
+        schema = book_schema(entry, cells)
+        return scan_workbooks(cells, schema).select(*[q(f.name) for f in schema.fields], SHEET_KEY), "sheets"
+    return sources.tables[name] if given else scan_catalog(spark, catalog, name, sources.base), "table"
 
 
 def ingest(
@@ -185,8 +148,10 @@ def ingest_new_deliveries(
     """Bring stored line-based tables up to date with deliveries arriving at or after ``since``.
 
     Only new deliveries are read. A path delivered again replaces all of its
-    earlier rows; files not delivered again keep theirs. Returns per entry the
-    new paths, the replaced paths and the stored row count.
+    earlier rows; files not delivered again keep theirs. Where new files bring
+    another column or values that need a wider type, the entry's table is
+    loaded anew from all current deliveries. Returns per entry the new paths,
+    the replaced paths and the stored row count.
     """
     validate_entries(catalog, names, sources)
     report = []
@@ -195,15 +160,18 @@ def ingest_new_deliveries(
         entry_lines = sources.lines.where(F.col("entry_name") == name)
         new_lines = delivered_lines(sources.lines, name, since=since)
         stored = tbl.read_raw(spark, path)
-        fields = [(f.name, f.dataType) for f in stored.schema.fields if f.name not in (FILE_COL, LINE_COL)]
-        new_rows = line_rows(spark, catalog[name], new_lines, fields)
+        known = {f.name: f.dataType for f in stored.schema.fields if f.name not in (FILE_COL, LINE_COL, EXTRA_COL)}
+        new_rows = typed_table(catalog[name], *delivered_cells(catalog[name], new_lines), known=known)
         new_paths = new_lines.select("file_path").distinct()
         old_paths = entry_lines.where(F.col("arrived_at") < F.lit(since)).select("file_path").distinct()
         counts = new_paths.join(old_paths.withColumn("old", F.lit(True)), "file_path", "left").agg(
             F.count_if(F.col("old").isNull()).alias("new_files"), F.count_if(F.col("old")).alias("replaced_files")
         ).first()
-        kept = stored.join(new_paths.withColumnRenamed("file_path", FILE_COL), FILE_COL, "left_anti")
-        merged = kept.unionByName(new_rows.select(stored.columns))
+        if new_rows is None:
+            merged, _ = entry_rows(spark, catalog, name, sources)
+        else:
+            kept = stored.join(new_paths.withColumnRenamed("file_path", FILE_COL), FILE_COL, "left_anti")
+            merged = kept.unionByName(new_rows, allowMissingColumns=True)
         rec = tbl.write_table(merged, path, kind="table", replace_self=True)
         report.append((name, int(counts.new_files), int(counts.replaced_files), rec.n_rows))
     return spark.createDataFrame(report, "entry_name string, new_files bigint, replaced_files bigint, n_rows bigint")

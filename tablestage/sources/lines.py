@@ -45,39 +45,44 @@ def is_blank(line: Column | str) -> Column:
     return strip_ws(line) == ""
 
 
-def split_cells(line: Column | str, sep: str) -> Column:
+def split_cells(line: Column | str, sep: str, quote: str = '"') -> Column:
     """Split a delimited line into raw cells, keeping quoted separators inside their cell.
 
-    Double quotes cut a line into pieces that are by turns outside and inside quotes. Separators outside
+    Quotes cut a line into pieces that are by turns outside and inside quotes. Separators outside
     become a mark, and the line is then split on that mark, in time proportional to its length.
     """
     c = F.col(line) if isinstance(line, str) else line
-    pieces = F.split(c, '"', -1)
+    pieces = F.split(c, _literal(quote), -1)
     marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(sep), F.lit(_CELL_MARK))).otherwise(p))
-    return F.split(F.array_join(marked, '"'), _CELL_MARK, -1)
+    return F.split(F.array_join(marked, quote), _CELL_MARK, -1)
 
 
-def is_quoted(cell: Column) -> Column:
-    return cell.rlike(r'^(?s)".*"$')
+def _literal(text: str) -> str:
+    """A regular expression that matches ``text`` itself."""
+    return "\\Q" + text + "\\E"
 
 
-def cell_value(cell: Column, null_tokens: tuple[str, ...] = ()) -> Column:
+def is_quoted(cell: Column, quote: str = '"') -> Column:
+    return (F.length(cell) >= 2) & cell.startswith(quote) & cell.endswith(quote)
+
+
+def cell_value(cell: Column, null_tokens: tuple[str, ...] = (), quote: str = '"') -> Column:
     """The value of one raw cell.
 
-    A cell wrapped in double quotes is unwrapped, with a doubled quote inside
+    A cell wrapped in quotes is unwrapped, with a doubled quote inside
     standing for one quote. An empty unquoted cell, and an unquoted cell equal
     to one of ``null_tokens``, is null.
     """
-    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    out = F.when(is_quoted(cell), unquoted).when(cell == "", F.lit(None))
+    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit(quote * 2), F.lit(quote))
+    out = F.when(is_quoted(cell, quote), unquoted).when(cell == "", F.lit(None))
     for tok in null_tokens:
         out = out.when(cell == tok, F.lit(None))
     return out.otherwise(cell)
 
 
-def cell_values(line: Column | str, sep: str, null_tokens: tuple[str, ...] = ()) -> Column:
+def cell_values(line: Column | str, sep: str, null_tokens: tuple[str, ...] = (), quote: str = '"') -> Column:
     """Split a line and turn every raw cell into its value (see ``cell_value``)."""
-    return F.transform(split_cells(line, sep), lambda c: cell_value(c, null_tokens))
+    return F.transform(split_cells(line, sep, quote), lambda c: cell_value(c, null_tokens, quote))
 
 
 def data_lines(lines: DataFrame, entry: str, header: bool, latest_only: bool = True) -> DataFrame:

@@ -8,11 +8,16 @@ a per-row aggregation, so no workbook or sheet is ever gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablestage.functions.parsing import NUMBER_PATTERN, strip_ws
+from tablestage.functions.parsing import INTEGER_PATTERN, NUMBER_PATTERN, parse_int, strip_ws
+from tablestage.operators.sheets import SHEET_KEY
+from tablestage.sources.catalog import entry_schema, resolve_path
+from tablestage.sources.xlsx import cells_of_files
 
 # Day zero of spreadsheet serial dates.
 SERIAL_DAY_ZERO = "1899-12-30"
@@ -38,8 +43,10 @@ def cell_as(value: Column, cell_type: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         out = value
     elif isinstance(dtype, (T.LongType, T.IntegerType)):
+        # Digits alone convert exactly; a double, which holds 53 bits, is only used for fractions and exponents.
         n = _number(value)
-        out = F.when(n == F.floor(n), n.try_cast(dtype))
+        digits = strip_ws(value).rlike(INTEGER_PATTERN)
+        out = F.when(digits, parse_int(value, dtype.simpleString())).when(n == F.floor(n), n.try_cast(dtype))
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
         out = _number(value).cast(dtype)
     elif isinstance(dtype, T.DateType):
@@ -57,6 +64,31 @@ def cell_as(value: Column, cell_type: Column, dtype: T.DataType) -> Column:
     return F.when(ok, out)
 
 
+def book_schema(entry: dict[str, Any], cells: DataFrame) -> T.StructType:
+    """The entry's declared schema, else every column that a sheet's header names.
+
+    A column without a declared type is a whole number, a number or a truth value if all of its cells are, else text.
+    """
+    declared = entry_schema(entry)
+    if declared is not None:
+        return declared
+    heads = header_columns(cells).where((F.col("header") != "") & (F.col("header") != SHEET_KEY))
+    first = heads.groupBy("workbook_id", "sheet", "header").agg(F.min("col_idx").alias("col_idx"))
+    data = cells.where((F.col("row_idx") >= 1) & (F.col("cell_type") != ERROR_CELL))
+    found = first.join(data, ["workbook_id", "sheet", "col_idx"], "left").groupBy("header").agg(
+        F.min("col_idx").alias("position"), F.count("value").alias("n"),
+        F.count_if((F.col("cell_type") == "n") & cell_as(F.col("value"), F.col("cell_type"), T.LongType()).isNotNull()).alias("whole"),
+        F.count_if((F.col("cell_type") == "n") & _number(F.col("value")).isNotNull()).alias("numbers"),
+        F.count_if(F.col("cell_type") == BOOLEAN_CELL).alias("truths"),
+    )
+
+    def dtype(r):
+        kinds = ((r.whole, T.LongType()), (r.numbers, T.DoubleType()), (r.truths, T.BooleanType()))
+        return next((t for n, t in kinds if r.n and n == r.n), T.StringType())
+
+    return T.StructType([T.StructField(r.header, dtype(r)) for r in found.orderBy("position", "header").collect()])
+
+
 def scan_workbooks(cells: DataFrame, schema: T.StructType) -> DataFrame:
     """Every data row of every sheet as one table tagged by ``sheet_idx``, conformed to ``schema``.
 
@@ -107,3 +139,11 @@ def schema_drift(cells: DataFrame) -> DataFrame:
         F.array_sort(own_c).alias("columns"),
         F.array_sort(F.array_except(F.coalesce("all_cols", empty), own_c)).alias("missing"),
     )
+
+
+def path_cells(spark: SparkSession, entry: dict[str, Any], base: str | None) -> DataFrame:
+    """The cells of all workbook files that an entry's ``filepath`` matches; a file that is no workbook fails the read."""
+    files = spark.read.format("binaryFile").load(resolve_path(entry["filepath"], base))
+    cells = cells_of_files(files.select(F.col("path").alias("file_path"), "content"))
+    broken = F.raise_error(F.concat(F.lit("not a workbook: "), "file_path"))
+    return cells.withColumn("sheet", F.when(F.col("readable"), F.col("sheet")).otherwise(broken)).where(F.col("sheet").isNotNull())
