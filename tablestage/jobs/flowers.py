@@ -23,7 +23,7 @@ from tablestage.jobs.common import FLOWER_PROJECT, params, table
 from tablestage.operators import tables as tbl
 from tablestage.operators.ranking import row_number_within
 from tablestage.operators.shipping import ship_package
-from tablestage.operators.steps import apply_step, run_step
+from tablestage.operators.steps import run_step
 from tablestage.operators.storage import fresh_dir
 
 FEATURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -176,8 +176,8 @@ def flower_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return tbl.read_raw(spark, path)
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, lr: float | None = None) -> tuple[DataFrame, DataFrame]:
-    _, classes, split, weights = _fit(spark, data_dir, lr)
+def _test_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    _, classes, split, weights = _fit(spark, data_dir)
     w = weights_dict(weights, classes)
     test = split.where(F.col("split") == "test")
     return split, test.select("sample_id", "species", score_columns(w, classes).alias("predicted"))
@@ -259,38 +259,31 @@ def classifier_test_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_report(split, pred)
 
 
-def _tune(train: DataFrame, lr: float, parameters_n_iter: int, classes: list[str]) -> DataFrame:
-    return train_weights(train, classes, parameters_n_iter, float(lr))
+def _trained_accuracy(split: DataFrame, classes: list[str], n_iter: int, lr: float, path: str) -> tuple[int, int, float]:
+    """Train on the whole train split, store the weights at ``path`` and test on the whole test split."""
+    tbl.write_table(train_weights(split.where(F.col("split") == "train"), classes, n_iter, lr), path)
+    weights = weights_dict(tbl.read_raw(split.sparkSession, path), classes)
+    test = split.where(F.col("split") == "test")
+    return tuple(accuracy_report(split, test.select("species", score_columns(weights, classes).alias("predicted"))).first())
 
 
 def flower_tune_lr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train with the learning rate bound from the tune step's 'my_params:lr' input and compare accuracy.
+    """Accuracy of the example classifier with the default learning rate and with the one its tuning step names.
 
-    The tune step's inputs are read from the project's flow; its parameter
-    input is bound leniently (the key after 'params:'). Returns one row per
-    learning rate tried: the project's default and the tuned one.
+    The step's parameter input is ``my_params:lr``; the parameter is what follows ``params:``. Both trained models are
+    stored as tables of weights.
     """
     p = params(spark, data_dir, FLOWER_PROJECT)
-    classes, n_iter, base_lr = _model_params(p)
-    nodes = table(spark, data_dir, "flow_nodes").where(
-        (F.col("project") == FLOWER_PROJECT) & (F.col("pipeline") == "__default__") & (F.trim("func_name") == "tune")
-    )
-    inputs = list(nodes.select("inputs").first().inputs)
+    classes, n_iter, _ = _model_params(p)
+    steps = table(spark, data_dir, "flow_nodes").where((F.col("project") == FLOWER_PROJECT) & (F.trim("func_name") == "tune"))
+    tuned = steps.select(F.explode("inputs").alias("i")).where(F.col("i").contains("params:")).select(F.substring_index("i", "params:", -1))
     split = split_rows(flower_samples(spark, data_dir), int(p.get("test_every") or 5))
-    train = split.where(F.col("split") == "train")
-    tables = {i: train for i in inputs if "params:" not in i}
-    out = apply_step(
-        lambda t, lr: (float(lr), _tune(t, lr, n_iter, classes)), inputs, ["tuned"], tables, p, lenient_params=True
-    )["tuned"]
-    tuned_lr, tuned_w = out
-    rows = []
-    test = split.where(F.col("split") == "test")
-    for lr, weights in ((base_lr, train_weights(train, classes, n_iter, base_lr)), (tuned_lr, tuned_w)):
-        w = weights_dict(weights, classes)
-        pred = test.select("species", score_columns(w, classes).alias("predicted"))
-        acc = pred.agg(F.avg((F.col("predicted") == F.col("species")).cast("double")).alias("a")).first().a
-        rows.append((float(lr), n_iter, float(acc or 0.0)))
-    return spark.createDataFrame(rows, "learning_rate double, n_iter int, accuracy double")
+    root = fresh_dir(spark, "tuned_weights")
+    rows = [
+        (key, float(p[key]), *_trained_accuracy(split, classes, n_iter, float(p[key]), f"{root}/{key}"))
+        for key in ("example_learning_rate", tuned.first()[0])
+    ]
+    return spark.createDataFrame(rows, "param_key string, learning_rate double, n_train bigint, n_test bigint, accuracy double")
 
 
 def by_species_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

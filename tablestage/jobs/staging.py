@@ -25,11 +25,16 @@ RAW_ENTRIES = [
     "flower_samples",
 ]
 LINE_ENTRIES = ["till_exports", "price_lists", "meter_readings", "returns_log", "store_register"]
+BUDGET_COLUMN_TYPES = "id BIGINT, name STRING, amount DOUBLE, note STRING, approved BOOLEAN, booked_on DATE"
 TABLE_ENTRIES = ["shop_receipts", "flower_samples"]
 
 
 def project_catalog(spark: SparkSession, data_dir: str) -> dict:
-    return load_catalog(table(spark, data_dir, "catalog_entries"))
+    """The project's catalog; the budget workbooks' columns are declared here, as a workbook stores dates as numbers."""
+    catalog = load_catalog(table(spark, data_dir, "catalog_entries"))
+    if "budget_books" in catalog:
+        catalog["budget_books"]["schema_ddl"] = BUDGET_COLUMN_TYPES
+    return catalog
 
 
 def raw_sources(spark: SparkSession, data_dir: str) -> IngestSources:

@@ -65,14 +65,13 @@ def cell_as(value: Column, cell_type: Column, dtype: T.DataType) -> Column:
 
 
 def book_schema(entry: dict[str, Any], cells: DataFrame) -> T.StructType:
-    """The entry's declared schema, else every column that a sheet's header names.
+    """The entry's declared columns, then every other column that a sheet's header names.
 
     A column without a declared type is a whole number, a number or a truth value if all of its cells are, else text.
     """
-    declared = entry_schema(entry)
-    if declared is not None:
-        return declared
-    heads = header_columns(cells).where((F.col("header") != "") & (F.col("header") != SHEET_KEY))
+    declared = entry_schema(entry) or T.StructType([])
+    known = ["", SHEET_KEY, *[f.name.lower() for f in declared.fields]]
+    heads = header_columns(cells).where(~F.col("header").isin(known))
     first = heads.groupBy("workbook_id", "sheet", "header").agg(F.min("col_idx").alias("col_idx"))
     data = cells.where((F.col("row_idx") >= 1) & (F.col("cell_type") != ERROR_CELL))
     found = first.join(data, ["workbook_id", "sheet", "col_idx"], "left").groupBy("header").agg(
@@ -86,7 +85,8 @@ def book_schema(entry: dict[str, Any], cells: DataFrame) -> T.StructType:
         kinds = ((r.whole, T.LongType()), (r.numbers, T.DoubleType()), (r.truths, T.BooleanType()))
         return next((t for n, t in kinds if r.n and n == r.n), T.StringType())
 
-    return T.StructType([T.StructField(r.header, dtype(r)) for r in found.orderBy("position", "header").collect()])
+    others = [T.StructField(r.header, dtype(r)) for r in found.orderBy("position", "header").collect()]
+    return T.StructType([*declared.fields, *others])
 
 
 def scan_workbooks(cells: DataFrame, schema: T.StructType) -> DataFrame:
