@@ -23,6 +23,7 @@ from tablestage.operators import tables as tbl
 from tablestage.operators.steps import run_step, sheet_outputs
 from tablestage.operators.storage import fresh_dir
 from tablestage.plans.deploy import clear, deploy, project_root, run_project
+from tablestage.sources.entries import ARRIVED_COL, DELIVERY_COL, LINE_COL
 
 log = logging.getLogger(__name__)
 EXCLUDED_FROM_RESET = ["workspace", "flower_samples"]
@@ -53,11 +54,11 @@ def dedupe_receipts(receipts_int: DataFrame) -> DataFrame:
 
 
 def attach_list_prices(receipts_primary: DataFrame, price_lists: DataFrame, price_tolerance: float) -> DataFrame:
-    price = parse_double(F.replace(F.col("price").cast("string"), F.lit(","), F.lit(".")))
+    price = finite_or_null(parse_double(F.replace(F.col("price").cast("string"), F.lit(","), F.lit("."))))
     prices = price_lists.select(
         "sku", price.alias("price"), F.col("valid_from").cast("date").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("arrived_at"), F.lit(None).cast("bigint").alias("file_id"),
-    ).where(F.col("sku").isNotNull() & F.col("valid_from").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+        F.col(ARRIVED_COL).alias("arrived_at"), F.col(DELIVERY_COL).alias("file_id"),
+    ).where(F.col("sku").isNotNull() & F.col("valid_from").isNotNull() & F.col("price").isNotNull())
     return attach_prices(receipts_primary, prices, float(price_tolerance))
 
 
@@ -70,8 +71,8 @@ def store_day(priced_receipts: DataFrame, returns_primary: DataFrame, store_regi
     totals = day_totals(priced_receipts)
     sold = priced_receipts.select(F.col("receipt_id").alias("receipt"), "store", "sold_date").distinct()
     returned = returns_primary.join(sold, "receipt").groupBy("store", "sold_date").agg(F.count(F.lit(1)).alias("n_returned"))
-    region = store_register.select(canonical_store("store_code").alias("store"), F.lower(strip_ws("region")).alias("region"))
-    region = region.where(F.col("store").isNotNull()).groupBy("store").agg(F.max("region").alias("region"))
+    latest = F.max_by(F.lower(strip_ws("region")), F.struct(ARRIVED_COL, DELIVERY_COL, LINE_COL)).alias("region")
+    region = store_register.where(F.col("store_code").isNotNull()).groupBy(canonical_store("store_code").alias("store")).agg(latest)
     out = totals.join(returned, ["store", "sold_date"], "left").join(region, "store", "left")
     return out.withColumn("n_returned", F.coalesce("n_returned", F.lit(0)).cast("bigint"))
 
@@ -207,7 +208,7 @@ def step_without_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = fresh_dir(spark, "audit")
     flow = table(spark, data_dir, "flow_nodes").where(
-        (F.col("project") == SHOP_PROJECT) & (F.col("pipeline") == "__default__") & (F.size("outputs") == 0)
+        (F.col("project") == SHOP_PROJECT) & (F.col("pipeline") == "__default__") & (F.trim("func_name") == "audit_log")
     )
     node = flow.first()
     inputs = list(node.inputs)

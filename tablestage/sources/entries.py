@@ -19,6 +19,9 @@ from tablestage.sources.delimited import METER_NULL_TOKENS, infer_column_types,
 from tablestage.sources.lines import cell_values, is_blank
 
 FILE_COL, LINE_COL, EXTRA_COL = "_file_path", "_line_no", "_extra"
+DELIVERY_COL, ARRIVED_COL = "_file_id", "_arrived_at"
+# Where a row came from; rows of files read from a path only have the first.
+ORIGIN = {FILE_COL: "file_path", LINE_COL: "line_no", DELIVERY_COL: "file_id", ARRIVED_COL: "arrived_at"}
 _CELLS, _HEADER, _RECORD = "_cells", "_header", "_record"
 # A Unicode noncharacter, for files in which no text stands for null.
 _NO_TOKEN = "\ufdd1"
@@ -54,12 +57,12 @@ def _headers(first_lines: DataFrame, options: dict[str, str]) -> DataFrame:
 def delivered_cells(entry: dict[str, Any], lines: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """(cells of every data line, header of every file) of an entry delivered as lines; no headers if files have none."""
     options = _options(entry)
-    body = lines.where(~is_blank("line")).withColumnsRenamed({"file_path": FILE_COL, "line_no": LINE_COL})
+    body = lines.where(~is_blank("line")).select(*[F.col(c).alias(name) for name, c in ORIGIN.items()], "line")
     headers = None
     if _is_true(options, "header"):
         headers = _headers(body.where(F.col(LINE_COL) == 1), options)
         body = body.where(F.col(LINE_COL) != 1)
-    return body.select(FILE_COL, LINE_COL, _split("line", options).alias(_CELLS)), headers
+    return body.select(*ORIGIN, _split("line", options).alias(_CELLS)), headers
 
 
 def file_cells(spark: SparkSession, entry: dict[str, Any], base: str | None) -> tuple[DataFrame, DataFrame | None]:
@@ -146,7 +149,7 @@ def typed_table(
         if known is not None and not all(n in known and _fits(t, known[n]) for n, t in zip(names, types)):
             return None
         fields = [(n, known[n] if known else _INFERRED[t or "STRING"]) for n, t in zip(names, types)]
-    keep = [c for c in (FILE_COL, LINE_COL) if c in rows.columns]
+    keep = [c for c in ORIGIN if c in rows.columns]
     return rows.select(*keep, *[typed_cell(F.col(_CELLS), i + 1, t).alias(n) for i, (n, t) in enumerate(fields)], EXTRA_COL)
 
 

@@ -7,8 +7,8 @@ stored with ``write_table``, which records the schema and kind and marks the
 table complete only after its rows are written. All entries are validated
 before anything is written.
 
-Tables of delimited files keep the file path of every row (``_file_path``),
-so a re-delivered file's rows can later be replaced without touching other
+Tables of delimited files keep where every row came from (``_file_path`` and,
+if delivered, ``_line_no``, ``_file_id``, ``_arrived_at``), so a re-delivered file's rows can later be replaced without touching other
 files.
 """
 
@@ -26,7 +26,7 @@ from tablestage.operators import tables as tbl
 from tablestage.operators.parallel import run_all
 from tablestage.operators.sheets import SHEET_KEY
 from tablestage.sources.catalog import CatalogError, entry_format, scan_catalog
-from tablestage.sources.entries import EXTRA_COL, FILE_COL, LINE_COL, delivered_cells, file_cells, typed_table
+from tablestage.sources.entries import EXTRA_COL, FILE_COL, ORIGIN, delivered_cells, file_cells, typed_table
 from tablestage.sources.lines import current_lines
 from tablestage.sources.workbooks import book_schema, path_cells, scan_workbooks
 
@@ -160,7 +160,7 @@ def ingest_new_deliveries(
         entry_lines = sources.lines.where(F.col("entry_name") == name)
         new_lines = delivered_lines(sources.lines, name, since=since)
         stored = tbl.read_raw(spark, path)
-        known = {f.name: f.dataType for f in stored.schema.fields if f.name not in (FILE_COL, LINE_COL, EXTRA_COL)}
+        known = {f.name: f.dataType for f in stored.schema.fields if f.name not in (*ORIGIN, EXTRA_COL)}
         new_rows = typed_table(catalog[name], *delivered_cells(catalog[name], new_lines), known=known)
         new_paths = new_lines.select("file_path").distinct()
         old_paths = entry_lines.where(F.col("arrived_at") < F.lit(since)).select("file_path").distinct()
