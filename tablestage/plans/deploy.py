@@ -138,7 +138,7 @@ def run_project(
         try:
             return run_step(spark, proot, func, list(job.inputs), real_outputs, params), None
         except (BindingError, tbl.TableError, KeyError, ValueError) as exc:
-            return None, str(exc)[:200]
+            return None, str(exc)
 
     for job in sorted([j for j in jobs if j.level is None], key=lambda j: j.node_name):
         failed_outputs.update(job.outputs)

@@ -81,7 +81,7 @@ def step_edges(flow: DataFrame) -> DataFrame:
     return e.select("project", "node_name", "upstream").distinct()
 
 
-def step_run_order(flow: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def step_run_order(flow: DataFrame) -> DataFrame:
     """Each step's level: 0 without upstream steps, else one more than its deepest upstream step.
 
     Levels are assigned round by round with joins until every step has one
@@ -101,10 +101,7 @@ def step_run_order(flow: DataFrame, max_rounds: int | None = None) -> DataFrame:
     levels = base.where(F.col("n_upstream") == 0).select("project", "node_name", F.lit(0).alias("level")).checkpoint()
     known = levels.count()
     total = base.count()
-    rounds = max_rounds if max_rounds is not None else total
-    for _ in range(rounds):
-        if known == total:
-            break
+    while known < total:
         lv = levels.withColumnRenamed("node_name", "upstream").withColumnRenamed("level", "up_level")
         resolved = edges.join(lv, ["project", "upstream"]).groupBy("project", "node_name").agg(
             F.count(F.lit(1)).alias("n_known"), F.max("up_level").alias("max_up")
@@ -128,7 +125,7 @@ def step_param_binding(flow: DataFrame, params: DataFrame, catalog: DataFrame) -
     st = steps(flow, pipeline=None)
     inputs = st.select("project", "node_name", F.explode("inputs").alias("input")).distinct()
     kind = F.when(F.col("input") == "parameters", "all_params").when(F.col("input").contains("params:"), "param").otherwise("dataset")
-    key = F.when(F.col("input").startswith("params:"), F.substring("input", len("params:") + 1, 1 << 20))
+    key = F.when(F.col("input").startswith("params:"), F.regexp_replace("input", "^params:", ""))
     inp = inputs.select("project", "node_name", "input", kind.alias("kind"), key.alias("param_key"))
     p = params.select("project", "param_key", "value_json", F.lit(True).alias("has_key"))
     outs = step_writes(st).select("project", F.col("node_name").alias("writer"), F.col("dataset").alias("input"))
