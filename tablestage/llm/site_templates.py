@@ -1,12 +1,12 @@
 """Main text of web pages, with each site's template removed.
 
-Menus, notices and banners of a site repeat from page to page. Every element of a page is hashed with all it
-contains, the hashes are counted per host in Spark, and elements that recur on many different pages of a host
+Menus, notices and banners of a site repeat from page to page. Every block element outside a marked article is hashed
+with all it contains, the hashes are counted per host in Spark, and blocks that recur on many different pages of a host
 are deleted. Elements that say what they are (navigation, footers, forms, adverts, reader comments) go on any page,
-also on sites of which only one page is known. Where a page marks its article, only the article is kept.
+also on sites of which only one page is known. Where a page marks its article, the article is kept as it is and nothing else.
 
 Copies of one page must not make its text look like a template: pages with the same article count once, and
-longer prose is never taken for a template.
+longer prose is never taken for a template. A paragraph that recurs among others that do not is part of the text.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tablestage.operators.shipping import ship_package
 
 #: An element is part of a site's template if it is on so many different pages of the host, and on this share of them.
 MIN_PAGES = 5
-MIN_SHARE = 0.02
+MIN_SHARE = 0.3
 
 #: Elements of more words than this are prose, not template.
 TEMPLATE_WORDS = 40
@@ -37,6 +37,8 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Blocks that are parts of a running text, list or table rather than parts of a page.
+PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 #: An opening tag of one of these also closes an open one of the same kind.
 SELF_CLOSING = frozenset("li dd dt td th tr option".split())
 NOT_CONTENT = frozenset(
@@ -59,8 +61,10 @@ class PageParser(HTMLParser):
         self.pieces: list[str] = []
         self.blocks: list[int] = []
         self.block = 0
-        self.open: list[list] = []  # tag, first piece, digest of the content so far
-        self.elements: list[tuple[int, int, int]] = []  # hash, first piece, end
+        self.owners: list[int] = []  # for every piece the number of the innermost block element around it
+        self.parents: list[int] = [0]  # for every numbered block element that of the one around it
+        self.open: list[tuple] = []  # tag, first piece, and of the innermost block element: digest so far, number
+        self.elements: list[tuple[int, int, int, str, int]] = []  # of block elements: hash, first piece, end, tag, number
         self.dropped: list[tuple[int, int]] = []
         self.articles: list[tuple[int, int]] = []
         self.mains: list[tuple[int, int]] = []
@@ -87,7 +91,11 @@ class PageParser(HTMLParser):
             or "hidden" in names
             or names.get("aria-hidden") == "true"
         )
-        self.open.append([tag, len(self.pieces), blake2b(tag.encode(), digest_size=8)])
+        digest, number = self.open[-1][2:] if self.open else (blake2b(digest_size=8), 0)
+        if tag in BLOCKS:
+            self.parents.append(number)
+            digest, number = blake2b(tag.encode(), digest_size=8), len(self.parents) - 1
+        self.open.append((tag, len(self.pieces), digest, number))
         self.drops.append(drop)
 
     def handle_endtag(self, tag: str) -> None:
@@ -106,21 +114,23 @@ class PageParser(HTMLParser):
                 return
 
     def _end(self) -> None:
-        tag, first, digest = self.open.pop()
+        tag, first, digest, number = self.open.pop()
         span = (first, len(self.pieces))
         if self.drops.pop():
             self.dropped.append(span)
         elif tag in ("article", "main"):
             (self.articles if tag == "article" else self.mains).append(span)
-        value = digest.digest()
-        if span[1] > first:
-            self.elements.append((int.from_bytes(value, "little", signed=True), *span))
-        if self.open:
-            self.open[-1][2].update(value)
+        if tag in BLOCKS:
+            value = digest.digest()
+            if span[1] > first:
+                self.elements.append((int.from_bytes(value, "little", signed=True), *span, tag, number))
+            if self.open:
+                self.open[-1][2].update(value)
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
         self.blocks.append(self.block)
+        self.owners.append(self.open[-1][3] if self.open else 0)
         if self.open:
             self.open[-1][2].update(" ".join(data.split()).encode("utf-8", "replace"))
 
@@ -131,8 +141,8 @@ class PageParser(HTMLParser):
             self._end()
         return self
 
-    def content(self) -> np.ndarray:
-        """Which pieces are in the article (or the whole page, if none is marked) and not in anything beside it."""
+    def content(self) -> tuple[np.ndarray, bool]:
+        """Which pieces are in the article (or the whole page) and not in anything beside it, and whether one is marked."""
         kept = np.ones(len(self.pieces), dtype=bool)
         for first, end in self.dropped:
             kept[first:end] = False
@@ -141,19 +151,42 @@ class PageParser(HTMLParser):
             for first, end in spans:
                 inside[first:end] = True
             if (kept & inside).any():
-                return kept & inside
-        return kept
-
-    def candidates(self) -> list[tuple[int, int, int]]:
-        """Elements of kept content that are short enough to belong to a template."""
-        kept = self.content()
-        words = np.cumsum([0] + [len(p.split()) for p in self.pieces])
-        return [e for e in self.elements if kept[e[1] : e[2]].any() and 0 < words[e[2]] - words[e[1]] <= TEMPLATE_WORDS]
+                return kept & inside, True
+        return kept, False
+
+    def candidates(self) -> set[int]:
+        """Hashes of the blocks outside a marked article that are short enough to belong to a template."""
+        kept, marked = self.content()
+        words = np.cumsum([0] + [len(p.split()) for p in self.pieces]).tolist()
+        article = np.cumsum([0, *(kept & marked)]).tolist()
+        return {e[0] for e in self.elements if article[e[1]] == article[e[2]] and 0 < words[e[2]] - words[e[1]] <= TEMPLATE_WORDS}
+
+    def template_spans(self, templates: set[int], kept: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The outermost recurring blocks, without single paragraphs that belong to a text which does not recur."""
+        outermost = []
+        begin = len(self.pieces)
+        for value, first, end, tag, number in reversed(self.elements):  # outer elements come before those in them
+            if value in templates and end <= begin:
+                outermost.append((first, end, tag, number))
+                begin = first
+        unique = kept & np.array([bool(p.strip()) for p in self.pieces], dtype=bool)
+        for first, end, _, _ in outermost:
+            unique[first:end] = False
+        beside: dict[int, list[int]] = {}  # places of other text in a block or in the paragraphs just below it
+        for i in np.flatnonzero(unique).tolist():
+            for number in {self.owners[i], self.parents[self.owners[i]]}:
+                beside.setdefault(number, []).append(i)
+        for first, end, tag, number in outermost:
+            others = beside.get(self.parents[number], [])
+            lines = {self.blocks[i] for i in range(first, end) if self.pieces[i].strip()}
+            between = bool(others) and others[0] < first < others[-1]
+            if not others or not (tag in PARAGRAPHS or (between and len(lines) == 1)):
+                yield first, end
 
     def text(self, templates: set[int]) -> str:
-        kept = self.content()
-        for value, first, end in self.candidates() if templates else ():
-            if value in templates:
+        kept, marked = self.content()
+        if templates and not marked:
+            for first, end in self.template_spans(templates, kept.copy()):
                 kept[first:end] = False
         lines: dict[int, list[str]] = {}
         for i in np.flatnonzero(kept):
@@ -167,7 +200,7 @@ def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, name, html in batch.itertuples(index=False):
             page = PageParser().finish(html)
             whole = int.from_bytes(blake2b(page.text(set()).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-            found += [(key, name, whole, value) for value in {e[0] for e in page.candidates()}]
+            found += [(key, name, whole, value) for value in page.candidates()]
         yield pd.DataFrame(found, columns=["key", "host", "article", "element"])
 
 

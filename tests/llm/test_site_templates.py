@@ -34,3 +34,15 @@ def test_template_of_a_site_goes_without_marks(spark, make_text):
     assert {i: got[i] for i in range(12)} == {i: f"{squeeze(make_text(i, 60))}\n{squeeze(make_text(99, 80))}" for i in range(12)}
     assert got[50] == "Follow us everywhere\nalone" and got[51] == ""
     assert main_text(pages).count() == 15 and main_text(pages.where("false")).count() == 0
+
+
+def test_text_that_recurs_in_articles_stays(spark, make_text):
+    rows, want = [], {}
+    for i in range(12):
+        inner = f"<h1>Weekly news</h1><p>{make_text(i, 60)}</p><p>See <b>the archive</b></p><div>Read on.</div><p>{make_text(50 + i, 60)}</p>"
+        plain = [" ".join(t.split()) for t in (make_text(i, 60), make_text(50 + i, 60))]
+        for key, tag in ((i, "article"), (20 + i, "div")):
+            rows.append((key, f"http://{tag}.com/{i}", PAGE.format(main=f"<{tag}>{inner}</{tag}>")))
+            want[key] = f"Weekly news\n{plain[0]}\nSee the archive\nRead on.\n{plain[1]}"
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == want
