@@ -5,8 +5,8 @@ with all it contains, the hashes are counted per host in Spark, and blocks that
 are deleted. Elements that say what they are (navigation, footers, forms, adverts, reader comments) go on any page,
 also on sites of which only one page is known. Where a page marks its article, the article is kept as it is and nothing else.
 
-Copies of one page must not make its text look like a template: pages with the same article count once, and
-longer prose is never taken for a template. A paragraph that recurs among others that do not is part of the text.
+Copies of one page must not make its text look like a template: what counts is on how many different articles' pages a
+block is, by the prose around it. Its own length does not matter. A paragraph that recurs among others that do not is part of the text.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ from tablestage.llm.text import stored, table
 from tablestage.llm.url_filter import host
 from tablestage.operators.shipping import ship_package
 
-#: An element is part of a site's template if it is on so many different pages of the host, and on this share of them.
+#: A block is part of a site's template if it is on so many different pages of the host, and on this share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.3
+#: On so many different pages a block is a template whatever its share: parts of a very large host have their own.
+MANY_PAGES = 1000
 
-#: Elements of more words than this are prose, not template.
-TEMPLATE_WORDS = 40
+#: Shorter lines (dates, counters, links) do not tell one article from another.
+PROSE_WORDS = 8
 
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -154,12 +156,25 @@ class PageParser(HTMLParser):
                 return kept & inside, True
         return kept, False
 
-    def candidates(self) -> set[int]:
-        """Hashes of the blocks outside a marked article that are short enough to belong to a template."""
+    def surroundings(self) -> tuple[int, dict[int, int]]:
+        """A hash of the page's prose, and for every block outside a marked article one of the prose around it.
+
+        Blocks without prose around them are left out: nothing tells their page from a copy.
+        """
         kept, marked = self.content()
-        words = np.cumsum([0] + [len(p.split()) for p in self.pieces]).tolist()
+        prose = np.zeros(len(self.pieces) + 1, dtype=np.int64)  # the hash of each line at its first piece
+        for first, line in self.lines(kept):
+            if len(line.split()) >= PROSE_WORDS:
+                prose[first + 1] = _hash(line)
+        sums = np.cumsum(prose).tolist()
+        count = np.cumsum(prose != 0).tolist()
         article = np.cumsum([0, *(kept & marked)]).tolist()
-        return {e[0] for e in self.elements if article[e[1]] == article[e[2]] and 0 < words[e[2]] - words[e[1]] <= TEMPLATE_WORDS}
+        words = np.cumsum([0, *(bool(p.strip()) for p in self.pieces)]).tolist()
+        around = {}
+        for value, first, end, _, _ in self.elements:
+            if article[first] == article[end] and words[first] < words[end] and count[end] - count[first] < count[-1]:
+                around[value] = _signed(sums[-1] - sums[end] + sums[first])
+        return sums[-1], around
 
     def template_spans(self, templates: set[int], kept: np.ndarray) -> Iterator[tuple[int, int]]:
         """The outermost recurring blocks, without single paragraphs that belong to a text which does not recur."""
@@ -188,20 +203,39 @@ class PageParser(HTMLParser):
         if templates and not marked:
             for first, end in self.template_spans(templates, kept.copy()):
                 kept[first:end] = False
-        lines: dict[int, list[str]] = {}
-        for i in np.flatnonzero(kept):
-            lines.setdefault(self.blocks[i], []).append(self.pieces[i])
-        return "\n".join(line for parts in lines.values() if (line := " ".join("".join(parts).split())))
+        return "\n".join(line for _, line in self.lines(kept))
+
+    def lines(self, kept: np.ndarray) -> Iterator[tuple[int, str]]:
+        """The first piece and the text of every block of text in ``kept`` pieces."""
+        lines: dict[int, list[int]] = {}
+        for i in np.flatnonzero(kept).tolist():
+            lines.setdefault(self.blocks[i], []).append(i)
+        for places in lines.values():
+            if line := " ".join("".join([self.pieces[i] for i in places]).split()):
+                yield places[0], line
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _signed(value: int) -> int:
+    """``value`` as a 64-bit number that wraps around."""
+    return (value + (1 << 63)) % (1 << 64) - (1 << 63)
+
+
+_TYPES = ("int64", "object", "int64", "Int64")
 
 
 def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
         for key, name, html in batch.itertuples(index=False):
-            page = PageParser().finish(html)
-            whole = int.from_bytes(blake2b(page.text(set()).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
-            found += [(key, name, whole, value) for value in page.candidates()]
-        yield pd.DataFrame(found, columns=["key", "host", "article", "element"])
+            whole, around = PageParser().finish(html).surroundings()
+            found.append((key, name, whole, None))
+            found += [(key, name, article, value) for value, article in around.items()]
+        columns = zip(*found, strict=True) if found else [()] * 4
+        yield pd.DataFrame({c: pd.array(v, t) for c, v, t in zip(("key", "host", "article", "element"), columns, _TYPES, strict=True)})
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,9 +259,11 @@ def main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = M
     elements = stored(found, "page-elements")
     # Pages with the same article count once; both steps combine on the map side, so a large host does not pile up.
     different = elements.select("host", "element", "article").distinct()
-    counted = different.groupBy("host", "element").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
-    sites = read.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    templates = counted.join(sites, "host").where(F.col("n") >= min_share * F.col("pages")).select("host", "element")
+    counted = different.groupBy("host", "element").agg(F.count(F.lit(1)).alias("n"))
+    sites = counted.where("element is null").select("host", F.col("n").alias("pages"))  # the row of each page as a whole
+    enough = F.greatest(F.lit(min_pages), F.least(F.lit(min_share) * F.col("pages"), F.lit(MANY_PAGES)))
+    templates = counted.where(F.col("element").isNotNull() & (F.col("n") >= min_pages)).join(sites, "host").where(F.col("n") >= enough)
+    templates = templates.select("host", "element")
     hits = elements.join(templates, ["host", "element"]).groupBy("key").agg(F.collect_set("element").alias("templates"))
     texts = keyed.join(hits, "key", "left").select("page_id", "url", "html", "templates")
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"

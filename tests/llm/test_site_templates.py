@@ -46,3 +46,17 @@ def test_text_that_recurs_in_articles_stays(spark, make_text):
             want[key] = f"Weekly news\n{plain[0]}\nSee the archive\nRead on.\n{plain[1]}"
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     assert {r.page_id: r.text for r in main_text(pages).collect()} == want
+
+
+def test_long_notices_go_and_copied_articles_stay(spark, make_text):
+    squeeze = lambda t: " ".join(t.split())
+    legal, copied = make_text(70, 90), make_text(71, 90)
+    rows, want = [], {}
+    for i in range(12):
+        rows.append((i, f"http://a.com/{i}", f"<div>{legal}</div><div><p>{make_text(i, 60)}</p></div><div><p>{legal}</p><p>{copied}</p></div>"))
+        want[i] = squeeze(make_text(i, 60))
+        # One article under many addresses, with another date each time.
+        rows.append((20 + i, f"http://b.com/{i}", f"<div><p>{copied}</p></div><div>Read on day {i}</div>"))
+        want[20 + i] = f"{squeeze(copied)}\nRead on day {i}"
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == want
