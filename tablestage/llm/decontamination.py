@@ -13,6 +13,7 @@ documents are read where they lie and never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,21 @@ class ItemIndex:
                     for text, first in zip(texts[whole].tolist(), near[whole].tolist(), strict=True):
                         yield text, first, int(item)
 
+    def short_texts(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Like ``candidates``, for texts shorter than an item's window: each is one window as a whole."""
+        longest = max((c[0] for c in self.classes), default=0)
+        for text in np.flatnonzero(np.diff(offsets) < longest).tolist():
+            begin, end = int(offsets[text]), int(offsets[text + 1])
+            own: dict[int, np.ndarray] = {}
+            for length, size, members, marks, _ in self.classes:
+                # Windows are up to a step longer than their items, and a text that lacks more is not similar.
+                if size <= end - begin < length and end - begin >= self.similarity * length / LENGTH_STEP:
+                    if size not in own:
+                        hashes = shingles(words[begin:end], size)
+                        own[size] = window_marks(bit_sums(hashes), len(hashes))
+                    for item in members[np.bitwise_count(marks ^ own[size]) <= self.radius].tolist():
+                        yield text, begin, item
+
     def likeness(self, words: np.ndarray, item: int) -> float:
         """Weighted shingle similarity: common weight over all weight, repeats included."""
         length, values, counts = self.items[item]
@@ -153,20 +169,21 @@ class ItemIndex:
 
     def passages(self, words: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """For every text the best match of each item that occurs in it."""
-        best: list[dict[int, tuple[float, int]]] = [{} for _ in offsets[1:]]
+        best: list[dict[int, tuple[float, int, int]]] = [{} for _ in offsets[1:]]
         tried: set[tuple[int, int]] = set()
-        for text, start, item in self.candidates(words, offsets):
+        for text, start, item in chain(self.candidates(words, offsets), self.short_texts(words, offsets)):
+            begin, end = int(offsets[text]), int(offsets[text + 1])
             length = self.items[item][0]
             slack = abs(self._rounded(length) - length) + 1
-            begin, end = int(offsets[text]), int(offsets[text + 1])
+            length = min(length, end - begin)
             for first in range(max(begin, start - slack), min(end - length, start + slack) + 1):
                 if (first, item) not in tried:
                     tried.add((first, item))
                     found = self.likeness(words[first : first + length], item)
-                    if found >= self.similarity and found > best[text].get(item, (0.0, 0))[0]:
-                        best[text][item] = found, first - begin
+                    if found >= self.similarity and found > best[text].get(item, (0.0, 0, 0))[0]:
+                        best[text][item] = found, first - begin, length
         return [
-            [{"item": i, "first_word": first, "n_words": self.items[i][0], "similarity": found} for i, (found, first) in sorted(own.items())]
+            [{"item": i, "first_word": first, "n_words": length, "similarity": found} for i, (found, first, length) in sorted(own.items())]
             for own in best
         ]
 

@@ -24,3 +24,13 @@ def test_planted_items_are_found(spark, make_text):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {r[0] for r in rows} - set(want)
     assert with_passages(docs, benchmark.where("false")).where("size(passages) > 0").count() == 0
     assert with_passages(docs.where("false"), benchmark).count() == 0
+
+
+def test_documents_as_short_as_an_item(spark, make_text):
+    items = [(n, make_text(3000 + n, n)) for n in range(12, 64)]
+    rows = [(10 * n + more, text + " more" * more) for n, text in items for more in range(3)]
+    rows += [(10 * n + 9, text.rsplit(" ", 1)[0]) for n, text in items]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = {r.doc_id: [p.item_id for p in r.passages] for r in with_passages(docs, benchmark).collect()}
+    assert found == {i: [i // 10] for i, _ in rows}
