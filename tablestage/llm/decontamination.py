@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tablestage.llm.text import flat, let, small_batches, table, text_or_empty
+from tablestage.llm.text import flat, let, small_batches, stored, table, text_or_empty
 from tablestage.operators.shipping import ship_package
 
 SHINGLE_WORDS = 5
@@ -60,6 +60,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def item_shingles(words: np.ndarray) -> np.ndarray:
+    """The shingles of an item; one that is shorter than a shingle is one as a whole."""
+    return shingles(words, min(SHINGLE_WORDS, max(1, len(words))))
+
+
 def bit_sums(hashes: np.ndarray) -> np.ndarray:
     """Running counts of set bits: row j holds those of bits j, j + 16, j + 32 and j + 48 in four 16-bit fields."""
     sums = np.zeros((16, len(hashes) + 1), dtype=np.uint64)
@@ -82,21 +87,21 @@ def window_marks(sums: np.ndarray, width: int) -> np.ndarray:
 class ItemIndex:
     """The items of one block, by window length, with the values near each fingerprint block marked in tables."""
 
-    def __init__(self, items: list[np.ndarray], similarity: float, radius: int):
+    def __init__(self, items: list[np.ndarray], shared: list[tuple[np.ndarray, np.ndarray]], similarity: float, radius: int):
+        """``shared`` names each item's shingles that other items of the benchmark have, too, and how many items have them."""
         self.similarity, self.radius = similarity, radius
         near = [v for v in range(1 << 16) if v.bit_count() <= radius // 4]
         self.items = []
         lengths: dict[int, list[int]] = {}
-        seen: dict[int, int] = {}
+        self.weights = []
         for i, words in enumerate(items):
-            hashes = shingles(words, min(SHINGLE_WORDS, max(1, len(words))))
-            values, counts = np.unique(hashes, return_counts=True)
+            values, counts = np.unique(item_shingles(words), return_counts=True)
             self.items.append((len(words), values, counts))
-            for value in values.tolist():
-                seen[value] = seen.get(value, 0) + 1
+            weights = np.ones(len(values))
+            weights[np.searchsorted(values, shared[i][0])] = 1 / shared[i][1]
+            self.weights.append(weights)
             if len(words):
                 lengths.setdefault(self._rounded(len(words)), []).append(i)
-        self.weights = [1 / np.array([seen[v] for v in values.tolist()]) for _, values, _ in self.items]
         self.classes = []
         for length, members in sorted(lengths.items()):
             size = min(SHINGLE_WORDS, length)
@@ -163,9 +168,10 @@ class ItemIndex:
         weights = self.weights[item]
         _, a, b = np.intersect1d(own, values, assume_unique=True, return_indices=True)
         common = (np.minimum(times[a], counts[b]) * weights[b]).sum()
-        # Shingles that no item has weigh as much as one that a single item has.
-        foreign = times.sum() - times[a].sum()
-        return float(common / ((counts * weights).sum() + foreign + (np.maximum(times[a] - counts[b], 0) * weights[b]).sum()))
+        whole = (counts * weights).sum()
+        # A shingle that the item lacks stands for one of its own, so it weighs as much as those do on average.
+        foreign = (times.sum() - times[a].sum()) * whole / counts.sum()
+        return float(common / (whole + foreign + (np.maximum(times[a] - counts[b], 0) * weights[b]).sum()))
 
     def passages(self, words: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """For every text the best match of each item that occurs in it."""
@@ -188,17 +194,38 @@ class ItemIndex:
         ]
 
 
-def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """The ids and word hashes of the benchmark items, a bounded number of words at a time."""
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for whole, piece, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found = np.unique(item_shingles(np.array(words, dtype=np.int64).view(np.uint64))).view(np.int64)
+            columns = [np.full(len(found), whole), np.full(len(found), piece), found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["whole", "piece", "shingle"])
+
+
+def _with_shared(items: DataFrame) -> DataFrame:
+    """``items`` with the shingles that several items of the whole benchmark have, and by how many each is shared."""
+    found = items.select("whole", "piece", "words").mapInArrow(_shingle_rows, "whole bigint, piece bigint, shingle bigint")
+    common = found.groupBy("shingle").agg(F.count_distinct("whole").alias("sharers")).where("sharers > 1")
+    shared = found.join(common, "shingle").groupBy("piece").agg(F.collect_list(F.struct("shingle", "sharers")).alias("shared"))
+    return items.join(shared, "piece", "left").select("item_id", "words", "shared.shingle", "shared.sharers")
+
+
+def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[tuple[list, list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]]:
+    """The ids, word hashes and shared shingles of the benchmark items, a bounded number of words at a time."""
     whole = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(PIECE_WORDS))
     pieces = F.transform(starts, lambda i: F.slice("words", i, PIECE_WORDS))
-    items = whole.select("item_id", F.explode(pieces).alias("words")).distinct()
+    cut = whole.select("item_id", F.xxhash64("item_id", "words").alias("whole"), F.explode(pieces).alias("words")).distinct()
+    items = stored(_with_shared(cut.withColumn("piece", F.xxhash64("whole", "words"))), "benchmark-items")
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     count = 1 + total // block_words
     for block in range(count):
         rows = items.where(F.pmod(F.hash("words"), F.lit(count)) == block).toPandas()
-        yield rows["item_id"].tolist(), [np.asarray(w, dtype=np.int64).view(np.uint64) for w in rows["words"]]
+        shared = [
+            (np.asarray([] if s is None else s, dtype=np.int64).view(np.uint64), np.asarray([] if n is None else n, dtype=np.int64))
+            for s, n in zip(rows["shingle"], rows["sharers"], strict=True)
+        ]
+        yield rows["item_id"].tolist(), [np.asarray(w, dtype=np.int64).view(np.uint64) for w in rows["words"]], shared
 
 
 def with_passages(
@@ -214,9 +241,9 @@ def with_passages(
     ship_package(docs.sparkSession)
     out = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != "passages"])
     found = []
-    for number, (ids, items) in enumerate(_blocks(benchmark, block_words)):
+    for number, (ids, items, shared) in enumerate(_blocks(benchmark, block_words)):
         found.append(f"_passages_{number}")
-        out = _search_block(out, found[-1], ids, ItemIndex(items, similarity, radius), benchmark.schema["item_id"].dataType)
+        out = _search_block(out, found[-1], ids, ItemIndex(items, shared, similarity, radius), benchmark.schema["item_id"].dataType)
     return out.withColumn("passages", F.concat(*found)).drop(*found)
 
 

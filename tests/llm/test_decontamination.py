@@ -34,3 +34,14 @@ def test_documents_as_short_as_an_item(spark, make_text):
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     found = {r.doc_id: [p.item_id for p in r.passages] for r in with_passages(docs, benchmark).collect()}
     assert found == {i: [i // 10] for i, _ in rows}
+
+
+def test_near_copies_of_items_with_the_same_text(spark, make_text):
+    text = make_text(4000, 60)
+    words = text.split(" ")
+    words[30] = "different"
+    docs = spark.createDataFrame([(1, f"{make_text(1, 50)} {' '.join(words)} {make_text(2, 50)}")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, text), (2, text), (3, make_text(4001, 40))], "item_id int, text string")
+    results = [with_passages(docs, benchmark, block_words=n).first().passages for n in (5_000_000, 50)]
+    for found in results:
+        assert sorted((p.item_id, round(p.similarity, 6)) for p in found) == [(i, round(51 / 61, 6)) for i in (1, 2)]
