@@ -1,18 +1,23 @@
-"""Removing passages that recur across documents, by content-defined chunks of lines.
-
-Lines are wrapped at punctuation, since web text often holds a whole paragraph in one line. A rolling hash over the
-hashes of two successive wrapped lines decides where a chunk ends (every real line break ends one, too). A boundary
-thus depends only on the text around it: a passage moved into another document is cut at the same places there. Chunks
-are counted across all documents by hash; those that recur are then compared byte by byte. The first occurrence (by
-``doc_id``, then place) stays. Of the others, successive chunks are joined, and a run is removed if it spans several
-lines and is long enough to be a passage rather than a stock phrase.
-
-Everything is done with column expressions, joins and aggregations. Chunk counts travel as hashes; text is
-shuffled only for chunks and documents that a Bloom filter of bounded size cannot clear.
+"""Removing passages that recur across documents, by content-defined anchors among their lines.
+
+Lines are wrapped at punctuation, since web text often holds a whole paragraph in one line. Of every three successive
+pairs of wrapped lines at least the one with the smallest hash is an anchor, and so is every long line by itself. Anchors
+thus depend only on the text around them: a passage moved into another document, also into the middle of a line, has the
+same ones there. They are counted across all documents by hash; those that recur are then compared byte by byte. The
+first occurrence (by ``doc_id``, then place) stays. Of the others, every anchor is extended line by line as far as the
+text equals that around the first occurrence, and what is then long enough to be a passage rather than a stock phrase is
+removed.
+
+Everything is done with column expressions, joins and aggregations. Anchor counts travel as hashes; text is
+shuffled only for anchors and documents that a Bloom filter of bounded size cannot clear.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,64 +27,111 @@ from tablestage.llm.text import let, stored, table, text_or_empty
 #: Behind a line break, or behind the space after a punctuation mark.
 WRAP = r"(?<=\n)|(?<=[.!?,;:] )"
 
-#: One in so many wrapped lines ends a chunk.
-CHUNK_LINES = 3
+#: Lines compared on each side of an anchor; in a repeated passage the next anchor is never farther.
+REACH = 3
+
+#: Pairs of lines with so many words are always anchors: a passage may have few lines.
+LONG_PAIR = 20
 
 #: Shorter repeated runs are stock phrases and stay.
 MIN_WORDS = 30
 
 
 def chunks(text: Column) -> Column:
-    """The chunks of a text in order, as structs ``(text, lines)``; joined, they give the text again."""
-
-    def cut(parts: Column) -> Column:
-        def ends(hashes: Column) -> Column:
-            rolled = lambda i: F.pmod(F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i)), F.lit(CHUNK_LINES)) == 0
-            last = F.size(hashes) - 1
-            return F.filter(
-                F.sequence(F.lit(0), last),
-                lambda i: (i == last) | F.get(parts, i).endswith("\n") | ((i > 0) & rolled(i)),
-            )
+    """The wrapped lines of a text in order, as structs ``(text, words)``; joined, they give the text again."""
+    return F.transform(F.split(text_or_empty(text), WRAP), lambda p: F.struct(p.alias("text"), _words(p).alias("words")))
 
-        def between(stops: Column) -> Column:
-            def chunk(stop: Column, k: Column) -> Column:
-                start = F.when(k == 0, 0).otherwise(F.get(stops, k - 1) + 1)
-                lines = stop - start + 1
-                return F.struct(F.array_join(F.slice(parts, start + 1, lines), "").alias("text"), lines.alias("lines"))
 
-            return F.transform(stops, chunk)
+def _words(text: Column) -> Column:
+    text = F.rtrim(text)
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
-        return let(let(F.transform(parts, lambda p: F.xxhash64(p)), ends), between)
 
-    return let(F.split(text_or_empty(text), WRAP), cut)
+def _with_hashes(text: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+    """``use(lines, hashes, pairs)``: a text's wrapped lines, their hashes, and those of each with the line before it."""
+    pairs = lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
+    return let(chunks(text), lambda lines: let(F.transform(lines, lambda c: F.xxhash64(c["text"])), lambda h: let(pairs(h), lambda p: use(lines, h, p))))
 
 
-def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+def _chosen(lines: Column, pairs: Column, i: Column) -> Column:
+    """Whether line ``i`` and the one before it are an anchor."""
+    least = lambda *steps: reduce(and_, [F.coalesce(F.get(pairs, i) <= F.get(pairs, i + step), F.lit(True)) for step in steps])
+    long = F.get(lines, i - 1)["words"] + F.get(lines, i)["words"] >= LONG_PAIR
+    return (i > 0) & (long | least(-1, -2) | least(-1, 1) | least(1, 2))
+
+
+def anchor_hashes(text: Column, min_words: int) -> Column:
+    """The hashes of a text's anchors."""
+
+    def found(lines: Column, hashes: Column, pairs: Column) -> Column:
+        long = F.filter(hashes, lambda _, i: F.get(lines, i)["words"] >= min_words)
+        return F.concat(F.filter(pairs, lambda _, i: _chosen(lines, pairs, i)), long)
+
+    return _with_hashes(text, found)
+
+
+def anchors(text: Column, min_words: int) -> Column:
+    """A text's anchors with their place, their text and the lines around them."""
+
+    def found(lines: Column, hashes: Column, pairs: Column) -> Column:
+        def anchor(i: Column, size: int) -> Column:
+            first = i - (size - 1)
+            reach = F.least(first, F.lit(REACH))
+            own = F.get(lines, i)["text"]
+            return F.struct(
+                F.get(pairs if size == 2 else hashes, i).alias("hash"),
+                first.alias("first"),
+                i.alias("last"),
+                (F.concat(F.get(lines, i - 1)["text"], own) if size == 2 else own).alias("text"),
+                F.reverse(F.slice(hashes, first - reach + 1, reach)).alias("before"),
+                F.slice(hashes, i + 2, REACH).alias("after"),
+                F.transform(F.slice(lines, first - reach + 1, reach + size + REACH), lambda c: c["words"]).alias("words"),
+            )
+
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        two = F.transform(F.filter(places, lambda i: _chosen(lines, pairs, i)), lambda i: anchor(i, 2))
+        one = F.transform(F.filter(places, lambda i: F.get(lines, i)["words"] >= min_words), lambda i: anchor(i, 1))
+        return F.concat(two, one)
+
+    return _with_hashes(text, found)
+
+
+def _equal(own: Column, other: Column) -> Column:
+    """How many elements two arrays have in common from their start."""
+    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    return (F.array_position(F.concat(same, F.array(F.lit(False))), F.lit(False)) - 1).cast("int")
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(key, runs)``: for each document with something to remove, the first and last chunk of every such run.
+    """``(key, runs)``: for each document with something to remove, the first and last wrapped line of every such run.
 
     ``docs`` has ``key`` (names a document), ``place`` (orders the documents) and ``text``.
     """
-    cut = docs.select("key", "place", F.posexplode(chunks(F.col("text"))).alias("pos", "chunk"))
-    hashed = cut.select("key", "place", "pos", "chunk", F.xxhash64("chunk.text").alias("hash"))
-    counted = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    recurring = stored(counted, "recurring-chunks")
-    _, possible = split_by_filter(hashed, "hash", recurring)
+    hashes = docs.select(F.explode(anchor_hashes(F.col("text"), min_words)).alias("hash"))
+    counted = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    recurring = stored(counted, "recurring-anchors")
+    cut = docs.select("key", "place", F.explode(anchors(F.col("text"), min_words)).alias("anchor")).select("key", "place", "anchor.*")
+    _, possible = split_by_filter(cut, "hash", recurring)
     # Grouping by the text itself compares bytes; rows that the filter let through in error stand alone here.
-    at = F.struct("place", "key", "pos")
-    firsts = possible.groupBy("hash", "chunk.text").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    same = (F.col("p.hash") == F.col("f.hash")) & (F.col("p.chunk.text") == F.col("f.text"))
-    later = possible.alias("p").join(firsts.alias("f"), same).where(F.struct("p.place", "p.key", "p.pos") != F.col("f.first"))
-    repeats = later.select("p.key", "p.pos", F.col("p.chunk.lines").alias("lines"), _words(F.col("p.chunk.text")).alias("words")).distinct()
+    at = F.struct("place", "key", "first", "last", "before", "after")
+    firsts = possible.groupBy("hash", "text").agg(F.min(at).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    same = (F.col("p.hash") == F.col("f.hash")) & (F.col("p.text") == F.col("f.text"))
+    elsewhere = F.struct("p.place", "p.key", "p.first") != F.struct("f.origin.place", "f.origin.key", "f.origin.first")
+    later = possible.alias("p").join(firsts.alias("f"), same).where(elsewhere)
+    begin = F.col("p.first") - _equal(F.col("p.before"), F.col("f.origin.before"))
+    # In a text that repeats itself without a break, the first occurrence stays whole.
+    begin = F.when(F.col("p.key") == F.col("f.origin.key"), F.greatest(begin, F.col("f.origin.last") + 1)).otherwise(begin)
+    end = F.col("p.last") + _equal(F.col("p.after"), F.col("f.origin.after"))
+    start = F.col("p.first") - F.size("p.before")
+    spans = later.select("p.key", "p.words", start.alias("start"), begin.alias("begin"), end.alias("end")).where("begin <= end")
+    covered = spans.select("key", "words", "start", F.explode(F.sequence("begin", "end")).alias("pos"))
+    repeats = covered.select("key", "pos", F.get("words", F.col("pos") - F.col("start")).alias("words")).distinct()
     run = F.col("pos") - F.row_number().over(Window.partitionBy("key").orderBy("pos"))
     runs = (
         repeats.withColumn("run", run)
         .groupBy("key", "run")
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.sum("lines").alias("lines"), F.sum("words").alias("words"))
-        .where((F.col("lines") > 1) & (F.col("words") >= min_words))
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.sum("words").alias("words"))
+        .where(F.col("words") >= min_words)
     )
     return runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 

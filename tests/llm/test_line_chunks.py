@@ -35,3 +35,20 @@ def test_odd_rows(spark, make_text):
     got = sorted(((r.doc_id, r.text) for r in remove_repeated_passages(docs).collect()), key=str)
     assert got == sorted([(1, text), (1, text), (2, ""), (None, text), *rows[4:]], key=str)
     assert remove_repeated_passages(docs.where("false")).count() == 0
+
+
+def test_passages_inside_lines_and_without_marks(spark, make_text):
+    rows = []
+    for p in range(40):
+        passage = make_text(6000 + p, 56).replace("\n", " ")
+        if p % 4 == 0:
+            passage = "\n" + "".join(c for c in passage if c.isalpha() or c == " ") + "\n"
+        for copy in range(2):
+            before, after = (make_text(7000 + 4 * p + 2 * copy + side, 40).replace("\n", " ") for side in range(2))
+            rows.append((100 * copy + p, f"{before} {passage} {after}", len(passage)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, size int")
+    got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
+    assert all(got[p].removed_chars == 0 for p in range(40))
+    # Only the wrapped lines that the passage shares with the text around it may stay.
+    found = [got[100 + p].removed_chars / got[100 + p].size for p in range(40)]
+    assert sum(share > 0.5 for share in found) >= 38, found
