@@ -213,7 +213,9 @@ def _with_shared(items: DataFrame) -> DataFrame:
 def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[tuple[list, list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]]:
     """The ids, word hashes and shared shingles of the benchmark items, a bounded number of words at a time."""
     whole = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(PIECE_WORDS))
+    steps = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(PIECE_WORDS))
+    # The last piece of a long item begins early enough to be as long as the others.
+    starts = F.transform(steps, lambda i: F.greatest(F.lit(1), F.least(i, F.size("words") - (PIECE_WORDS - 1))))
     pieces = F.transform(starts, lambda i: F.slice("words", i, PIECE_WORDS))
     cut = whole.select("item_id", F.xxhash64("item_id", "words").alias("whole"), F.explode(pieces).alias("words")).distinct()
     items = stored(_with_shared(cut.withColumn("piece", F.xxhash64("whole", "words"))), "benchmark-items")

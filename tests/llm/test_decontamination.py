@@ -1,4 +1,4 @@
-from tablestage.llm.decontamination import with_passages, without_contaminated
+from tablestage.llm.decontamination import PIECE_WORDS, with_passages, without_contaminated
 
 
 def test_planted_items_are_found(spark, make_text):
@@ -45,3 +45,11 @@ def test_near_copies_of_items_with_the_same_text(spark, make_text):
     results = [with_passages(docs, benchmark, block_words=n).first().passages for n in (5_000_000, 50)]
     for found in results:
         assert sorted((p.item_id, round(p.similarity, 6)) for p in found) == [(i, round(51 / 61, 6)) for i in (1, 2)]
+
+
+def test_long_items_leave_no_short_piece(spark, make_text):
+    long = "".join(c if c.isalpha() else " " for c in make_text(5000, PIECE_WORDS)) + " ending"
+    docs = spark.createDataFrame([(1, "a happy ending"), (2, f"before {long} after")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, long)], "item_id int, text string")
+    found = {r.doc_id: [p.n_words for p in r.passages] for r in with_passages(docs, benchmark).collect()}
+    assert found == {1: [], 2: [PIECE_WORDS] * 2}
