@@ -3,24 +3,24 @@
 Lines are wrapped at punctuation, since web text often holds a whole paragraph in one line. Of every three successive
 pairs of wrapped lines at least the one with the smallest hash is an anchor, and so is every long line by itself. Anchors
 thus depend only on the text around them: a passage moved into another document, also into the middle of a line, has the
-same ones there. They are counted across all documents by hash; those that recur are then compared byte by byte. The
-first occurrence (by ``doc_id``, then place) stays. Of the others, every anchor is extended line by line as far as the
-text equals that around the first occurrence, and what is then long enough to be a passage rather than a stock phrase is
-removed.
+same ones there. They are counted across all documents by hash. Every later occurrence of an anchor is extended line by
+line as far as the text equals that around the first one (by ``doc_id``, then place), and joined with its neighbours that
+match the same earlier document in the same place. A stretch of enough words is compared with that place byte by
+byte and then removed; the first occurrence stays. Short phrases stay, also where several of them stand side by side.
 
-Everything is done with column expressions, joins and aggregations. Anchor counts travel as hashes; text is
-shuffled only for anchors and documents that a Bloom filter of bounded size cannot clear.
+Everything is done with column expressions, joins and aggregations. Lines travel as hashes; text is shuffled only for
+documents that have or hold a repeated stretch, as far as a Bloom filter of bounded size can tell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablestage.llm.joins import join_by_weight
 from tablestage.llm.membership import split_by_filter
 from tablestage.llm.text import let, stored, table, text_or_empty
 
@@ -47,53 +47,57 @@ def _words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
-def _with_hashes(text: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
-    """``use(lines, hashes, pairs)``: a text's wrapped lines, their hashes, and those of each with the line before it."""
-    pairs = lambda hashes: F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
-    return let(chunks(text), lambda lines: let(F.transform(lines, lambda c: F.xxhash64(c["text"])), lambda h: let(pairs(h), lambda p: use(lines, h, p))))
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """``(key, place, hashes, words)``: the hash and the number of words of every wrapped line."""
+    lines = let(chunks(F.col("text")), lambda c: F.struct(F.transform(c, lambda x: F.xxhash64(x["text"])).alias("hashes"), F.transform(c, lambda x: x["words"]).alias("words")))
+    return docs.select("key", "place", lines.alias("lines")).select("key", "place", "lines.*")
 
 
-def _chosen(lines: Column, pairs: Column, i: Column) -> Column:
-    """Whether line ``i`` and the one before it are an anchor."""
-    least = lambda *steps: reduce(and_, [F.coalesce(F.get(pairs, i) <= F.get(pairs, i + step), F.lit(True)) for step in steps])
-    long = F.get(lines, i - 1)["words"] + F.get(lines, i)["words"] >= LONG_PAIR
-    return (i > 0) & (long | least(-1, -2) | least(-1, 1) | least(1, 2))
+def _pairs(hashes: Column) -> Column:
+    return F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
 
 
-def anchor_hashes(text: Column, min_words: int) -> Column:
-    """The hashes of a text's anchors."""
+def _anchor_places(words: Column, pairs: Column) -> Column:
+    """The lines that are an anchor together with the line before them."""
 
-    def found(lines: Column, hashes: Column, pairs: Column) -> Column:
-        long = F.filter(hashes, lambda _, i: F.get(lines, i)["words"] >= min_words)
-        return F.concat(F.filter(pairs, lambda _, i: _chosen(lines, pairs, i)), long)
+    def chosen(own: Column, i: Column) -> Column:
+        least = lambda *steps: reduce(and_, [F.coalesce(own <= F.get(pairs, i + step), F.lit(True)) for step in steps])
+        long = F.get(words, i - 1) + F.get(words, i) >= LONG_PAIR
+        return (i > 0) & (long | least(-1, -2) | least(-1, 1) | least(1, 2))
 
-    return _with_hashes(text, found)
+    marked = F.transform(pairs, lambda own, i: F.when(chosen(own, i), i))
+    return F.filter(marked, lambda i: i.isNotNull())
 
 
-def anchors(text: Column, min_words: int) -> Column:
-    """A text's anchors with their place, their text and the lines around them."""
+def _long_lines(words: Column, min_words: int) -> Column:
+    return F.filter(F.transform(words, lambda n, i: F.when(n >= min_words, i)), lambda i: i.isNotNull())
 
-    def found(lines: Column, hashes: Column, pairs: Column) -> Column:
-        def anchor(i: Column, size: int) -> Column:
-            first = i - (size - 1)
-            reach = F.least(first, F.lit(REACH))
-            own = F.get(lines, i)["text"]
-            return F.struct(
-                F.get(pairs if size == 2 else hashes, i).alias("hash"),
-                first.alias("first"),
-                i.alias("last"),
-                (F.concat(F.get(lines, i - 1)["text"], own) if size == 2 else own).alias("text"),
-                F.reverse(F.slice(hashes, first - reach + 1, reach)).alias("before"),
-                F.slice(hashes, i + 2, REACH).alias("after"),
-                F.transform(F.slice(lines, first - reach + 1, reach + size + REACH), lambda c: c["words"]).alias("words"),
-            )
 
-        places = F.sequence(F.lit(0), F.size(lines) - 1)
-        two = F.transform(F.filter(places, lambda i: _chosen(lines, pairs, i)), lambda i: anchor(i, 2))
-        one = F.transform(F.filter(places, lambda i: F.get(lines, i)["words"] >= min_words), lambda i: anchor(i, 1))
-        return F.concat(two, one)
+def anchor_hashes(min_words: int) -> Column:
+    """The hashes of the anchors of a document, from its ``hashes`` and ``words``."""
+    hashes, words = F.col("hashes"), F.col("words")
+    two = let(_pairs(hashes), lambda p: F.transform(_anchor_places(words, p), lambda i: F.get(p, i)))
+    return F.concat(two, F.transform(_long_lines(words, min_words), lambda i: F.get(hashes, i)))
 
-    return _with_hashes(text, found)
+
+def anchors(min_words: int) -> Column:
+    """A document's anchors with their first and last line and the lines around them."""
+    hashes, words = F.col("hashes"), F.col("words")
+
+    def anchor(own: Column, i: Column, size: int) -> Column:
+        first = i - (size - 1)
+        reach = F.least(first, F.lit(REACH))
+        return F.struct(
+            own.alias("hash"),
+            first.alias("first"),
+            i.alias("last"),
+            F.reverse(F.slice(hashes, first - reach + 1, reach)).alias("before"),
+            F.slice(hashes, i + 2, REACH).alias("after"),
+            F.slice(words, first - reach + 1, reach + size + REACH).alias("words"),
+        )
+
+    two = let(_pairs(hashes), lambda p: F.transform(_anchor_places(words, p), lambda i: anchor(F.get(p, i), i, 2)))
+    return F.concat(two, F.transform(_long_lines(words, min_words), lambda i: anchor(F.get(hashes, i), i, 1)))
 
 
 def _equal(own: Column, other: Column) -> Column:
@@ -102,38 +106,54 @@ def _equal(own: Column, other: Column) -> Column:
     return (F.array_position(F.concat(same, F.array(F.lit(False))), F.lit(False)) - 1).cast("int")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(key, runs)``: for each document with something to remove, the first and last wrapped line of every such run.
+def matching_stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """``(key, first, last, from_key, from_first)``: lines whose hashes equal those of one earlier place, in the longest stretches.
 
-    ``docs`` has ``key`` (names a document), ``place`` (orders the documents) and ``text``.
+    Stretches that certainly have fewer than ``min_words`` words are left out.
     """
-    hashes = docs.select(F.explode(anchor_hashes(F.col("text"), min_words)).alias("hash"))
-    counted = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    recurring = stored(counted, "recurring-anchors")
-    cut = docs.select("key", "place", F.explode(anchors(F.col("text"), min_words)).alias("anchor")).select("key", "place", "anchor.*")
-    _, possible = split_by_filter(cut, "hash", recurring)
-    # Grouping by the text itself compares bytes; rows that the filter let through in error stand alone here.
+    lines = stored(hashed_lines(docs), "hashed-lines")
+    hashes = lines.select(F.explode(anchor_hashes(min_words)).alias("hash"))
+    recurring = stored(hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "recurring-anchors")
+    _, possible = split_by_filter(lines.select("key", "place", F.explode(anchors(min_words)).alias("a")).select("key", "place", "a.*"), "hash", recurring)
+    possible = stored(possible, "possible-anchors")
     at = F.struct("place", "key", "first", "last", "before", "after")
-    firsts = possible.groupBy("hash", "text").agg(F.min(at).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    same = (F.col("p.hash") == F.col("f.hash")) & (F.col("p.text") == F.col("f.text"))
-    elsewhere = F.struct("p.place", "p.key", "p.first") != F.struct("f.origin.place", "f.origin.key", "f.origin.first")
-    later = possible.alias("p").join(firsts.alias("f"), same).where(elsewhere)
-    begin = F.col("p.first") - _equal(F.col("p.before"), F.col("f.origin.before"))
+    firsts = stored(possible.groupBy("hash").agg(F.min(at).alias("origin"), F.count(F.lit(1)).alias("n")), "first-anchors")
+    # A passage that very many documents have is one hash, so the hash alone must not decide where its rows go.
+    later = join_by_weight(possible, firsts, ["hash"], "n").where(F.struct("place", "key", "first") != F.struct("origin.place", "origin.key", "origin.first"))
+    begin = F.col("first") - _equal(F.col("before"), F.col("origin.before"))
     # In a text that repeats itself without a break, the first occurrence stays whole.
-    begin = F.when(F.col("p.key") == F.col("f.origin.key"), F.greatest(begin, F.col("f.origin.last") + 1)).otherwise(begin)
-    end = F.col("p.last") + _equal(F.col("p.after"), F.col("f.origin.after"))
-    start = F.col("p.first") - F.size("p.before")
-    spans = later.select("p.key", "p.words", start.alias("start"), begin.alias("begin"), end.alias("end")).where("begin <= end")
-    covered = spans.select("key", "words", "start", F.explode(F.sequence("begin", "end")).alias("pos"))
-    repeats = covered.select("key", "pos", F.get("words", F.col("pos") - F.col("start")).alias("words")).distinct()
-    run = F.col("pos") - F.row_number().over(Window.partitionBy("key").orderBy("pos"))
-    runs = (
-        repeats.withColumn("run", run)
-        .groupBy("key", "run")
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
-    )
-    return runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    begin = F.when(F.col("key") == F.col("origin.key"), F.greatest(begin, F.col("origin.last") + 1)).otherwise(begin)
+    end = F.col("last") + _equal(F.col("after"), F.col("origin.after"))
+    start = F.col("first") - F.size("before")
+    spans = later.select("key", "words", start.alias("start"), begin.alias("begin"), end.alias("end"), F.col("origin.key").alias("from_key"), (F.col("first") - F.col("origin.first")).alias("shift")).where("begin <= end")
+    counted = F.aggregate(F.slice("words", F.col("begin") - F.col("start") + 1, F.col("end") - F.col("begin") + 1), F.lit(0), lambda total, n: total + n)
+    same_place = Window.partitionBy("key", "from_key", "shift").orderBy("begin", "end")
+    reached = F.max("end").over(same_place.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.select("*", counted.alias("n"), F.coalesce(F.col("begin") > reached + 1, F.lit(True)).cast("int").alias("opens"))
+    stretches = opened.withColumn("stretch", F.sum("opens").over(same_place)).groupBy("key", "from_key", "shift", "stretch")
+    found = stretches.agg(F.min("begin").alias("first"), F.max("end").alias("last"), F.sum("n").alias("n")).where(F.col("n") >= min_words)
+    return found.select("key", "first", "last", "from_key", (F.col("first") - F.col("shift")).alias("from_first"))
+
+
+def _stretch(lines: Column, first: Column, size: Column) -> Column:
+    return F.array_join(F.transform(F.slice(lines, first + 1, size), lambda c: c["text"]), "")
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(key, runs)``: for each document the first and last wrapped line of stretches, and the earlier text each must equal.
+
+    ``docs`` has ``key`` (names a document), ``place`` (orders the documents) and ``text``.
+    """
+    place = ["from_key", "from_first", "size"]
+    stretches = stored(matching_stretches(docs, min_words).withColumn("size", F.col("last") - F.col("first") + 1), "matching-stretches")
+    sources = stored(stretches.groupBy(*place).agg(F.count(F.lit(1)).alias("n")), "earlier-stretches")
+    _, holders = split_by_filter(docs.select(F.col("key").alias("from_key"), "text"), "from_key", sources.select("from_key").distinct())
+    wanted = sources.groupBy("from_key").agg(F.collect_list(F.struct("from_first", "size", "n")).alias("wanted"))
+    cut = lambda lines: F.transform("wanted", lambda w: F.struct(w["from_first"].alias("from_first"), w["size"].alias("size"), w["n"].alias("n"), _stretch(lines, w["from_first"], w["size"]).alias("earlier")))
+    # Rows equal in doc_id and text share a key, so one of them is enough.
+    texts = holders.join(wanted, "from_key").dropDuplicates(["from_key"]).select("from_key", F.explode(let(chunks(F.col("text")), cut)).alias("s"))
+    compared = join_by_weight(stretches, stored(texts.select("from_key", "s.*"), "earlier-texts"), place, "n")
+    return compared.groupBy("key").agg(F.collect_list(F.struct("first", "last", "earlier")).alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -150,9 +170,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     runs = stored(repeated_runs(named, min_words), "repeated-runs")
     clear, touched = split_by_filter(keyed, "_key", runs.select("key"))
     joined = touched.join(runs.toDF("_runs_key", "_runs"), F.col("_key") == F.col("_runs_key"), "left")
-    inside = lambda pos: F.exists(F.coalesce("_runs", F.array()), lambda r: (pos >= r["first"]) & (pos <= r["last"]))
-    kept = F.transform(F.filter(chunks(F.col("text")), lambda _, pos: ~inside(pos)), lambda c: c["text"])
-    shorter = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
+
+    def without_runs(lines: Column) -> Column:
+        size = lambda r: r["last"] - r["first"] + 1
+        n_words = lambda r: F.aggregate(F.slice(lines, r["first"] + 1, size(r)), F.lit(0), lambda total, c: total + c["words"])
+        equal = F.filter("_runs", lambda r: (n_words(r) >= min_words) & (_stretch(lines, r["first"], size(r)) == r["earlier"]))
+        inside = lambda runs, pos: F.exists(runs, lambda r: (pos >= r["first"]) & (pos <= r["last"]))
+        return let(equal, lambda runs: F.array_join(F.transform(F.filter(lines, lambda _, pos: ~inside(runs, pos)), lambda c: c["text"]), ""))
+
+    shorter = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(let(chunks(F.col("text")), without_runs))
     gone = (F.length("text") - F.length(shorter)).cast("bigint")
     changed = joined.select(*rest, shorter.alias("text"), F.coalesce(gone, F.lit(0)).alias("removed_chars"))
     return clear.select(*rest, "text", F.lit(0).cast("bigint").alias("removed_chars")).union(changed)
