@@ -25,7 +25,7 @@ from tablestage.llm.membership import split_by_filter
 from tablestage.llm.text import let, stored, table, text_or_empty
 
 #: Behind a line break, or behind the space after a punctuation mark.
-WRAP = r"(?<=\n)|(?<=[.!?,;:] )"
+WRAP = r"(?<=[\n ])(?<=\n|[.!?,;:] )"
 
 #: Lines compared on each side of an anchor; in a repeated passage the next anchor is never farther.
 REACH = 3
@@ -43,67 +43,67 @@ def chunks(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    text = F.rtrim(text)
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    return spaces + F.when(F.endswith(text, F.lit(" ")), 0).otherwise(1)
 
 
-def hashed_lines(docs: DataFrame) -> DataFrame:
-    """``(key, place, hashes, words)``: the hash and the number of words of every wrapped line."""
-    lines = let(chunks(F.col("text")), lambda c: F.struct(F.transform(c, lambda x: F.xxhash64(x["text"])).alias("hashes"), F.transform(c, lambda x: x["words"]).alias("words")))
-    return docs.select("key", "place", lines.alias("lines")).select("key", "place", "lines.*")
+def line_codes(text: Column) -> Column:
+    """A number for every wrapped line: its hash and, in the last byte, how many words it has (255 for more)."""
+    code = lambda line: F.call_function("shiftleft", F.xxhash64(line), F.lit(8)) + F.least(_words(line), F.lit(255))
+    return F.transform(F.split(text_or_empty(text), WRAP), code)
 
 
-def _pairs(hashes: Column) -> Column:
-    return F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
+def _size(code: Column) -> Column:
+    return code.bitwiseAND(F.lit(255))
 
 
-def _anchor_places(words: Column, pairs: Column) -> Column:
+def _pairs(lines: Column) -> Column:
+    return F.transform(lines, lambda own, i: F.xxhash64(F.get(lines, i - 1), own))
+
+
+def _anchor_places(lines: Column, pairs: Column) -> Column:
     """The lines that are an anchor together with the line before them."""
 
     def chosen(own: Column, i: Column) -> Column:
         least = lambda *steps: reduce(and_, [F.coalesce(own <= F.get(pairs, i + step), F.lit(True)) for step in steps])
-        long = F.get(words, i - 1) + F.get(words, i) >= LONG_PAIR
+        long = _size(F.get(lines, i - 1)) + _size(F.get(lines, i)) >= LONG_PAIR
         return (i > 0) & (long | least(-1, -2) | least(-1, 1) | least(1, 2))
 
     marked = F.transform(pairs, lambda own, i: F.when(chosen(own, i), i))
     return F.filter(marked, lambda i: i.isNotNull())
 
 
-def _long_lines(words: Column, min_words: int) -> Column:
-    return F.filter(F.transform(words, lambda n, i: F.when(n >= min_words, i)), lambda i: i.isNotNull())
+def _long_lines(lines: Column, min_words: int) -> Column:
+    return F.filter(F.transform(lines, lambda code, i: F.when(_size(code) >= min_words, i)), lambda i: i.isNotNull())
 
 
-def anchor_hashes(min_words: int) -> Column:
-    """The hashes of the anchors of a document, from its ``hashes`` and ``words``."""
-    hashes, words = F.col("hashes"), F.col("words")
-    two = let(_pairs(hashes), lambda p: F.transform(_anchor_places(words, p), lambda i: F.get(p, i)))
-    return F.concat(two, F.transform(_long_lines(words, min_words), lambda i: F.get(hashes, i)))
+def anchor_hashes(lines: Column, min_words: int) -> Column:
+    """The hashes of a document's anchors, from its line codes."""
+    two = let(_pairs(lines), lambda p: F.transform(_anchor_places(lines, p), lambda i: F.get(p, i)))
+    return F.concat(two, F.transform(_long_lines(lines, min_words), lambda i: F.get(lines, i)))
 
 
-def anchors(min_words: int) -> Column:
-    """A document's anchors with their first and last line and the lines around them."""
-    hashes, words = F.col("hashes"), F.col("words")
+def anchors(lines: Column, min_words: int) -> Column:
+    """A document's anchors with their first and last line, their words and the codes of the lines around them."""
 
     def anchor(own: Column, i: Column, size: int) -> Column:
         first = i - (size - 1)
-        reach = F.least(first, F.lit(REACH))
-        return F.struct(
-            own.alias("hash"),
-            first.alias("first"),
-            i.alias("last"),
-            F.reverse(F.slice(hashes, first - reach + 1, reach)).alias("before"),
-            F.slice(hashes, i + 2, REACH).alias("after"),
-            F.slice(words, first - reach + 1, reach + size + REACH).alias("words"),
-        )
+        words = _size(F.get(lines, i)) + (_size(F.get(lines, first)) if size == 2 else 0)
+        before = [F.get(lines, first - step).alias(f"before{step}") for step in range(1, REACH + 1)]
+        after = [F.get(lines, i + step).alias(f"after{step}") for step in range(1, REACH + 1)]
+        return F.struct(own.alias("hash"), first.alias("first"), i.alias("last"), words.alias("words"), *before, *after)
 
-    two = let(_pairs(hashes), lambda p: F.transform(_anchor_places(words, p), lambda i: anchor(F.get(p, i), i, 2)))
-    return F.concat(two, F.transform(_long_lines(words, min_words), lambda i: anchor(F.get(hashes, i), i, 1)))
+    two = let(_pairs(lines), lambda p: F.transform(_anchor_places(lines, p), lambda i: anchor(F.get(p, i), i, 2)))
+    return F.concat(two, F.transform(_long_lines(lines, min_words), lambda i: anchor(F.get(lines, i), i, 1)))
 
 
-def _equal(own: Column, other: Column) -> Column:
-    """How many elements two arrays have in common from their start."""
-    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return (F.array_position(F.concat(same, F.array(F.lit(False))), F.lit(False)) - 1).cast("int")
+def _extension(side: str) -> tuple[Column, Column]:
+    """How many lines beside an anchor equal those beside its first occurrence, and how many words they have."""
+    lines, words = F.lit(0), F.lit(0)
+    for step in range(REACH, 0, -1):
+        same = F.col(f"{side}{step}") == F.col(f"origin.{side}{step}")
+        lines, words = F.when(same, lines + 1).otherwise(0), F.when(same, words + _size(F.col(f"{side}{step}"))).otherwise(0)
+    return lines, words
 
 
 def matching_stretches(docs: DataFrame, min_words: int) -> DataFrame:
@@ -111,25 +111,26 @@ def matching_stretches(docs: DataFrame, min_words: int) -> DataFrame:
 
     Stretches that certainly have fewer than ``min_words`` words are left out.
     """
-    lines = stored(hashed_lines(docs), "hashed-lines")
-    hashes = lines.select(F.explode(anchor_hashes(min_words)).alias("hash"))
+    lines = stored(docs.select("key", "place", line_codes(F.col("text")).alias("lines")), "line-codes")
+    hashes = lines.select(F.explode(anchor_hashes(F.col("lines"), min_words)).alias("hash"))
     recurring = stored(hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "recurring-anchors")
-    _, possible = split_by_filter(lines.select("key", "place", F.explode(anchors(min_words)).alias("a")).select("key", "place", "a.*"), "hash", recurring)
+    _, possible = split_by_filter(lines.select("key", "place", F.explode(anchors(F.col("lines"), min_words)).alias("a")).select("key", "place", "a.*"), "hash", recurring)
     possible = stored(possible, "possible-anchors")
-    at = F.struct("place", "key", "first", "last", "before", "after")
-    firsts = stored(possible.groupBy("hash").agg(F.min(at).alias("origin"), F.count(F.lit(1)).alias("n")), "first-anchors")
+    sides = [f"{side}{step}" for side in ("before", "after") for step in range(1, REACH + 1)]
+    firsts = possible.groupBy("hash").agg(F.min(F.struct("place", "key", "first", "last", *sides)).alias("origin"), F.count(F.lit(1)).alias("n"))
     # A passage that very many documents have is one hash, so the hash alone must not decide where its rows go.
-    later = join_by_weight(possible, firsts, ["hash"], "n").where(F.struct("place", "key", "first") != F.struct("origin.place", "origin.key", "origin.first"))
-    begin = F.col("first") - _equal(F.col("before"), F.col("origin.before"))
+    later = join_by_weight(possible, stored(firsts, "first-anchors"), ["hash"], "n").where(F.struct("place", "key", "first") != F.struct("origin.place", "origin.key", "origin.first"))
+    (up, words_up), (down, words_down) = _extension("before"), _extension("after")
+    begin = F.col("first") - up
     # In a text that repeats itself without a break, the first occurrence stays whole.
     begin = F.when(F.col("key") == F.col("origin.key"), F.greatest(begin, F.col("origin.last") + 1)).otherwise(begin)
-    end = F.col("last") + _equal(F.col("after"), F.col("origin.after"))
-    start = F.col("first") - F.size("before")
-    spans = later.select("key", "words", start.alias("start"), begin.alias("begin"), end.alias("end"), F.col("origin.key").alias("from_key"), (F.col("first") - F.col("origin.first")).alias("shift")).where("begin <= end")
-    counted = F.aggregate(F.slice("words", F.col("begin") - F.col("start") + 1, F.col("end") - F.col("begin") + 1), F.lit(0), lambda total, n: total + n)
+    spans = later.select(
+        "key", begin.alias("begin"), (F.col("last") + down).alias("end"), F.col("origin.key").alias("from_key"),
+        (F.col("first") - F.col("origin.first")).alias("shift"), (F.col("words") + words_up + words_down).alias("n"),
+    ).where("begin <= end")
     same_place = Window.partitionBy("key", "from_key", "shift").orderBy("begin", "end")
     reached = F.max("end").over(same_place.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.select("*", counted.alias("n"), F.coalesce(F.col("begin") > reached + 1, F.lit(True)).cast("int").alias("opens"))
+    opened = spans.select("*", F.coalesce(F.col("begin") > reached + 1, F.lit(True)).cast("int").alias("opens"))
     stretches = opened.withColumn("stretch", F.sum("opens").over(same_place)).groupBy("key", "from_key", "shift", "stretch")
     found = stretches.agg(F.min("begin").alias("first"), F.max("end").alias("last"), F.sum("n").alias("n")).where(F.col("n") >= min_words)
     return found.select("key", "first", "last", "from_key", (F.col("first") - F.col("shift")).alias("from_first"))
