@@ -22,40 +22,20 @@ from tablestage.jobs.receipts import (
     RECEIPT_KEY,
     conform_lines,
     day_totals,
-    latest_per_key,
     primary_lines,
     receipts,
 )
 from tablestage.operators import tables as tbl
+from tablestage.operators.keyed import merge, write_keyed
 from tablestage.operators.storage import fresh_dir
 
 
-def merge_primary(stored: DataFrame, new_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge conformed new lines into stored primary lines.
-
-    Returns (merged table, per-key change flags). A key is inserted when it
-    was absent, updated when its current row moves to a later arrival.
-    """
-    latest_new = latest_per_key(new_lines, RECEIPT_KEY)
-    old = stored.select(*RECEIPT_KEY, F.col("arrived_at").alias("old_arrived"))
-    changes = latest_new.select(*RECEIPT_KEY, "arrived_at").join(old, RECEIPT_KEY, "left").select(
-        *RECEIPT_KEY,
-        F.col("old_arrived").isNull().alias("inserted"),
-        (F.col("old_arrived").isNotNull() & (F.col("arrived_at") > F.col("old_arrived"))).alias("updated"),
-    )
-    merged = latest_per_key(stored.unionByName(latest_new), RECEIPT_KEY)
-    return merged, changes
-
-
 def upsert_receipts(spark: SparkSession, data_dir: str, path: str, since: dt.datetime) -> DataFrame:
-    """Merge raw rows arriving at or after ``since`` into the stored primary table at ``path``."""
+    """Merge raw rows arriving at or after ``since`` into the stored primary table at ``path``; stored files stay as they are."""
     cur = params(spark, data_dir, SHOP_PROJECT).get("currency_default") or "EUR"
-    new = conform_lines(receipts(spark, data_dir).where(F.col("arrived_at") >= F.lit(since)), cur)
-    stored = tbl.read_raw(spark, path)
-    merged, changes = merge_primary(stored, new)
-    counts = changes.agg(F.count_if("inserted").alias("i"), F.count_if("updated").alias("u")).first()
-    rec = tbl.write_table(merged, path, replace_self=True)
-    return spark.createDataFrame([(int(counts.i), int(counts.u), rec.n_rows)], "n_inserted bigint, n_updated bigint, n_rows bigint")
+    inserted, updated = merge(conform_lines(receipts(spark, data_dir).where(F.col("arrived_at") >= F.lit(since)), cur), path)
+    n_rows = tbl.read_record(spark, path).n_rows
+    return spark.createDataFrame([(inserted, updated, n_rows)], "n_inserted bigint, n_updated bigint, n_rows bigint")
 
 
 def receipts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +43,7 @@ def receipts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = params(spark, data_dir, SHOP_PROJECT).get("currency_default") or "EUR"
     path = fresh_dir(spark, "receipts_primary")
     before = conform_lines(receipts(spark, data_dir).where(F.col("arrived_at") < F.lit(LAST_RUN_CUTOFF)), cur)
-    tbl.write_table(primary_lines(before), path)
+    write_keyed(before, path, RECEIPT_KEY, "arrived_at")
     return upsert_receipts(spark, data_dir, path, LAST_RUN_CUTOFF)
 
 
@@ -73,8 +53,8 @@ def refresh_touched_days(spark: SparkSession, data_dir: str, totals_path: str, s
     A correction may move a line to another day, so the days that any version
     of a newly arrived line names are refreshed, and every line seen on those
     days is reduced over all its versions first. Only those days' partitions
-    of the stored totals are overwritten; only when a day has lost all its
-    lines is the table rewritten without it. Returns the refreshed groups
+    of the stored totals are replaced; a day that has lost all its lines loses
+    its partition. Returns the refreshed groups
     with whether they existed before.
     """
     cur = params(spark, data_dir, SHOP_PROJECT).get("currency_default") or "EUR"
@@ -92,13 +72,7 @@ def refresh_touched_days(spark: SparkSession, data_dir: str, totals_path: str, s
     )
     result = fresh_dir(spark, "refreshed_groups")
     tbl.write_table(out, result)
-    before = tbl.read_raw(spark, totals_path)
-    fresh = fresh.select(before.columns)
-    if days.join(fresh, "sold_date", "left_anti").isEmpty():
-        tbl.overwrite_partitions(fresh, totals_path)
-    else:
-        whole = before.join(days, "sold_date", "left_anti").select(before.columns).unionByName(fresh)
-        tbl.write_table(whole, totals_path, partition_by=["sold_date"], replace_self=True)
+    tbl.overwrite_partitions(fresh, totals_path, touched=days)
     return tbl.read_raw(spark, result)
 
 

@@ -89,10 +89,26 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(htmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    hpath, _ = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(htmp, hpath)
+    _replace_file(spark, tmp, path)
+
+
+def _replace_file(spark: SparkSession, tmp: str, path: str) -> None:
+    """Rename ``tmp`` over ``path`` in one step of the file system, so readers find the old text or the new one."""
+    sc = spark.sparkContext
+    names = sc._jvm.org.apache.hadoop.fs
+    option = getattr(names, "Options$Rename")
+    options = sc._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    source, target = names.Path(tmp), names.Path(path)
+    names.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly below ``path``."""
+    if _is_local(path):
+        return [entry.name for entry in os.scandir(_local(path)) if entry.is_dir()]
+    hpath, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:

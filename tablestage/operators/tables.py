@@ -11,6 +11,11 @@ rows, and a write that dies midway leaves the previous version readable.
 The record is the table's "complete" marker: a folder without one holds no
 table. Overwriting replaces the rows and the schema together.
 
+A table divided into partitions also lists the folders of its rows, so that a
+new version can share the folders of partitions it does not change::
+
+    path/_version=<id>/sold_date=2025-01-01/
+
 Kinds are ``table`` (one DataFrame) and ``sheets`` (a sheet set: one
 DataFrame whose ``sheet_idx`` column names the sheet). A sheet set is stored
 with one folder per sheet, so reading one prunes the others; the folder's name
@@ -21,7 +26,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +41,10 @@ KINDS = ("table", "sheets", "folder")
 SHEET_KEY = "sheet_idx"
 # Partition column of stored sheet sets: "=" and the key's text, or "null".
 SHEET_FOLDER = "_sheet"
+# Top folder of one version of a partitioned table.
+VERSION_FOLDER = "_version"
+# Spark's folder name for a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Characters some formats reject in column names; such names make Parquet fall back to TSV.
 AWKWARD_NAME_CHARS = (" ", "\n", "\t", ",", ";", "{", "}", "(", ")", "=")
 
@@ -81,6 +91,8 @@ class TableRecord:
     version: str
     n_rows: int | None = None
     options: dict = field(default_factory=dict)
+    # Partition folders below the table's path, or None when one version folder holds all rows.
+    folders: list[str] | None = None
 
     def to_json(self) -> str:
         return json.dumps(
@@ -91,6 +103,7 @@ class TableRecord:
                 "version": self.version,
                 "n_rows": self.n_rows,
                 "options": self.options,
+                "folders": self.folders,
             }
         )
 
@@ -104,6 +117,7 @@ class TableRecord:
             version=d["version"],
             n_rows=d.get("n_rows"),
             options=d.get("options") or {},
+            folders=d.get("folders"),
         )
 
 
@@ -183,11 +197,13 @@ def write_table(
     replace_self: bool = False,
     release_previous: bool = True,
     partition_by: list[str] | None = None,
+    notes: dict | None = None,
 ) -> TableRecord:
     """Store ``df`` at ``path`` in ``format``, replacing any earlier rows and schema.
 
     Returns the new record, with the number of rows written (counted by an
-    observation during the write, not by a second pass).
+    observation during the write, not by a second pass). ``notes`` are kept in
+    the record's options.
     """
     fmt = format.lower().strip()
     if fmt not in FORMATS:
@@ -200,11 +216,11 @@ def write_table(
         _check_not_reading(df, path)
     spark = df.sparkSession
     previous = read_record(spark, path)
-    version = f"v-{uuid.uuid4().hex[:16]}"
+    version = _new_version(partitioned=bool(partition_by) and kind != "sheets")
     target = f"{path.rstrip('/')}/{version}"
     storage.mark_created(target)
 
-    obs = Observation(f"rows_{version}")
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     out = df.observe(obs, F.count(F.lit(1)).alias("n")) if count_rows else df
     if fmt in ("tsv", "csv"):
         out = to_text(out) if partition_by or kind == "sheets" else _text_rows(out)
@@ -225,25 +241,61 @@ def write_table(
     else:
         writer.options(**(options or {})).format(fmt).save(target)
     n_rows = int(obs.get["n"]) if count_rows else None
-    opts = dict(options or {})
+    opts = {**(options or {}), **(notes or {})}
     if kind == "sheets":
         opts["key"] = key
     elif partition_by:
         opts["partition_by"] = ",".join(partition_by)
     record = TableRecord(fmt, kind, _plain_schema(df.schema), version, n_rows, opts)
+    if partition_by and kind != "sheets":
+        record.folders = _partition_folders(spark, path, version, len(partition_by))
     _write_record(spark, path, record)
     if previous is not None and release_previous:
         release_version(spark, path, previous)
     return record
 
 
-def overwrite_partitions(df: DataFrame, path: str) -> TableRecord:
+def _new_version(partitioned: bool) -> str:
+    # Written as a partition value, so Spark finds the partitions below several versions in one read.
+    return f"{VERSION_FOLDER}={uuid.uuid4().hex[:16]}" if partitioned else f"v-{uuid.uuid4().hex[:16]}"
+
+
+def _partition_folders(spark: SparkSession, path: str, version: str, levels: int) -> list[str]:
+    """The partition folders of a version, relative to ``path``; folder names only, no files are listed."""
+    found = [version]
+    for _ in range(levels):
+        found = [f"{f}/{name}" for f in found for name in storage.folder_names(spark, f"{path.rstrip('/')}/{f}") if "=" in name]
+    return sorted(found)
+
+
+def _partition(folder: str) -> str:
+    return folder.split("/", 1)[1]
+
+
+def _partition_names(values: DataFrame, parts: list[str]) -> set[str]:
+    """How the folders of some partition values are named: one short text a partition."""
+    named = [F.concat(F.lit(f"{c}="), F.coalesce(q(c).cast("string"), F.lit(NULL_FOLDER))) for c in parts]
+    return {r.name for r in values.select(F.concat_ws("/", *named).alias("name")).distinct().collect()}
+
+
+def overwrite_partitions(
+    df: DataFrame,
+    path: str,
+    touched: DataFrame | None = None,
+    add: bool = False,
+    n_rows: int | None = None,
+    release_previous: bool = True,
+) -> TableRecord:
     """Replace only the partitions of a partitioned stored table that ``df`` has rows for.
 
-    Uses Spark's dynamic partition overwrite inside the table's current
-    version, so untouched partitions are neither read nor rewritten. The
-    record's row count is adjusted by the rows of the replaced partitions,
-    whose values (a bounded list: one per touched partition) are gathered.
+    The new rows go to folders of their own and the record then names them
+    beside the untouched folders of earlier versions, which are neither read
+    nor rewritten. A stop before that leaves all old rows readable. Partitions
+    that ``touched`` lists (a column for each partition column) are replaced
+    also when ``df`` has no rows for them, which removes them. With ``add`` the
+    rows join those already in their partitions. ``df`` may read the table itself.
+    ``n_rows`` is the table's row count after the write, where it isn't the sum
+    of the rows in its files.
     """
     spark = df.sparkSession
     rec = read_record(spark, path)
@@ -251,44 +303,39 @@ def overwrite_partitions(df: DataFrame, path: str) -> TableRecord:
         raise TableError(f"{path!r} is not a partitioned stored table")
     if rec.format in ("tsv", "csv"):
         raise TableError("partition overwrite needs a binary format")
-    _check_not_reading(df, path)
     parts = rec.options["partition_by"].split(",")
-    target = f"{path.rstrip('/')}/{rec.version}"
-    # Rows about to be replaced: only the touched partitions are read (partition pruning), not the table.
-    touched = [r.asDict() for r in df.select(*[q(c) for c in parts]).distinct().collect()]
-    current = read_raw(spark, path)
-    replaced = 0
-    if touched and len(parts) == 1:
-        values = [t[parts[0]] for t in touched]
-        cond = q(parts[0]).isin([v for v in values if v is not None])
-        if any(v is None for v in values):
-            cond = cond | q(parts[0]).isNull()
-        replaced = current.where(cond).count()
-    elif touched:
-        keys = spark.createDataFrame(touched, df.select(*[q(c) for c in parts]).schema)
-        replaced = current.join(keys, [current[c].eqNullSafe(keys[c]) for c in parts], "left_semi").count()
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    (
-        df.select([q(f.name) for f in rec.schema.fields])
-        .observe(obs, F.count(F.lit(1)).alias("n"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .format(rec.format)
-        .save(target)
-    )
-    rec.n_rows = (rec.n_rows or 0) - replaced + int(obs.get["n"])
-    _write_record(spark, path, rec)
-    return rec
+    version = _new_version(partitioned=True)
+    target = f"{path.rstrip('/')}/{version}"
+    storage.mark_created(target)
+    out = df.select([q(f.name) for f in rec.schema.fields]).hint("rebalance", *[q(c) for c in parts])
+    out.write.partitionBy(*parts).format(rec.format).save(target)
+    new = _partition_folders(spark, path, version, len(parts))
+    gone = set() if add else {_partition(f) for f in new}
+    if touched is not None:
+        gone |= _partition_names(touched, parts)
+    replaced = [f for f in rec.folders if _partition(f) in gone or unquote(_partition(f)) in gone]
+    if n_rows is None:
+        # Counting rows of Parquet or ORC files reads their footers only.
+        count = lambda folders: load_version(spark, path, replace(rec, folders=folders)).count()
+        n_rows = rec.n_rows - count(replaced) + count(new)
+    left = set(rec.folders) - set(replaced)
+    record = replace(rec, version=version, folders=[f for f in rec.folders if f in left] + new, n_rows=n_rows)
+    _write_record(spark, path, record)
+    if release_previous:
+        for folder in replaced:
+            if storage.created_here(f"{path.rstrip('/')}/{folder}"):
+                storage.remove_created(spark, f"{path.rstrip('/')}/{folder}")
+    return record
 
 
 def release_version(spark: SparkSession, path: str, record: TableRecord) -> None:
     """Remove a superseded version's files, when this process wrote them."""
     if not record.version:
         return
-    old = f"{path.rstrip('/')}/{record.version}"
-    if storage.created_here(old):
-        storage.remove_created(spark, old)
+    for version in {record.version, *[f.split("/", 1)[0] for f in record.folders or []]}:
+        old = f"{path.rstrip('/')}/{version}"
+        if storage.created_here(old):
+            storage.remove_created(spark, old)
 
 
 def provision(spark: SparkSession, path: str, kind: str = "table", format: str = "parquet") -> TableRecord:
@@ -301,12 +348,14 @@ def provision(spark: SparkSession, path: str, kind: str = "table", format: str =
     return record
 
 
-def _load_rows(spark: SparkSession, path: str, rec: TableRecord, folders: list[str] | None = None) -> DataFrame:
-    """The rows as stored; ``folders`` names the sheets to read, which leaves the others' files alone."""
+def load_version(spark: SparkSession, path: str, rec: TableRecord, folders: list[str] | None = None) -> DataFrame:
+    """The rows of a record as stored; ``folders`` names the sheets to read, which leaves the others' files alone."""
     base = f"{path.rstrip('/')}/{rec.version}"
     schema = rec.schema
-    if not rec.version:
+    if not rec.version or rec.folders == []:
         return spark.createDataFrame([], schema)
+    if rec.folders is not None:
+        return _load_folders(spark, path, rec)
     folder = [T.StructField(SHEET_FOLDER, T.StringType(), True)] if rec.kind == "sheets" else []
     if rec.format in ("tsv", "csv"):
         text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields] + folder)
@@ -320,6 +369,17 @@ def _load_rows(spark: SparkSession, path: str, rec: TableRecord, folders: list[s
     return from_text(df, schema) if rec.format in ("tsv", "csv") else df
 
 
+def _load_folders(spark: SparkSession, path: str, rec: TableRecord) -> DataFrame:
+    base = path.rstrip("/")
+    text = rec.format in ("tsv", "csv")
+    fields = [T.StructField(f.name, T.StringType(), True) if text else f for f in rec.schema.fields]
+    reader = spark.read.schema(T.StructType([*fields, T.StructField(VERSION_FOLDER, T.StringType(), True)])).option("basePath", base)
+    if text:
+        reader = reader.options(**{**TSV_READ_OPTIONS, **{k: v for k, v in rec.options.items() if k in TSV_READ_OPTIONS}})
+    df = reader.format("csv" if text else rec.format).load([f"{base}/{f}" for f in rec.folders]).select([q(f.name) for f in rec.schema.fields])
+    return from_text(df, rec.schema) if text else df
+
+
 def read_table(spark: SparkSession, path: str, null_token: str | None = "nan", sheets: list[str] | None = None) -> DataFrame:
     """Read a stored table in its recorded schema.
 
@@ -332,8 +392,10 @@ def read_table(spark: SparkSession, path: str, null_token: str | None = "nan", s
         raise TableError(f"no stored table at {path!r}")
     if sheets is not None and rec.kind != "sheets":
         raise TableError(f"{path!r} is no sheet set")
+    if "buckets" in rec.options:
+        return read_raw(spark, path)
     folders = None if sheets is None else [f"={s}" for s in sheets] + ["null"] * (null_token in sheets)
-    df = _load_rows(spark, path, rec, folders)
+    df = load_version(spark, path, rec, folders)
     if rec.kind == "sheets" and null_token is not None:
         from tablestage.operators.sheets import stringify_nulls
 
@@ -346,7 +408,11 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     rec = read_record(spark, path)
     if rec is None:
         raise TableError(f"no stored table at {path!r}")
-    return _load_rows(spark, path, rec)
+    if "buckets" in rec.options:
+        from tablestage.operators.keyed import read_keyed
+
+        return read_keyed(spark, path)
+    return load_version(spark, path, rec)
 
 
 def table_kind(spark: SparkSession, path: str) -> str | None:
@@ -356,7 +422,7 @@ def table_kind(spark: SparkSession, path: str) -> str | None:
 
 def _layout(rec: TableRecord) -> dict:
     """What a rewrite of a stored table must keep: its kind and how it is divided into folders."""
-    parts = rec.options.get("partition_by")
+    parts = None if "buckets" in rec.options else rec.options.get("partition_by")
     return {"kind": rec.kind, "key": rec.options.get("key", SHEET_KEY), "partition_by": parts.split(",") if parts else None}
 
 
@@ -379,7 +445,7 @@ def migrate_format(spark: SparkSession, path: str, format: str) -> tuple[int, in
     rec = read_record(spark, path)
     if rec is None:
         raise TableError(f"no stored table at {path!r}")
-    before = _load_rows(spark, path, rec)
+    before = load_version(spark, path, rec)
     new = write_table(before, path, format=format, **_layout(rec), replace_self=True, release_previous=False)
     after = read_raw(spark, path)
     n_before = rec.n_rows if rec.n_rows is not None else before.count()
