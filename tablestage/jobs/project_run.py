@@ -17,13 +17,14 @@ from tablestage.functions.parsing import canonical_label, canonical_store, finit
 from tablestage.jobs import flowers
 from tablestage.jobs.budgets import budget_vs_actual_months
 from tablestage.jobs.common import FLOWER_PROJECT, SHOP_PROJECT, params, table
-from tablestage.jobs.receipts import attach_prices, conform_lines, day_totals, primary_lines, rolling_features
+from tablestage.jobs.receipts import LAST_RUN_CUTOFF, attach_prices, conform_lines, day_totals, primary_lines, rolling_features
 from tablestage.jobs.staging import RAW_ENTRIES, project_catalog, raw_sources
 from tablestage.operators import tables as tbl
 from tablestage.operators.steps import run_step, sheet_outputs
 from tablestage.operators.storage import fresh_dir
 from tablestage.plans.deploy import clear, deploy, project_root, run_project
 from tablestage.sources.entries import ARRIVED_COL, DELIVERY_COL, LINE_COL
+from tablestage.sources.ingest import ingest, ingest_new_deliveries
 
 log = logging.getLogger(__name__)
 EXCLUDED_FROM_RESET = ["workspace", "flower_samples"]
@@ -129,12 +130,18 @@ def by_species(example_predictions: DataFrame, flower_samples: DataFrame) -> Dat
     return joined.select("sample_id", *flowers.FEATURES, "site", key.alias("sheet_idx"))
 
 
-def tune(example_train_x: DataFrame, lr: float) -> DataFrame:
-    return example_train_x.select("sample_id").withColumn("learning_rate", F.lit(float(lr)))
+def tune_step(labels_path: str, parameters: dict):
+    """A step that trains the example classifier with another learning rate; the split step stores the labels at ``labels_path``."""
 
+    def tune(example_train_x: DataFrame, lr: float) -> DataFrame:
+        labels = tbl.read_table(example_train_x.sparkSession, labels_path)
+        return flowers.train_model(example_train_x, labels, {**parameters, "example_learning_rate": lr})
 
-def step_functions(proot: str) -> dict:
-    """Function name in the flow -> step function."""
+    return tune
+
+
+def step_functions(proot: str, parameters: dict | None = None) -> dict:
+    """Function name in the flow -> step function, for a project with these parameters."""
     return {
         "conform_receipts": conform_receipts,
         "stack_budgets": stack_budgets,
@@ -151,7 +158,7 @@ def step_functions(proot: str) -> dict:
         "predict": predict,
         "report_accuracy": report_accuracy_step(f"{proot}/{AUDIT_TABLE}"),
         "by_species": by_species,
-        "tune": tune,
+        "tune": tune_step(f"{proot}/example_train_y", parameters or {}),
     }
 
 
@@ -189,23 +196,49 @@ def clear_project_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return clear(spark, root, objs, zones, EXCLUDED_FROM_RESET)
 
 
-def run_project_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deploy both projects and run all their steps in dependency order, storing every output."""
-    root = fresh_dir(spark, "run")
-    deploy_projects(spark, data_dir, root)
+def run_deployed(spark: SparkSession, data_dir: str, root: str, only_changed: bool = False) -> DataFrame:
+    """Run the steps of both deployed projects in dependency order, all or those with changed inputs."""
     reports = []
     for project in (SHOP_PROJECT, FLOWER_PROJECT):
-        proot = project_root(root, project)
-        rep = run_project(spark, root, project, step_functions(proot), params(spark, data_dir, project))
+        parameters = params(spark, data_dir, project)
+        functions = step_functions(project_root(root, project), parameters)
+        rep = run_project(spark, root, project, functions, parameters, only_changed)
         reports.append(rep.withColumn("project", F.lit(project)))
     out = reports[0].unionByName(reports[1])
     return out.select("project", "node_name", "level", "output_name", "status", "detail", "n_rows")
 
 
+def run_project_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy both projects and run all their steps in dependency order, storing every output."""
+    root = fresh_dir(spark, "run")
+    deploy_projects(spark, data_dir, root)
+    return run_deployed(spark, data_dir, root)
+
+
+def run_before_new_prices(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Deploy and run both projects with the price lists that had arrived by the last run's cutoff."""
+    deploy_projects(spark, data_dir, root)
+    ingest(spark, project_catalog(spark, data_dir), ["price_lists"], raw_sources(spark, data_dir), project_root(root, SHOP_PROJECT), until=LAST_RUN_CUTOFF)
+    run_deployed(spark, data_dir, root)
+
+
+def take_in_new_prices(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Add the later price lists and rerun the steps that depend on them; one row per step."""
+    catalog, sources = project_catalog(spark, data_dir), raw_sources(spark, data_dir)
+    ingest_new_deliveries(spark, catalog, ["price_lists"], sources, project_root(root, SHOP_PROJECT), since=LAST_RUN_CUTOFF)
+    report = run_deployed(spark, data_dir, root, only_changed=True)
+    return report.groupBy("project", "node_name").agg(F.bool_or(F.col("status") != "unchanged").alias("reran"))
+
+
+def rerun_after_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both projects, let new price lists arrive, and tell which steps had to run again."""
+    root = fresh_dir(spark, "rerun")
+    run_before_new_prices(spark, data_dir, root)
+    return take_in_new_prices(spark, data_dir, root)
+
+
 def step_without_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the shop project's output-less audit step over its stored inputs; return the audit it wrote."""
-    from tablestage.sources.ingest import ingest
-
     root = fresh_dir(spark, "audit")
     flow = table(spark, data_dir, "flow_nodes").where(
         (F.col("project") == SHOP_PROJECT) & (F.col("pipeline") == "__default__") & (F.trim("func_name") == "audit_log")

@@ -125,6 +125,7 @@ def run_step(
     params: Mapping[str, Any] | None = None,
     format: str = "parquet",
     extra_tables: Mapping[str, DataFrame] | None = None,
+    lenient_params: bool = False,
 ) -> list[tuple[str, str, int]]:
     """Read stored inputs under ``root``, apply the step, and store every output.
 
@@ -137,7 +138,7 @@ def run_step(
     for name in inputs:
         if input_kind(name) == "dataset" and name not in tables:
             tables[name] = tbl.read_table(spark, f"{root}/{name}")
-    outs = apply_step(func, inputs, outputs, tables, params)
+    outs = apply_step(func, inputs, outputs, tables, params, lenient_params)
     sheet_outputs = set(getattr(func, "sheet_outputs", ()))
     report = []
     for name in outputs:

@@ -4,7 +4,8 @@ Deployment provisions every dataset of a project as an empty stored table
 (or folder), writes one runnable job spec per step (with its dependency
 level), records zones for the outputs of zone pipelines, and optionally
 ingests the raw inputs found in the catalog. Running the project executes
-the job specs level by level with ``run_step``. Resetting removes what a
+the job specs level by level with ``run_step``, all of them or only those
+whose inputs have changed since they last ran. Resetting removes what a
 deployment made, sparing excluded names.
 
 A project is small configuration (tens of steps); its datasets' rows never
@@ -13,9 +14,11 @@ pass through the driver.
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +26,13 @@ from pyspark.sql import functions as F
 from tablestage.operators import storage
 from tablestage.operators import tables as tbl
 from tablestage.operators.parallel import run_all
-from tablestage.operators.steps import BindingError, run_step
+from tablestage.operators.steps import BindingError, bind_inputs, input_kind, run_step
 from tablestage.plans.project import FOLDER_DATASETS, ZONE_PIPELINES, project_datasets, project_zones, step_run_order, steps
 from tablestage.sources.ingest import IngestSources, ingest
 
 log = logging.getLogger(__name__)
 JOBS_TABLE = "_jobs"
+RUNS_FOLDER = "_runs"
 ZONES_TABLE = "_zones"
 
 
@@ -116,17 +120,49 @@ def clear(spark: SparkSession, root: str, deployed: list[tuple[str, str, str]],
     return spark.createDataFrame(out, "project string, name string, object_kind string, action string, n_rows_after bigint")
 
 
+def _versions(spark: SparkSession, proot: str, names: Sequence[str]) -> dict[str, str | None]:
+    """The current version of each stored table, None where there is none."""
+    records = {name: tbl.read_record(spark, f"{proot}/{name}") for name in names}
+    return {name: rec and rec.version for name, rec in records.items()}
+
+
+def _run_path(proot: str, node_name: str) -> str:
+    return f"{proot}/{RUNS_FOLDER}/{quote(node_name, safe='')}.json"
+
+
+def _inputs_now(spark: SparkSession, proot: str, inputs: Sequence[str], params: dict[str, Any]) -> dict[str, Any]:
+    """What a step would read now: versions of its tables and values of its parameters."""
+    tables = [i for i in inputs if input_kind(i) == "dataset"]
+    bound = bind_inputs([i for i in inputs if i not in tables], {}, params, lenient_params=True)
+    return {"tables": _versions(spark, proot, tables), "params": json.loads(json.dumps(bound, sort_keys=True, default=str))}
+
+
+def is_current(spark: SparkSession, proot: str, node_name: str, inputs: Sequence[str], params: dict[str, Any]) -> bool:
+    """Whether a step's last run read just what it would read now and its outputs are still those it stored."""
+    text = storage.read_small_text(spark, _run_path(proot, node_name))
+    if text is None:
+        return False
+    run = json.loads(text)
+    return run["inputs"] == _inputs_now(spark, proot, inputs, params) and run["outputs"] == _versions(spark, proot, list(run["outputs"]))
+
+
 def run_project(
     spark: SparkSession,
     root: str,
     project: str,
     functions: Mapping[str, Callable],
     params: dict[str, Any],
+    only_changed: bool = False,
 ) -> DataFrame:
     """Run a deployed project's job specs level by level; one row per step and stored output.
 
     A step whose function or inputs cannot be bound fails alone and its
-    downstream steps are skipped; the report says which and why.
+    downstream steps are skipped; the report says which and why. Every run
+    leaves a note of the table versions and parameters it read. With
+    ``only_changed``, steps that would read the same again are reported as
+    ``unchanged`` and their outputs stay as they are; a changed table thus
+    reruns the steps that read it and, through their new outputs, all that
+    depend on them. A step that stopped midway has no note and runs again.
     """
     proot = project_root(root, project)
     jobs = tbl.read_raw(spark, f"{proot}/{JOBS_TABLE}").collect()
@@ -136,7 +172,12 @@ def run_project(
     def run_one(job, func):
         real_outputs = [o for o in job.outputs if not o.endswith("_dummy_output")]
         try:
-            return run_step(spark, proot, func, list(job.inputs), real_outputs, params), None
+            # Noted before the tables are read: one that changes meanwhile makes the step run again next time.
+            inputs = _inputs_now(spark, proot, job.inputs, params)
+            stored = run_step(spark, proot, func, list(job.inputs), real_outputs, params, lenient_params=True)
+            note = {"inputs": inputs, "outputs": _versions(spark, proot, real_outputs)}
+            storage.write_small_text(spark, _run_path(proot, job.node_name), json.dumps(note))
+            return stored, None
         except (BindingError, tbl.TableError, KeyError, ValueError) as exc:
             return None, str(exc)
 
@@ -157,6 +198,9 @@ def run_project(
                 failed_outputs.update(job.outputs)
                 report.append((job.node_name, job.level, None, "failed", f"no function {job.func!r}", None))
                 continue
+            if only_changed and is_current(spark, proot, job.node_name, job.inputs, params):
+                report.append((job.node_name, job.level, None, "unchanged", "same inputs as before", None))
+                continue
             runnable.append((job, func))
         outcomes = run_all([lambda job=job, func=func: run_one(job, func) for job, func in runnable])
         for (job, _), (stored, error) in zip(runnable, outcomes):

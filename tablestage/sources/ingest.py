@@ -148,7 +148,8 @@ def ingest_new_deliveries(
     """Bring stored line-based tables up to date with deliveries arriving at or after ``since``.
 
     Only new deliveries are read. A path delivered again replaces all of its
-    earlier rows; files not delivered again keep theirs. Where new files bring
+    earlier rows; files not delivered again keep theirs. A table without new
+    deliveries is not written. Where new files bring
     another column or values that need a wider type, the entry's table is
     loaded anew from all current deliveries. Returns per entry the new paths,
     the replaced paths and the stored row count.
@@ -167,6 +168,9 @@ def ingest_new_deliveries(
         counts = new_paths.join(old_paths.withColumn("old", F.lit(True)), "file_path", "left").agg(
             F.count_if(F.col("old").isNull()).alias("new_files"), F.count_if(F.col("old")).alias("replaced_files")
         ).first()
+        if not counts.new_files and not counts.replaced_files:
+            report.append((name, 0, 0, tbl.read_record(spark, path).n_rows))
+            continue
         if new_rows is None:
             merged, _ = entry_rows(spark, catalog, name, sources)
         else:
