@@ -7,17 +7,21 @@ back and transform sheet sets with the library's sheet operators.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablestage.functions.codecs import q
 from tablestage.jobs.common import SHOP_PROJECT, params, table
 from tablestage.operators import tables as tbl
 from tablestage.operators.sheets import SHEET_KEY, sheet_key_text, sheet_keys, split_sheets, stack_sheets, stringify_nulls
 from tablestage.operators.ranking import row_number_within
-from tablestage.operators.steps import run_step, sheet_outputs
+from tablestage.operators.steps import fold_sheets, run_step, sheet_outputs
 from tablestage.operators.storage import fresh_dir
-from tablestage.sources.workbooks import scan_workbooks, schema_drift, sheet_inventory
+from tablestage.sources.workbooks import every_column, scan_workbooks, schema_drift, sheet_inventory, stack_every_column
 from tablestage.sources.xlsx import cells_of_files
 
 BUDGET_SCHEMA = T.StructType(
@@ -192,6 +196,58 @@ def summarise_budget_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tbl.read_raw(spark, out_path).select(SHEET_KEY, "n_rows", "n_big", "big_total", "last_booked")
 
 
+# The spread and the trend of a sheet's amounts, as a function in three steps (see ``fold_sheets``). A state holds the
+# number of rows, the means of amount and day, and the sums of squares and products around them.
+TREND_STATE = "n bigint, amount double, day double, aa double, dd double, ad double, first double, last double"
+
+
+def amount_state(rows: pd.DataFrame) -> pd.DataFrame:
+    usable = rows[np.isfinite(rows["amount"].astype(float)) & rows["booked_on"].notna()]
+    amount = usable["amount"].astype(float)
+    day = (pd.to_datetime(usable["booked_on"]) - pd.Timestamp("1970-01-01")).dt.days.astype(float)
+    n, a, d = len(usable), amount.mean() if len(usable) else 0.0, day.mean() if len(usable) else 0.0
+    squares = ((amount - a) ** 2).sum(), ((day - d) ** 2).sum(), ((amount - a) * (day - d)).sum()
+    return pd.DataFrame([(n, a, d, *squares, day.min(), day.max())], columns=TREND_STATE.replace(",", "").split()[::2])
+
+
+def merge_amount_states(states: pd.DataFrame) -> pd.DataFrame:
+    n = states["n"].sum()
+    a, d = ((states["n"] * states[c]).sum() / max(n, 1) for c in ("amount", "day"))
+    off_a, off_d = states["amount"] - a, states["day"] - d
+    sums = [(states[c] + states["n"] * x * y).sum() for c, x, y in (("aa", off_a, off_a), ("dd", off_d, off_d), ("ad", off_a, off_d))]
+    return pd.DataFrame([(n, a, d, *sums, states["first"].min(), states["last"].max())], columns=states.columns[: len(TREND_STATE.split(","))])
+
+
+def amount_trend(state: pd.DataFrame) -> pd.DataFrame:
+    s = state.iloc[0]
+    n = int(s["n"])
+    stddev = np.sqrt(s["aa"] / (n - 1)) if n > 1 else None
+    slope = s["ad"] / s["dd"] if n and s["first"] < s["last"] else None
+    return pd.DataFrame({"n": [n], "mean": [s["amount"] if n else None], "stddev": [stddev], "slope": [slope]})
+
+
+def sheet_amount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, spread and trend of every budget sheet's amounts, by a function that may see a sheet in pieces."""
+    path = store_budget_sheet_set(spark, data_dir)
+    sheets = tbl.read_raw(spark, path).select(SHEET_KEY, "amount", "booked_on")
+    schema = "n bigint, mean double, stddev double, slope double"
+    found = fold_sheets(sheets, amount_state, merge_amount_states, amount_trend, TREND_STATE, schema)
+    return found.withColumnRenamed(SHEET_KEY, "sheet_key")
+
+
+def stack_budget_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack all sheets of all workbooks with every column into one stored sheet set; a row for each of its columns."""
+    cells = workbook_cells(spark, data_dir)
+    columns = every_column(cells)
+    path = fresh_dir(spark, "stacked_books")
+    rec = tbl.write_table(stack_every_column(cells, columns), path, kind="sheets")
+    stack = tbl.read_raw(spark, path)
+    filled = stack.agg(*[F.count(q(f.name)) for f in rec.schema.fields]).first()
+    n_sheets = {**{c.name: c.n_sheets for c in columns}, SHEET_KEY: cells.select("workbook_id", "sheet").distinct().count()}
+    rows = [(f.name, f.dataType.simpleString().upper(), n_sheets[f.name], rec.n_rows, n) for f, n in zip(rec.schema.fields, filled)]
+    return spark.createDataFrame(rows, "column_name string, data_type string, n_sheets bigint, n_rows bigint, n_filled bigint")
+
+
 @sheet_outputs("big_budget")
 def split_big_budget(budget: DataFrame, min_amount: float):
     """Two outputs: the rows with amount >= min_amount (a sheet set) and row counts per sheet."""
@@ -351,3 +407,15 @@ def scan_catalog_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+SHEET_TREND_SQL = """
+WITH r AS (
+  SELECT coalesce(sheet_idx, 'nan') AS sheet_key, amount AS a, booked_on - DATE '1970-01-01' AS d,
+         (amount IS NOT NULL AND isfinite(amount) AND booked_on IS NOT NULL) AS ok
+  FROM budget_sheets
+)
+SELECT sheet_key, count(*) FILTER (ok)::BIGINT AS n, avg(a) FILTER (ok) AS mean,
+       CASE WHEN count(*) FILTER (ok) > 1 THEN stddev_samp(a) FILTER (ok) END AS stddev,
+       CASE WHEN count(DISTINCT d) FILTER (ok) > 1 THEN regr_slope(a, d) FILTER (ok) END AS slope
+FROM r GROUP BY sheet_key
+"""

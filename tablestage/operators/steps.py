@@ -13,6 +13,8 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,3 +201,52 @@ def map_sheets(
 
     ship_package(df.sparkSession)
     return keyed.groupBy(q(key)).applyInPandas(run, schema)
+
+
+#: Sheets whose states one task keeps before it passes them on.
+STATES_PER_TASK = 1000
+
+
+def fold_sheets(
+    df: DataFrame,
+    partial: Callable,
+    merge: Callable,
+    finish: Callable,
+    state_schema: str,
+    schema: str,
+    key: str = SHEET_KEY,
+    null_token: str = "nan",
+) -> DataFrame:
+    """Apply a function to each whole sheet of a sheet set, however large the sheets are.
+
+    The function comes in three pandas steps. ``partial(rows)`` reduces some of a sheet's rows to a state of one
+    row in ``state_schema``, ``merge(states)`` turns several states into one, and ``finish(state)`` gives the sheet's
+    result in ``schema``. Rows are reduced where they are read; only states are shuffled, one per sheet and task. The
+    result must not depend on how a sheet was cut. The key column (as text, a null key as ``null_token``) comes first.
+    """
+    rows = df.select(sheet_key_text(df, key, null_token).alias("_sheet_key"), *[q(c) for c in df.columns if c != key])
+
+    def keyed(states: dict):
+        for name, state in states.items():
+            yield state.assign(_sheet_key=name)
+
+    def reduce_rows(batches):
+        states: dict = {}
+        for batch in batches:
+            for name, part in batch.groupby("_sheet_key", sort=False):
+                state = partial(part.drop(columns="_sheet_key"))
+                states[name] = state if name not in states else merge(pd.concat([states[name], state], ignore_index=True))
+            if len(states) > STATES_PER_TASK:
+                yield from keyed(states)
+                states = {}
+        yield from keyed(states)
+
+    def combine(name, states):
+        state = states.drop(columns="_sheet_key")
+        out = finish(merge(state) if len(state) > 1 else state)
+        out.insert(0, key, name[0])
+        return out
+
+    ship_package(df.sparkSession)
+    states = rows.mapInPandas(reduce_rows, f"_sheet_key string, {state_schema}")
+    return states.groupBy("_sheet_key").applyInPandas(combine, f"`{key}` string, {schema}")

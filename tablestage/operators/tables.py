@@ -439,8 +439,8 @@ def convert_format(spark: SparkSession, src: str, dst: str, format: str) -> Tabl
 def migrate_format(spark: SparkSession, path: str, format: str) -> tuple[int, int, bool, str]:
     """Rewrite the table at ``path`` in ``format`` and update its record, keeping rows, schema and kind.
 
-    The new version is compared with the old one (as multisets of rows)
-    before the old version is released. Returns (n_before, n_after, same_rows, kind).
+    The new version is compared with the old one by ``checksum``, which shuffles
+    no rows, before the old version is released. Returns (n_before, n_after, same_rows, kind).
     """
     rec = read_record(spark, path)
     if rec is None:
@@ -449,11 +449,26 @@ def migrate_format(spark: SparkSession, path: str, format: str) -> tuple[int, in
     new = write_table(before, path, format=format, **_layout(rec), replace_self=True, release_previous=False)
     after = read_raw(spark, path)
     n_before = rec.n_rows if rec.n_rows is not None else before.count()
-    same = same_rows(before, after)
+    same = checksum(before) == checksum(after)
     release_version(spark, path, rec)
     return n_before, new.n_rows, same, rec.kind
 
 
+def checksum(df: DataFrame) -> tuple[int, int, int]:
+    """The number of rows and two sums over their hashes: equal for equal rows in any order, repeated rows counted each time.
+
+    Values are hashed as text, so a table keeps its checksum in every format; a text \\N equals null.
+    """
+    text = to_text(df)
+    cells = [F.concat(F.lit("="), F.when(q(c) != "\\N", q(c))) for c in text.columns]
+    # A hash passes over nulls, so each is given a text that no value has.
+    cells = [F.coalesce(c, F.lit("")) for c in cells]
+    # Sums are decimals, since whole numbers of 64 bits would overflow.
+    total = lambda seed: F.coalesce(F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(20,0)")), F.lit(0))
+    n, first, second = text.agg(F.count(F.lit(1)), total(1), total(2)).first()
+    return n, int(first), int(second)
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
     """Whether two DataFrames hold the same multiset of rows (compared as text; a text \\N equals null)."""
     def norm(df: DataFrame) -> DataFrame:

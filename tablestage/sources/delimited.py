@@ -68,11 +68,14 @@ def tolerant_select(cells: str, fields: list[tuple[str, T.DataType]], max_extra:
     ]
 
 
-def infer_column_types(cells: DataFrame) -> DataFrame:
-    """Infer a type per (entry_name, position) from non-null cell text, as a CSV loader with inference would.
+#: Candidate types in the order in which they are tried, with the count of cells that do not fit.
+TYPE_COUNTS = {"INT": "not_int", "BIGINT": "not_big", "DOUBLE": "not_dbl", "DATE": "not_date", "TIMESTAMP": "not_ts"}
+
+
+def type_counts(cells: DataFrame, by: list[str]) -> DataFrame:
+    """Per group of cells how many there are (``n``, nulls left out) and how many do not fit each candidate type.
 
-    ``cells`` has entry_name, position and value. One aggregation pass counts,
-    per column, the cells that fail each candidate type.
+    Such counts of several deliveries add up to those of all of them, in any order.
     """
     v = F.col("value")
     is_int = v.rlike(INTEGER_PATTERN) & F.regexp_replace(v, r"^\+", "").try_cast("int").isNotNull()
@@ -80,7 +83,7 @@ def infer_column_types(cells: DataFrame) -> DataFrame:
     is_dbl = v.rlike(NUMBER_PATTERN)
     is_date = v.rlike(ISO_DATE_PATTERN) & v.try_cast("date").isNotNull()
     is_ts = (v.rlike(ISO_TIMESTAMP_PATTERN) | v.rlike(ISO_DATE_PATTERN)) & v.try_cast("timestamp_ntz").isNotNull()
-    agg = cells.where(v.isNotNull()).groupBy("entry_name", "position").agg(
+    return cells.where(v.isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(~is_int).alias("not_int"),
         F.count_if(~is_big).alias("not_big"),
@@ -88,13 +91,19 @@ def infer_column_types(cells: DataFrame) -> DataFrame:
         F.count_if(~is_date).alias("not_date"),
         F.count_if(~is_ts).alias("not_ts"),
     )
-    dtype = (
-        F.when(F.col("n").isNull() | (F.col("n") == 0), "STRING")
-        .when(F.col("not_int") == 0, "INT")
-        .when(F.col("not_big") == 0, "BIGINT")
-        .when(F.col("not_dbl") == 0, "DOUBLE")
-        .when(F.col("not_date") == 0, "DATE")
-        .when(F.col("not_ts") == 0, "TIMESTAMP")
-        .otherwise("STRING")
-    )
-    return agg.select("entry_name", "position", dtype.alias("data_type"))
+
+
+def counted_type(prefix: str = "") -> Column:
+    """The first candidate type that all counted cells fit, else STRING; null where no cell was counted."""
+    fits = F.lit("STRING")
+    for name, count in reversed(TYPE_COUNTS.items()):
+        fits = F.when(F.col(prefix + count) == 0, name).otherwise(fits)
+    return F.when(F.col(prefix + "n") > 0, fits)
+
+
+def infer_column_types(cells: DataFrame) -> DataFrame:
+    """Infer a type per (entry_name, position) from non-null cell text, as a CSV loader with inference would.
+
+    ``cells`` has entry_name, position and value.
+    """
+    return type_counts(cells, ["entry_name", "position"]).select("entry_name", "position", counted_type().alias("data_type"))

@@ -8,6 +8,7 @@ a per-row aggregation, so no workbook or sheet is ever gathered whole.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,6 +112,58 @@ def scan_workbooks(cells: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+@dataclass
+class StackedColumn:
+    """A column of stacked sheets, and how many sheets have it."""
+
+    name: str
+    dtype: T.DataType
+    n_sheets: int
+
+
+def _named_cells(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns of each sheet (of equal names the first counts), and the sheets' other cells with their column's name.
+
+    Cells with an error and number cells without a number are null.
+    """
+    heads = header_columns(cells).where(~F.col("header").isin("", SHEET_KEY)).groupBy("workbook_id", "sheet", "header").agg(F.min("col_idx").alias("col_idx"))
+    bad = (F.col("cell_type") == ERROR_CELL) | ((F.col("cell_type") == "n") & _number(F.col("value")).isNull())
+    data = cells.where("row_idx >= 1").withColumn("value", F.when(~bad, F.col("value")))
+    return heads, data.join(heads, ["workbook_id", "sheet", "col_idx"], "left")
+
+
+def every_column(cells: DataFrame) -> list[StackedColumn]:
+    """Every column that any sheet has, with the type that all of its cells fit; only names and types reach the driver."""
+    heads, named = _named_cells(cells)
+    number, value = F.col("cell_type") == "n", F.col("value")
+    whole = number & cell_as(value, F.col("cell_type"), T.LongType()).isNotNull()
+    counts = named.where("value is not null").groupBy("header").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(whole).alias("whole"), F.count_if(number).alias("numbers"), F.count_if(F.col("cell_type") == BOOLEAN_CELL).alias("truths")
+    )
+    columns = heads.groupBy("header").agg(F.count(F.lit(1)).alias("n_sheets"), F.min("col_idx").alias("position")).join(counts, "header", "left")
+
+    def dtype(r):
+        kinds = ((r.whole, T.LongType()), (r.numbers, T.DoubleType()), (r.truths, T.BooleanType()))
+        return next((t for n, t in kinds if r.n and n == r.n), T.StringType())
+
+    return [StackedColumn(r.header, dtype(r), r.n_sheets) for r in columns.orderBy("position", "header").collect()]
+
+
+def stack_every_column(cells: DataFrame, columns: list[StackedColumn]) -> DataFrame:
+    """All rows of all sheets in one table with all ``columns``, tagged by sheet name.
+
+    One pass over the cells, however many sheets and layouts there are: a row's cells are gathered as a map from
+    column name to text, from which each column takes its own.
+    """
+    _, named = _named_cells(cells)
+    # Copies of a cell are one entry; cells without a named column only make their row exist.
+    entry = F.when(F.col("header").isNotNull() & F.col("value").isNotNull(), F.struct("header", "value"))
+    rows = named.groupBy("workbook_id", "sheet", "row_idx").agg(F.map_from_entries(F.collect_set(entry)).alias("cells"))
+    kind = {T.LongType(): "n", T.DoubleType(): "n", T.BooleanType(): BOOLEAN_CELL, T.StringType(): "s"}
+    typed = [cell_as(F.try_element_at("cells", F.lit(c.name)), F.lit(kind[c.dtype]), c.dtype).alias(c.name) for c in columns]
+    return rows.select(*typed, F.col("sheet").alias(SHEET_KEY))
+
+
 def sheet_inventory(cells: DataFrame) -> DataFrame:
     """Per (workbook_id, sheet): header columns, data rows, data cells and error cells."""
     data = F.col("row_idx") >= 1
