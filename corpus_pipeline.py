@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestage.llm import byte_bpe, decontamination, importance_sampling, line_chunks, simhash_groups
-from tablestage.llm.text import stored, table
+from tablestage.llm.text import stored, table, with_others_aside
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents sampled by their importance for text like that labelled good."""
-    return importance_sampling.resample(docs, table(spark, data_dir, "labels")).select(docs.columns)
+    labels = table(spark, data_dir, "labels")
+    return with_others_aside(docs, lambda d: importance_sampling.resample(d, labels))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one has; ``n_chars`` follows the text."""
-    cleaned = line_chunks.remove_repeated_passages(docs)
+    cleaned = with_others_aside(docs, line_chunks.remove_repeated_passages)
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumn("n_chars", F.coalesce(length, "n_chars")).select(docs.columns)
 
@@ -33,11 +34,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which no benchmark item is found."""
-    return decontamination.without_contaminated(docs, table(spark, data_dir, "benchmark"))
+    benchmark = table(spark, data_dir, "benchmark")
+    return with_others_aside(docs, lambda d: decontamination.without_contaminated(d, benchmark))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with whether they decode to its text again."""
+    """Token ids of every document, with whether they decode to its text again; columns with the names of the results are replaced."""
+    docs = docs.drop("token_ids", "decoded", "n_tokens", "round_trip")
     path = byte_bpe.default_ranks()
     # Stored in between, so encoders and decoders do not fill the workers' memory at the same time.
     coded = stored(byte_bpe.encode(docs, path), "token-ids")

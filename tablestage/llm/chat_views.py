@@ -22,6 +22,11 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_ROW = 256
 
 
+def _said(text: Column) -> Column:
+    """A text in which turn marks are broken up, so that it cannot begin or end a turn."""
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "< |")
+
+
 def _header(own: Column, system: Column) -> Column:
     name = F.concat(F.lit("user name="), F.col("speaker"))
     return F.concat(F.lit(START), F.when(system, "system").when(own, "assistant").otherwise(name), F.lit("\n"))
@@ -36,14 +41,14 @@ def perspective_views(
     ``(start, length)``, in code points of ``text``, that the model should learn: the assistant's words with
     their end mark. Turns are ordered by ``turn``, nulls last; turns that tie are ordered by speaker and text, and repeated
     rows are repeated turns. A null speaker is called ``unknown``, null text is empty, and rows with a null ``conv_id``
-    form one conversation. A conversation with system turns only has no participant and gives no row.
+    form one conversation. Turn marks inside a text or a name are broken up by a space, and a name is one line. A conversation with system turns only has no participant and gives no row.
     """
     named = turns.select(
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_key"),
         "conv_id",
         "turn",
-        F.coalesce(F.col(speaker), F.lit("unknown")).alias("speaker"),
-        text_or_empty(F.col("text")).alias("said"),
+        F.translate(_said(F.coalesce(F.col(speaker), F.lit("unknown"))), "\r\n", "  ").alias("speaker"),
+        _said(text_or_empty(F.col("text"))).alias("said"),
     )
     order = [F.col("turn").asc_nulls_last(), F.col("speaker"), F.col("said")]
     placed = row_number_within(named, ["conv_key"], order, "place")

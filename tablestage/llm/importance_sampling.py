@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablestage.llm.text import flat, let, small_batches, stored, table, text_or_empty
+from tablestage.llm.text import flat, let, small_batches, stored, table, text_or_empty, with_others_aside
 from tablestage.operators.shipping import ship_package
 
 #: Hash buckets of the n-gram models. Only those that tell against a text reach the driver.
@@ -132,19 +132,22 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, max_label
 
     ``k`` rows are drawn; by default as many as are more likely good than not. Rows that tie exactly at the cut
     (repeated ``doc_id`` and text) are kept together. Null text is empty text, which gives no evidence against it.
-    Without usable labels every row has the same weight.
+    Without usable labels every row has the same weight. A column ``log_weight`` of ``docs`` is replaced.
     """
+    return with_others_aside(docs, lambda d: _resampled(d, labels, k, max_labelled, seed), "log_weight")
+
+
+def _resampled(docs: DataFrame, labels: DataFrame, k: int | None, max_labelled: int, seed: int) -> DataFrame:
     known = stored(good_labels(labels, max_labelled), "labelled")
     ratios = ratio_model(docs.select("doc_id", "text"), known)
-    clash = ("evidence", "log_weight", "draw")
-    scored = stored(with_evidence(docs.drop(*clash), ratios), "evidence")
+    scored = stored(with_evidence(docs, ratios), "evidence")
     seen = scored.select("doc_id", "evidence").join(F.broadcast(known), "doc_id").select("evidence", "good").toPandas()
     base, slope = fit_log_odds(seen["evidence"].to_numpy(float), seen["good"].to_numpy(float))
     uniform = (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighted = scored.withColumn("log_weight", F.lit(base) + F.lit(slope) * F.col("evidence"))
     drawn = weighted.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
     wanted = weighted.where("log_weight > 0").count() if k is None else k
-    return drawn.where(F.col("draw") >= gumbel_cut(drawn, wanted)).drop("evidence", "draw")
+    return drawn.where(F.col("draw") >= gumbel_cut(drawn, wanted))
 
 
 def sampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

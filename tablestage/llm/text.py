@@ -60,6 +60,19 @@ def shingle_hashes(word_list: Column, size: int) -> Column:
     return let(word_list, hashed)
 
 
+def with_others_aside(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *new: str) -> DataFrame:
+    """``work(docs)`` with all columns of ``docs``, whatever names ``work`` uses for its own columns.
+
+    ``work`` sees ``doc_id``, ``text`` and one column ``others`` with the rest. Its columns ``new`` are returned as well and
+    replace those of the same name.
+    """
+    own = ("doc_id", "text")
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in own])
+    done = work(docs.select(*own, others.alias("others")))
+    kept = [F.col(c) if c in own else F.col("others").getField(c).alias(c) for c in docs.columns if c not in new]
+    return done.select(*kept, *new)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 

@@ -60,9 +60,10 @@ def matching_rule(name: Column, where: Column, rules: Sequence[Rule]) -> Column:
 def listed(urls: DataFrame, key: str, listing: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
     """``urls`` with the boolean ``listed``: whether the text in column ``key`` is in the one column of ``listing``.
 
-    Rows and other columns of ``urls`` are kept as they are. Null is never listed; nulls and repeats in the listing
+    Rows and other columns of ``urls`` are kept as they are; a column ``listed`` is replaced. Null is never listed; nulls and repeats in the listing
     do not matter.
     """
+    urls = urls.drop("listed")
     keys = listing.toDF("listed_key").dropna().distinct()
     clear, hits = split_by_filter(urls, key, keys, max_blocks)
     checked = hits.join(keys, hits[key] == keys["listed_key"], "left")
