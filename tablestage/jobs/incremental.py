@@ -65,7 +65,7 @@ def refresh_touched_days(spark: SparkSession, data_dir: str, totals_path: str, s
     seen = conformed.join(days, "sold_date", "left_semi").select(*RECEIPT_KEY).distinct()
     primary = primary_lines(conformed.join(seen, RECEIPT_KEY, "left_semi")).join(days, "sold_date", "left_semi")
     fresh = day_totals(primary)
-    stored = tbl.read_raw(spark, totals_path).select("store", "sold_date", F.lit(True).alias("was_present"))
+    stored = tbl.read_partitions(spark, totals_path, days).select("store", "sold_date", F.lit(True).alias("was_present"))
     refreshed = fresh.join(touched, ["store", "sold_date"], "left_semi").join(stored, ["store", "sold_date"], "left")
     out = refreshed.select(
         "store", "sold_date", F.col("n_lines").cast("bigint"), "gross", F.coalesce("was_present", F.lit(False)).alias("was_present")

@@ -54,14 +54,12 @@ def take_back(delivered: DataFrame, lines_path: str, totals_path: str, since: dt
     now = changes.where("again is not null").select("again.store", "again.sold_date", F.lit(0).alias("removed"), restored.alias("restored"))
     groups = was.unionByName(now).groupBy("store", "sold_date").agg(F.sum("removed").alias("n_removed"), F.sum("restored").alias("n_restored"))
     days = groups.select("sold_date").distinct()
-    dates = [r.sold_date for r in days.collect()]  # bounded by the calendar; named, so that only their folders are read
-    if dates:
-        rest = stored.where(F.col("sold_date").isin(dates) & ~faulty)
+    if not changes.isEmpty():
+        rest = tbl.read_partitions(spark, lines_path, days).where(~faulty)
         lines = rest.unionByName(changes.where("again is not null").select("again.*"))
         tbl.overwrite_partitions(line_totals(lines), totals_path, touched=days)
         tbl.overwrite_partitions(lines, lines_path, touched=days)
-    totals = tbl.read_raw(spark, totals_path).where(F.col("sold_date").isin(dates))
-    return groups.join(totals, ["store", "sold_date"], "left").select(
+    return groups.join(tbl.read_partitions(spark, totals_path, days), ["store", "sold_date"], "left").select(
         "store", "sold_date", "n_removed", "n_restored",
         F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("gross", F.lit(0.0)).alias("gross"),
     )

@@ -328,6 +328,16 @@ def overwrite_partitions(
     return record
 
 
+def read_partitions(spark: SparkSession, path: str, values: DataFrame) -> DataFrame:
+    """The rows of the partitions that ``values`` lists (a column for each partition column); other folders are not even listed."""
+    rec = read_record(spark, path)
+    if rec is None or rec.folders is None:
+        raise TableError(f"{path!r} is not a partitioned stored table")
+    wanted = _partition_names(values, rec.options["partition_by"].split(","))
+    folders = [f for f in rec.folders if _partition(f) in wanted or unquote(_partition(f)) in wanted]
+    return load_version(spark, path, replace(rec, folders=folders))
+
+
 def release_version(spark: SparkSession, path: str, record: TableRecord) -> None:
     """Remove a superseded version's files, when this process wrote them."""
     if not record.version:

@@ -25,6 +25,8 @@ def test_partition_overwrite_leaves_other_files_alone(spark):
     path = fresh_dir(spark, "days")
     stored = [(i, day) for i, day in enumerate(["a b", "50%", "x=/y", None, "é", "plain", "a b"])]
     tbl.write_table(spark.createDataFrame(stored, "id int, day string"), path, partition_by=["day"])
+    some = spark.createDataFrame([("50%",), (None,), ("absent",)], "day string")
+    assert rows(tbl.read_partitions(spark, path, some)) == [(1, "50%"), (3, None)]
     before = files(path)
     gone = spark.createDataFrame([("50%",), (None,)], "day string")
     rec = tbl.overwrite_partitions(spark.createDataFrame([(9, "x=/y"), (10, "new")], "id int, day string"), path, touched=gone)
