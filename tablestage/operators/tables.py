@@ -455,7 +455,7 @@ def migrate_format(spark: SparkSession, path: str, format: str) -> tuple[int, in
     rec = read_record(spark, path)
     if rec is None:
         raise TableError(f"no stored table at {path!r}")
-    before = load_version(spark, path, rec)
+    before = read_raw(spark, path)
     new = write_table(before, path, format=format, **_layout(rec), replace_self=True, release_previous=False)
     after = read_raw(spark, path)
     n_before = rec.n_rows if rec.n_rows is not None else before.count()

@@ -8,8 +8,8 @@ table complete only after its rows are written. All entries are validated
 before anything is written.
 
 Tables of delimited files keep where every row came from (``_file_path`` and,
-if delivered, ``_line_no``, ``_file_id``, ``_arrived_at``), so a re-delivered file's rows can later be replaced without touching other
-files.
+if delivered, ``_line_no``, ``_file_id``, ``_arrived_at``) and are divided into buckets by file, so a re-delivered file's
+rows can later be replaced without rewriting the table.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tablestage.functions.codecs import q
 from tablestage.operators import tables as tbl
+from tablestage.operators.keyed import replace_groups, write_groups
 from tablestage.operators.parallel import run_all
 from tablestage.operators.sheets import SHEET_KEY
 from tablestage.sources.catalog import CatalogError, entry_format, scan_catalog
-from tablestage.sources.entries import EXTRA_COL, FILE_COL, ORIGIN, delivered_cells, file_cells, typed_table
+from tablestage.sources.entries import ARRIVED_COL, EXTRA_COL, FILE_COL, ORIGIN, delivered_cells, file_cells, typed_table
 from tablestage.sources.lines import current_lines
 from tablestage.sources.workbooks import book_schema, path_cells, scan_workbooks
 
@@ -101,6 +102,13 @@ def entry_rows(spark: SparkSession, catalog: dict[str, dict[str, Any]], name: st
     return sources.tables[name] if given else scan_catalog(spark, catalog, name, sources.base), "table"
 
 
+def _store_rows(rows: DataFrame, path: str, format: str, kind: str, **options) -> tbl.TableRecord:
+    """Store an entry's rows; those of delivered files so that single files can be replaced, where the format allows it."""
+    if ARRIVED_COL in rows.columns and kind == "table" and format not in LINE_FORMATS:
+        return write_groups(rows, path, [FILE_COL], format=format, **options)
+    return tbl.write_table(rows, path, format=format, kind=kind, **options)
+
+
 def ingest(
     spark: SparkSession,
     catalog: dict[str, dict[str, Any]],
@@ -128,7 +136,7 @@ def ingest(
                 if rec is not None:
                     return (name, rec.format, rec.kind, rec.n_rows)
             rows, kind = entry_rows(spark, catalog, name, sources, until=until)
-            rec = tbl.write_table(rows, path, format=format, kind=kind)
+            rec = _store_rows(rows, path, format, kind)
             return (name, rec.format, rec.kind, rec.n_rows)
 
         return run
@@ -148,8 +156,9 @@ def ingest_new_deliveries(
     """Bring stored line-based tables up to date with deliveries arriving at or after ``since``.
 
     Only new deliveries are read. A path delivered again replaces all of its
-    earlier rows; files not delivered again keep theirs. A table without new
-    deliveries is not written. Where new files bring
+    earlier rows; files not delivered again keep theirs, and only the buckets
+    of replaced files are rewritten. A table without new deliveries is not
+    written, and one stored as text is written anew. Where new files bring
     another column or values that need a wider type, the entry's table is
     loaded anew from all current deliveries. Returns per entry the new paths,
     the replaced paths and the stored row count.
@@ -171,11 +180,13 @@ def ingest_new_deliveries(
         if not counts.new_files and not counts.replaced_files:
             report.append((name, 0, 0, tbl.read_record(spark, path).n_rows))
             continue
+        changed, rec = new_paths.withColumnRenamed("file_path", FILE_COL), tbl.read_record(spark, path)
         if new_rows is None:
-            merged, _ = entry_rows(spark, catalog, name, sources)
+            rec = _store_rows(entry_rows(spark, catalog, name, sources)[0], path, rec.format, "table", replace_self=True)
+        elif "buckets" in rec.options:
+            rec = replace_groups(new_rows, changed, path)
         else:
-            kept = stored.join(new_paths.withColumnRenamed("file_path", FILE_COL), FILE_COL, "left_anti")
-            merged = kept.unionByName(new_rows, allowMissingColumns=True)
-        rec = tbl.write_table(merged, path, kind="table", replace_self=True)
+            merged = stored.join(changed, FILE_COL, "left_anti").unionByName(new_rows, allowMissingColumns=True)
+            rec = tbl.write_table(merged, path, format=rec.format, replace_self=True)
         report.append((name, int(counts.new_files), int(counts.replaced_files), rec.n_rows))
     return spark.createDataFrame(report, "entry_name string, new_files bigint, replaced_files bigint, n_rows bigint")

@@ -74,6 +74,24 @@ def test_merges_match_a_plain_version(spark):
     assert rows(tbl.read_raw(spark, f"{path}-orc")) == sorted(current.values(), key=str)
 
 
+def test_all_rows_of_a_key_are_replaced_together(spark):
+    schema = "name string, line int, note string"
+    path = fresh_dir(spark, "groups")
+    current = {f"f{i}": [(f"f{i}", n, "old") for n in range(3)] for i in range(20)}
+    keyed.write_groups(spark.createDataFrame(sum(current.values(), []), schema), path, ["name"], buckets=8)
+    new = {"f3": [("f3", 0, "new"), ("f3", 0, "new")], "f4": [], "g": [("g", 1, None)]}
+    before = files(path)
+    for _ in range(2):
+        df, keys = spark.createDataFrame(sum(new.values(), []), schema), spark.createDataFrame([(k,) for k in new], "name string")
+        rec = keyed.replace_groups(df, keys, path)
+        expected = sum((current | new).values(), [])
+        assert rows(tbl.read_raw(spark, path)) == sorted(expected, key=str) and rec.n_rows == len(expected)
+    assert len(before & files(path)) >= len(before) - 3
+    keyed.replace_groups(df.where("false"), spark.createDataFrame([("absent",)], "name string"), path)
+    assert tbl.migrate_format(spark, path, "orc")[:3] == (len(expected), len(expected), True)
+    assert rows(tbl.read_raw(spark, path)) == sorted(expected, key=str)
+
+
 def test_a_record_is_replaced_in_one_step_on_other_file_systems(spark, tmp_path):
     for text in ("old", "new"):
         (tmp_path / "record.tmp").write_text(text)
