@@ -4,7 +4,8 @@ Every run of words as long as an item is fingerprinted by SimHash over its five-
 more window costs the same whatever its length. Fingerprints are looked up among the items' in four blocks of
 16 bits: two that differ in at most ``radius`` bits must agree in one block up to a quarter of that, and a table marks all
 such values, so none within the radius is missed. What is left is compared by the exact similarity of weighted shingles, in
-which phrases that many items share count less.
+which phrases that many items share count less. An item too long for one window is looked up by its pieces, each of which says
+where the whole item would begin; it is then compared as a whole, like any other.
 
 Items are few beside the documents. They are taken in blocks of bounded size, each of which is sent to all workers;
 documents are read where they lie and never shuffled.
@@ -31,8 +32,10 @@ SIMILARITY = 0.8
 RADIUS = 14
 #: Items of nearly the same length share their windows: lengths are rounded to steps of this ratio.
 LENGTH_STEP = 1.12
-#: Longer items are searched piece by piece.
+#: Longer items are looked up by pieces of this length.
 PIECE_WORDS = 8192
+#: A piece tells where a long item begins to within about so many words.
+ALIGN_WORDS = 512
 #: Words of benchmark items sent to the workers at once.
 BLOCK_WORDS = 5_000_000
 
@@ -84,6 +87,13 @@ def window_marks(sums: np.ndarray, width: int) -> np.ndarray:
     return marks
 
 
+def closest(places: np.ndarray, bits: np.ndarray, gap: int) -> np.ndarray:
+    """Of each run of places no more than ``gap`` apart the index of the first that differs in the fewest bits."""
+    runs = np.cumsum(np.diff(places, prepend=places[:1]) > gap)
+    order = np.lexsort((places, bits, runs))
+    return order[np.unique(runs[order], return_index=True)[1]]
+
+
 class ItemIndex:
     """The items of one block, by window length, with the values near each fingerprint block marked in tables."""
 
@@ -92,7 +102,7 @@ class ItemIndex:
         self.similarity, self.radius = similarity, radius
         near = [v for v in range(1 << 16) if v.bit_count() <= radius // 4]
         self.items = []
-        lengths: dict[int, list[int]] = {}
+        lengths: dict[int, list[tuple[int, int]]] = {}
         self.weights = []
         for i, words in enumerate(items):
             values, counts = np.unique(item_shingles(words), return_counts=True)
@@ -100,12 +110,16 @@ class ItemIndex:
             weights = np.ones(len(values))
             weights[np.searchsorted(values, shared[i][0])] = 1 / shared[i][1]
             self.weights.append(weights)
-            if len(words):
-                lengths.setdefault(self._rounded(len(words)), []).append(i)
+            if len(words) > PIECE_WORDS:
+                # The last piece begins early enough to be as long as the others.
+                starts = {min(at, len(words) - PIECE_WORDS) for at in range(0, len(words), PIECE_WORDS)}
+                lengths.setdefault(PIECE_WORDS, []).extend((i, at) for at in sorted(starts))
+            elif len(words):
+                lengths.setdefault(self._rounded(len(words)), []).append((i, 0))
         self.classes = []
         for length, members in sorted(lengths.items()):
             size = min(SHINGLE_WORDS, length)
-            hashes = [shingles(items[i], size) for i in members]
+            hashes = [shingles(items[i][at : at + PIECE_WORDS], size) for i, at in members]
             marks = np.concatenate([window_marks(bit_sums(h), len(h)) for h in hashes])
             tables = np.zeros((4, 1 << 16), dtype=bool)
             for block in range(4):
@@ -120,7 +134,7 @@ class ItemIndex:
         return round(LENGTH_STEP ** round(np.log(length) / np.log(LENGTH_STEP)))
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, first word, item)`` of windows within the radius of an item's fingerprint.
+        """``(text, first word, item)`` of places where a window is within the radius of a fingerprint of the item.
 
         ``words`` holds several texts one after another, and ``offsets`` where each begins and the last one ends.
         """
@@ -139,12 +153,16 @@ class ItemIndex:
                 for block in (1, 2, 3):
                     possible |= tables[block][blocks[:, block]]
                 at = np.flatnonzero(possible)
-                for item, mark in zip(members, marks, strict=True):
-                    near = start + at[np.bitwise_count(own[at] ^ mark) <= self.radius]
+                for (item, piece), mark in zip(members, marks, strict=True):
+                    bits = np.bitwise_count(own[at] ^ mark)
+                    near, bits = start + at[bits <= self.radius], bits[bits <= self.radius]
                     texts = np.searchsorted(offsets, near, "right") - 1
                     whole = near + length <= offsets[texts + 1]
+                    if self.items[item][0] > PIECE_WORDS:
+                        whole = np.flatnonzero(whole)
+                        whole = whole[closest(near[whole], bits[whole], ALIGN_WORDS)]
                     for text, first in zip(texts[whole].tolist(), near[whole].tolist(), strict=True):
-                        yield text, first, int(item)
+                        yield text, first - int(piece), int(item)
 
     def short_texts(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Like ``candidates``, for texts shorter than an item's window: each is one window as a whole."""
@@ -158,7 +176,7 @@ class ItemIndex:
                     if size not in own:
                         hashes = shingles(words[begin:end], size)
                         own[size] = window_marks(bit_sums(hashes), len(hashes))
-                    for item in members[np.bitwise_count(marks ^ own[size]) <= self.radius].tolist():
+                    for item, _ in members[np.bitwise_count(marks ^ own[size]) <= self.radius].tolist():
                         yield text, begin, item
 
     def likeness(self, words: np.ndarray, item: int) -> float:
@@ -173,6 +191,20 @@ class ItemIndex:
         foreign = (times.sum() - times[a].sum()) * whole / counts.sum()
         return float(common / (whole + foreign + (np.maximum(times[a] - counts[b], 0) * weights[b]).sum()))
 
+    def _aligned(self, words: np.ndarray, begin: int, end: int, start: int, item: int) -> int:
+        """Where in a text a long item fits best near ``start``: its likeness falls with the distance from there."""
+        length = min(self.items[item][0], end - begin)
+        start, step = max(begin, min(start, end - length)), ALIGN_WORDS  # the text may lack the item's beginning or end
+        found = self.likeness(words[start : start + length], item)
+        while step:
+            places = [p for p in (start - step, start + step) if begin <= p <= end - length]
+            best, place = max(((self.likeness(words[p : p + length], item), p) for p in places), default=(0.0, start))
+            if best > found:
+                found, start = best, place
+            else:
+                step //= 2
+        return start
+
     def passages(self, words: np.ndarray, offsets: np.ndarray) -> list[list[dict]]:
         """For every text the best match of each item that occurs in it."""
         best: list[dict[int, tuple[float, int, int]]] = [{} for _ in offsets[1:]]
@@ -181,6 +213,8 @@ class ItemIndex:
             begin, end = int(offsets[text]), int(offsets[text + 1])
             length = self.items[item][0]
             slack = abs(self._rounded(length) - length) + 1
+            if length > PIECE_WORDS:
+                start, slack = self._aligned(words, begin, end, start, item), 0
             length = min(length, end - begin)
             for first in range(max(begin, start - slack), min(end - length, start + slack) + 1):
                 if (first, item) not in tried:
@@ -196,29 +230,24 @@ class ItemIndex:
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for whole, piece, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for key, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             found = np.unique(item_shingles(np.array(words, dtype=np.int64).view(np.uint64))).view(np.int64)
-            columns = [np.full(len(found), whole), np.full(len(found), piece), found]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["whole", "piece", "shingle"])
+            columns = [np.full(len(found), key), found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["key", "shingle"])
 
 
 def _with_shared(items: DataFrame) -> DataFrame:
     """``items`` with the shingles that several items of the whole benchmark have, and by how many each is shared."""
-    found = items.select("whole", "piece", "words").mapInArrow(_shingle_rows, "whole bigint, piece bigint, shingle bigint")
-    common = found.groupBy("shingle").agg(F.count_distinct("whole").alias("sharers")).where("sharers > 1")
-    shared = found.join(common, "shingle").groupBy("piece").agg(F.collect_list(F.struct("shingle", "sharers")).alias("shared"))
-    return items.join(shared, "piece", "left").select("item_id", "words", "shared.shingle", "shared.sharers")
+    found = items.select("key", "words").mapInArrow(_shingle_rows, "key bigint, shingle bigint")
+    common = found.groupBy("shingle").agg(F.count_distinct("key").alias("sharers")).where("sharers > 1")
+    shared = found.join(common, "shingle").groupBy("key").agg(F.collect_list(F.struct("shingle", "sharers")).alias("shared"))
+    return items.join(shared, "key", "left").select("item_id", "words", "shared.shingle", "shared.sharers")
 
 
 def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[tuple[list, list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]]:
     """The ids, word hashes and shared shingles of the benchmark items, a bounded number of words at a time."""
-    whole = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    steps = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(PIECE_WORDS))
-    # The last piece of a long item begins early enough to be as long as the others.
-    starts = F.transform(steps, lambda i: F.greatest(F.lit(1), F.least(i, F.size("words") - (PIECE_WORDS - 1))))
-    pieces = F.transform(starts, lambda i: F.slice("words", i, PIECE_WORDS))
-    cut = whole.select("item_id", F.xxhash64("item_id", "words").alias("whole"), F.explode(pieces).alias("words")).distinct()
-    items = stored(_with_shared(cut.withColumn("piece", F.xxhash64("whole", "words"))), "benchmark-items")
+    whole = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).distinct()
+    items = stored(_with_shared(whole.withColumn("key", F.xxhash64("item_id", "words"))), "benchmark-items")
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     count = 1 + total // block_words
     for block in range(count):
@@ -235,8 +264,7 @@ def with_passages(
 ) -> DataFrame:
     """``docs`` with the column ``passages``: for each benchmark item found in ``text``, its best match.
 
-    A match names the item (``item_id``), its first word, its number of words and its similarity; very long items may match in
-    several pieces. All rows and columns of
+    A match names the item (``item_id``), its first word, its number of words and its similarity. All rows and columns of
     ``docs`` are kept; a column already named ``passages`` is replaced. Null or empty texts hold no passage, and items
     without words are in no text. Items shorter than five words match word for word only.
     """

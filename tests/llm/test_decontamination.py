@@ -47,9 +47,17 @@ def test_near_copies_of_items_with_the_same_text(spark, make_text):
         assert sorted((p.item_id, round(p.similarity, 6)) for p in found) == [(i, round(51 / 61, 6)) for i in (1, 2)]
 
 
-def test_long_items_leave_no_short_piece(spark, make_text):
+def test_long_items_are_judged_as_a_whole(spark, make_text):
     long = "".join(c if c.isalpha() else " " for c in make_text(5000, PIECE_WORDS)) + " ending"
-    docs = spark.createDataFrame([(1, "a happy ending"), (2, f"before {long} after")], "doc_id int, text string")
-    benchmark = spark.createDataFrame([(1, long)], "item_id int, text string")
-    found = {r.doc_id: [p.n_words for p in r.passages] for r in with_passages(docs, benchmark).collect()}
-    assert found == {1: [], 2: [PIECE_WORDS] * 2}
+    words = " ".join([long, *("".join(c if c.isalpha() else " " for c in make_text(5001 + i, PIECE_WORDS)) for i in range(2))]).split()
+    edited = ["different" if i % 100 == 50 else w for i, w in enumerate(words)]
+    texts = ["a happy ending", f"before {long} after", " ".join(words), "x " * 500 + " ".join(edited), " ".join(words[2000:]),
+             " ".join(words[:-2000]), " ".join(words[: len(words) * 2 // 3])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, long), (2, " ".join(words))], "item_id int, text string")
+    found = {r.doc_id: {p.item_id: (p.first_word, p.n_words) for p in r.passages} for r in with_passages(docs, benchmark).collect()}
+    n, size = len(long.split()), len(words)
+    assert found == {
+        0: {}, 1: {1: (1, n)}, 2: {1: (0, n), 2: (0, size)}, 3: {1: (500, n), 2: (500, size)},
+        4: {2: (0, size - 2000)}, 5: {1: (0, n), 2: (0, size - 2000)}, 6: {1: (0, n)},
+    }
