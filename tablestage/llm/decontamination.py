@@ -153,9 +153,13 @@ class ItemIndex:
                 for block in (1, 2, 3):
                     possible |= tables[block][blocks[:, block]]
                 at = np.flatnonzero(possible)
+                own = own[at]
                 for (item, piece), mark in zip(members, marks, strict=True):
-                    bits = np.bitwise_count(own[at] ^ mark)
-                    near, bits = start + at[bits <= self.radius], bits[bits <= self.radius]
+                    bits = np.bitwise_count(own ^ mark)
+                    hits = np.flatnonzero(bits <= self.radius)
+                    if not len(hits):
+                        continue
+                    near, bits = start + at[hits], bits[hits]
                     texts = np.searchsorted(offsets, near, "right") - 1
                     whole = near + length <= offsets[texts + 1]
                     if self.items[item][0] > PIECE_WORDS:
