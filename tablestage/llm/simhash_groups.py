@@ -30,6 +30,8 @@ from tablestage.operators.shipping import ship_package
 MAX_RADIUS = 5
 #: Fingerprints compared with one another at once.
 BLOCK = 2048
+#: Fingerprints whose table entries one task lists.
+ENTERED_AT_ONCE = 1 << 15
 
 _HALF = 0xFFFFFFFF
 _FIELDS = np.uint64(0x0001000100010001)
@@ -145,14 +147,17 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"radius must be 0 to {MAX_RADIUS}")
     ship_package(fingerprints.sparkSession)
-    entered = fingerprints.toDF("fingerprint").select("fingerprint", F.explode(_entries(F.col("fingerprint"))).alias("entry"))
+    values = fingerprints.toDF("fingerprint")
+    dealt = values.repartition(values.count() // ENTERED_AT_ONCE + 1, "fingerprint")
+    entered = dealt.select("fingerprint", F.explode(_entries(F.col("fingerprint"))).alias("entry"))
     shared = entered.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
     others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.least(i, own) * blocks + F.greatest(i, own))
-    met = entered.join(shared, "entry").select("entry", F.explode(others).alias("pair"), "fingerprint")
-    dealt = met.repartition("entry", "pair").sortWithinPartitions("entry", "pair")
-    return dealt.mapInPandas(_linker(radius), "a bigint, b bigint").distinct()
+    # Spark takes the entries to be as few as the fingerprints and would broadcast them, through the driver's memory.
+    met = entered.join(shared.hint("merge"), "entry").select("entry", F.explode(others).alias("pair"), "fingerprint")
+    blocked = met.repartition("entry", "pair").sortWithinPartitions("entry", "pair")
+    return blocked.mapInPandas(_linker(radius), "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:

@@ -59,6 +59,13 @@ def test_links_connect_dense_and_sparse_values(spark, monkeypatch, block):
     assert {v: groups.get(v, v) for v in values} == want
 
 
+def test_entries_do_not_pass_through_the_driver(spark):
+    links = sg.linked_fingerprints(spark.range(2000).select(F.xxhash64("id").alias("fingerprint")), 4)
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_of_each_group_stays(spark, make_text):
     text = make_text(3, 200)
     rows = [(3, text, "a"), (1, text, "b"), (8, make_text(4, 50), None), (8, make_text(4, 50), None), (None, text, "c"), (9, None, "d")]
