@@ -3,7 +3,8 @@
 Each round replaces an edge by one that points to the smallest neighbour, first for the larger neighbours of every
 node, then for the smaller ones, until every component is a star around its smallest node. The number of rounds
 grows with the logarithm of the graph, no neighbourhood is ever gathered in one place (only its minimum), and each
-round is checkpointed, so a lost executor costs one round at most.
+round is checkpointed, so a lost executor costs one round at most. Minima are joined by shuffles: broadcasts of many
+rounds would add up in the driver's memory.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ def _pointed(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    return both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = edges.join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest.select("a", F.col("low").alias("b")))
 
 
