@@ -111,7 +111,8 @@ def _by_name(cells: DataFrame, headers: DataFrame) -> tuple[DataFrame, list[str]
 
 def inferred_types(cells: DataFrame, n_columns: int) -> list[str | None]:
     """The type each column's cells fit, None for a column without any."""
-    values = cells.select(F.lit("").alias("entry_name"), F.posexplode(_CELLS).alias("position", "value"))
+    # Without "outer", Spark splits every line once more, to filter those without cells.
+    values = cells.select(F.lit("").alias("entry_name"), F.posexplode_outer(_CELLS).alias("position", "value"))
     found = {r.position: r.data_type for r in infer_column_types(values.where(F.col("position") < n_columns)).collect()}
     return [found.get(i) for i in range(n_columns)]
 
