@@ -1,3 +1,5 @@
+from tablestage.operators import storage
+from tablestage.operators import tables as tbl
 from tablestage.sources import delimited
 
 
@@ -7,3 +9,13 @@ def test_whole_numbers_are_cast_once(spark):
     counts = delimited.type_counts(cells, ["entry_name"])
     assert counts.first().asDict() == {"entry_name": "e", "n": 8, "not_int": 5, "not_big": 4, "not_dbl": 2, "not_date": 8, "not_ts": 8}
     assert " as int)" not in counts._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_migration_sums_up_the_old_rows_while_it_rewrites_them(spark, monkeypatch):
+    path = storage.fresh_dir(spark, "migrated")
+    df = spark.createDataFrame([(1, "a", [1]), (1, "a", [1]), (None, None, None)], "n int, t string, l array<int>")
+    tbl.write_table(df, path, format="tsv")
+    looks, checksum = [], tbl.checksum
+    monkeypatch.setattr(tbl, "checksum", lambda rows: looks.append(rows) or checksum(rows))
+    assert tbl.migrate_format(spark, path, "parquet") == (3, 3, True, "table")
+    assert len(looks) == 1
