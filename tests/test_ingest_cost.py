@@ -1,6 +1,7 @@
 from tablestage.operators import storage
 from tablestage.operators import tables as tbl
 from tablestage.sources import delimited
+from tablestage.sources.lines import cell_values, is_blank
 
 
 def test_whole_numbers_are_cast_once(spark):
@@ -11,6 +12,14 @@ def test_whole_numbers_are_cast_once(spark):
     assert " as int)" not in counts._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
+def test_lines_with_and_without_quotes(spark):
+    lines = ['a,,\\N,"b"', "a,,\\N,b", '"x,""y""",1', "", " \t", None]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [tuple(r) for r in df.select(cell_values("line", ",", ("\\N",)), is_blank("line")).collect()]
+    cells = [["a", None, None, "b"], ["a", None, None, "b"], ['x,"y"', "1"], [None], [" \t"], None]
+    assert got == list(zip(cells, [False, False, False, True, True, None]))
+
+
 def test_migration_sums_up_the_old_rows_while_it_rewrites_them(spark, monkeypatch):
     path = storage.fresh_dir(spark, "migrated")
     df = spark.createDataFrame([(1, "a", [1]), (1, "a", [1]), (None, None, None)], "n int, t string, l array<int>")
