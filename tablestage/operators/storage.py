catalog_format_migration: find current deliveries once per ingest

Symptom: an ingest scanned the delivered lines up to eight times for each entry, mostly to work out again which deliveries are current.
Evidence: over 0.07 GB catalog_format_migration read 43,050,759 rows, and its plan had 80 exchanges.
Fix: one job lists the current delivery and the header line of every file for all entries; the list is kept while the entries load. Column names and the number of layouts come from one query.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3991 -> 2614 s, shuffle 4.85 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 4.64 GB, longest task 65 -> 47 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 16425 -> 12595 s, shuffle 30.26 -> 26.27 GB, spill 11.87 -> 11.86 GB, read 35.26 -> 29.01 GB, longest task 84 -> 73 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 3562 -> 2621 s, shuffle 4.84 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.63 GB, longest task 53 -> 50 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -12,9 +12,11 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Paths created by this process; only these may ever be removed by the library.
 _CREATED: set[str] = set()
@@ -43,6 +45,18 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def kept(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` stored in a folder under the work root until the block ends, so several jobs don't each compute them."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_created(spark, path)
+
+
 def mark_created(path: str) -> None:
     _CREATED.add(_norm(path))
 

@@ -54,13 +54,19 @@ def _headers(first_lines: DataFrame, options: dict[str, str]) -> DataFrame:
     return first_lines.select(FILE_COL, F.transform(names, distinct_name).alias(_HEADER))
 
 
-def delivered_cells(entry: dict[str, Any], lines: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """(cells of every data line, header of every file) of an entry delivered as lines; no headers if files have none."""
+def delivered_cells(entry: dict[str, Any], lines: DataFrame, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """(cells of every data line, header of every file) of an entry delivered as lines; no headers if files have none.
+
+    Headers come from the first lines in ``files`` (see ``current_files``) if given, which saves a pass over ``lines``.
+    """
     options = _options(entry)
     body = lines.where(~is_blank("line")).select(*[F.col(c).alias(name) for name, c in ORIGIN.items()], "line")
     headers = None
     if _is_true(options, "header"):
-        headers = _headers(body.where(F.col(LINE_COL) == 1), options)
+        first_lines = body.where(F.col(LINE_COL) == 1)
+        if files is not None:
+            first_lines = files.where(F.col("line").isNotNull()).withColumnRenamed("file_path", FILE_COL)
+        headers = _headers(first_lines, options)
         body = body.where(F.col(LINE_COL) != 1)
     return body.select(*ORIGIN, _split("line", options).alias(_CELLS)), headers
 
@@ -96,8 +102,11 @@ def _by_name(cells: DataFrame, headers: DataFrame) -> tuple[DataFrame, list[str]
     """Cells in one order of columns for all files, surplus cells after them in ``_extra``, and the columns' names."""
     layouts = headers.select(_HEADER).distinct()
     named = layouts.select(F.posexplode(_HEADER).alias("position", "name")).groupBy(F.lower("name").alias("low"))
-    names = [r.name for r in named.agg(F.min("position").alias("p"), F.min("name").alias("name")).orderBy("p", "low").collect()]
-    if len(layouts.take(2)) < 2:
+    columns = named.agg(F.min("position").alias("p"), F.min("name").alias("name"), F.count_if(F.col("position") == 0).alias("n_first"))
+    found = columns.orderBy("p", "low").collect()
+    names = [r.name for r in found]
+    # Every layout has one first column.
+    if sum(r.n_first for r in found) < 2:
         size = F.lit(len(names))
         return cells.select("*", surplus_cells(F.col(_CELLS), size).alias(EXTRA_COL)), names
     low = F.transform(_HEADER, F.lower)

@@ -15,6 +15,7 @@ rows can later be replaced without rewriting the table.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablestage.functions.codecs import q
+from tablestage.operators import storage
 from tablestage.operators import tables as tbl
 from tablestage.operators.keyed import replace_groups, write_groups
 from tablestage.operators.parallel import run_all
 from tablestage.operators.sheets import SHEET_KEY
 from tablestage.sources.catalog import CatalogError, entry_format, scan_catalog
 from tablestage.sources.entries import ARRIVED_COL, EXTRA_COL, FILE_COL, ORIGIN, delivered_cells, file_cells, typed_table
-from tablestage.sources.lines import current_lines
+from tablestage.sources.lines import current_files, current_lines
 from tablestage.sources.workbooks import book_schema, path_cells, scan_workbooks
 
 LINE_FORMATS = ("csv", "tsv")
@@ -76,24 +78,36 @@ def validate_entries(catalog: dict[str, dict[str, Any]], names: list[str], sourc
         raise CatalogError("cannot ingest: " + "; ".join(problems))
 
 
-def delivered_lines(lines: DataFrame, entry: str, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
-    """Lines of the current delivery of each path of an entry, among deliveries in [since, until)."""
-    df = lines.where(F.col("entry_name") == entry)
+def arrived_lines(lines: DataFrame, names: list[str], since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """Lines of the named entries that arrived in [since, until)."""
+    df = lines.where(F.col("entry_name").isin(names))
     if since is not None:
         df = df.where(F.col("arrived_at") >= F.lit(since))
     if until is not None:
         df = df.where(F.col("arrived_at") < F.lit(until))
-    return current_lines(df)
+    return df
+
+
+def delivered_lines(lines: DataFrame, entry: str, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
+    """Lines of the current delivery of each path of an entry, among deliveries in [since, until)."""
+    return current_lines(arrived_lines(lines, [entry], since, until))
 
 
 def entry_rows(spark: SparkSession, catalog: dict[str, dict[str, Any]], name: str, sources: IngestSources,
-               until: dt.datetime | None = None) -> tuple[DataFrame, str]:
-    """An entry's rows and kind ('table', or 'sheets' for workbooks)."""
+               until: dt.datetime | None = None, files: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """An entry's rows and kind ('table', or 'sheets' for workbooks).
+
+    ``files`` lists the current deliveries of entries handed over as lines (see ``current_files``), if known.
+    """
     entry = catalog[name]
     fmt = entry_format(entry)
     given = _handed_over(fmt, name, sources)
     if fmt in LINE_FORMATS:
-        found = delivered_cells(entry, delivered_lines(sources.lines, name, until=until)) if given else file_cells(spark, entry, sources.base)
+        if given:
+            own = None if files is None else files.where(F.col("entry_name") == name)
+            found = delivered_cells(entry, current_lines(arrived_lines(sources.lines, [name], until=until), own), own)
+        else:
+            found = file_cells(spark, entry, sources.base)
         return typed_table(entry, *found), "table"
     if fmt in WORKBOOK_FORMATS:
         cells = sources.cells[name] if given else path_cells(spark, entry, sources.base)
@@ -124,24 +138,26 @@ def ingest(
     With ``resume``, entries whose table is already recorded complete are
     skipped; any other entry is rewritten whole. ``until`` ingests only
     deliveries that arrived before that time. Entries are stored by
-    concurrent jobs; each table is recorded complete on its own.
+    concurrent jobs; each table is recorded complete on its own. Which
+    deliveries are current is found once for all entries.
     """
     validate_entries(catalog, names, sources)
+    paths = {n: f"{root.rstrip('/')}/{n}" for n in names}
+    records = {n: tbl.read_record(spark, paths[n]) if resume else None for n in names}
 
-    def store(name: str):
+    def store(name: str, files: DataFrame | None):
         def run():
-            path = f"{root.rstrip('/')}/{name}"
-            if resume:
-                rec = tbl.read_record(spark, path)
-                if rec is not None:
-                    return (name, rec.format, rec.kind, rec.n_rows)
-            rows, kind = entry_rows(spark, catalog, name, sources, until=until)
-            rec = _store_rows(rows, path, format, kind)
-            return (name, rec.format, rec.kind, rec.n_rows)
+            rows, kind = entry_rows(spark, catalog, name, sources, until=until, files=files)
+            return _store_rows(rows, paths[name], format, kind)
 
         return run
 
-    manifest = run_all([store(n) for n in names])
+    missing = [n for n in names if records[n] is None]
+    delivered = [n for n in missing if sources.lines is not None and entry_format(catalog[n]) in LINE_FORMATS]
+    current = current_files(arrived_lines(sources.lines, delivered, until=until)) if delivered else None
+    with storage.kept(current, "deliveries") if delivered else nullcontext() as files:
+        records |= zip(missing, run_all([store(n, files) for n in missing]))
+    manifest = [(n, records[n].format, records[n].kind, records[n].n_rows) for n in names]
     return spark.createDataFrame(manifest, "entry_name string, format string, kind string, n_rows bigint")
 
 

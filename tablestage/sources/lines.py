@@ -19,22 +19,33 @@ HEADER_ENTRIES = ("till_exports", "price_lists", "store_register")
 _CELL_MARK = "\ufdd0"
 
 
-def delivery_winners(lines: DataFrame) -> DataFrame:
-    """One row per file_path: the current delivery's ``file_id`` and ``arrived_at``.
+def delivery_winners(lines: DataFrame, path: tuple[str, ...] = ("file_path",)) -> DataFrame:
+    """One row per file path: the current delivery's ``file_id`` and ``arrived_at``.
 
     Deliveries are first reduced to one row each (map-side partial
     aggregation), so the shuffle carries one row per delivery, not per line.
     """
-    deliveries = lines.groupBy("file_path", "file_id").agg(F.max("arrived_at").alias("arrived_at"))
+    deliveries = lines.groupBy(*path, "file_id").agg(F.max("arrived_at").alias("arrived_at"))
     best = F.max(F.struct("arrived_at", "file_id")).alias("best")
-    return deliveries.groupBy("file_path").agg(best).select(
-        "file_path", F.col("best.file_id").alias("file_id"), F.col("best.arrived_at").alias("arrived_at")
+    return deliveries.groupBy(*path).agg(best).select(
+        *path, F.col("best.file_id").alias("file_id"), F.col("best.arrived_at").alias("arrived_at")
     )
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the current delivery of each file path; earlier deliveries are dropped."""
-    winners = delivery_winners(lines).select("file_id")
+def current_files(lines: DataFrame) -> DataFrame:
+    """The current delivery of each path of each entry, with its first ``line``, which is null if blank or missing.
+
+    One small row per file, so a load of many entries can keep it and then read each entry's lines alone.
+    """
+    path = ("entry_name", "file_path")
+    first = lines.where((F.col("line_no") == 1) & ~is_blank("line")).select(*path, "file_id", "line")
+    # Lines of a delivery without an id are never current.
+    return delivery_winners(lines, path).where(F.col("file_id").isNotNull()).join(first, [*path, "file_id"], "left")
+
+
+def current_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Lines of the current delivery of each file path, which ``files`` lists if known; earlier deliveries are dropped."""
+    winners = (delivery_winners(lines) if files is None else files).select("file_id")
     return lines.join(winners, "file_id", "left_semi")
 
 

@@ -1,6 +1,9 @@
+import datetime as dt
+
 from tablestage.operators import storage
 from tablestage.operators import tables as tbl
-from tablestage.sources import delimited
+from tablestage.sources import delimited, lines
+from tablestage.sources.ingest import IngestSources, ingest
 from tablestage.sources.lines import cell_values, is_blank
 
 
@@ -13,8 +16,8 @@ def test_whole_numbers_are_cast_once(spark):
 
 
 def test_lines_with_and_without_quotes(spark):
-    lines = ['a,,\\N,"b"', "a,,\\N,b", '"x,""y""",1', "", " \t", None]
-    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    texts = ['a,,\\N,"b"', "a,,\\N,b", '"x,""y""",1', "", " \t", None]
+    df = spark.createDataFrame([(x,) for x in texts], "line string")
     got = [tuple(r) for r in df.select(cell_values("line", ",", ("\\N",)), is_blank("line")).collect()]
     cells = [["a", None, None, "b"], ["a", None, None, "b"], ['x,"y"', "1"], [None], [" \t"], None]
     assert got == list(zip(cells, [False, False, False, True, True, None]))
@@ -28,3 +31,24 @@ def test_migration_sums_up_the_old_rows_while_it_rewrites_them(spark, monkeypatc
     monkeypatch.setattr(tbl, "checksum", lambda rows: looks.append(rows) or checksum(rows))
     assert tbl.migrate_format(spark, path, "parquet") == (3, 3, True, "table")
     assert len(looks) == 1
+
+
+def test_current_deliveries_are_found_once_for_all_entries(spark, tmp_path, monkeypatch):
+    deliveries = [
+        ("shop", 1, "a.csv", 1, ["id,name", "1,x", "2,y"]),
+        ("shop", 2, "a.csv", 2, ["name,id", "z,3", ""]),
+        ("shop", 3, "b.csv", 1, ["id,name", "4,v", "4,v"]),
+        ("shop", None, "c.csv", 1, ["id,name", "5,no id"]),
+        ("shop", 4, "d.csv", 1, [" ", "6,no header"]),
+        ("till", 5, "a.csv", 1, ["n", "7"]),
+    ]
+    rows = [(e, i, p, n + 1, line, dt.datetime(2025, 1, day)) for e, i, p, day, text in deliveries for n, line in enumerate(text)]
+    given = spark.createDataFrame(rows, "entry_name string, file_id bigint, file_path string, line_no int, line string, arrived_at timestamp_ntz")
+    catalog = {n: {"entry_name": n, "file_format": "csv"} for n in ("shop", "till")}
+    looks, winners = [], lines.delivery_winners
+    monkeypatch.setattr(lines, "delivery_winners", lambda *a: looks.append(a) or winners(*a))
+    got = ingest(spark, catalog, ["shop", "till"], IngestSources(lines=given), str(tmp_path))
+    assert [(r.entry_name, r.n_rows) for r in got.collect()] == [("shop", 3), ("till", 1)]
+    stored = tbl.read_raw(spark, f"{tmp_path}/shop").select("_file_path", "id", "name").collect()
+    assert sorted(map(tuple, stored)) == [("a.csv", 3, "z"), ("b.csv", 4, "v"), ("b.csv", 4, "v")]
+    assert len(looks) == 1
