ingest_new_files: list new deliveries once and keep the list

Symptom: for every entry, each look at the new deliveries' paths, headers or buckets scanned all delivered lines again.
Evidence: over a small input (115,118 delivered lines) ingest_new_files read 9,581,012 rows, and its plan had 183 exchanges.
Fix: one job lists the new deliveries of all entries, with their header lines and whether their path was delivered before. Replacing files finds the buckets to rewrite once instead of twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2015 -> 752 s, shuffle 0.99 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.08 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 10986 -> 2413 s, shuffle 6.50 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 33.40 -> 18.53 GB, longest task 140 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2443 -> 607 s, shuffle 0.99 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.08 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -112,6 +112,8 @@ def replace_groups(df: DataFrame, keys: DataFrame, path: str) -> tbl.TableRecord
     keys = keys.select(*[q(k) for k in key]).distinct()
     held = tbl.read_partitions(spark, path, _with_bucket(keys, key, buckets).select(BUCKET))
     touched = held.join(keys, key, "left_semi").select(BUCKET).distinct()
+    # One row per bucket at most, needed twice below.
+    touched = spark.createDataFrame(touched.collect(), touched.schema)
     rest = tbl.read_partitions(spark, path, touched).join(keys, key, "left_anti")
     rows = rest.unionByName(_with_bucket(df, key, buckets), allowMissingColumns=True)
     tbl.overwrite_partitions(rows, path, touched=touched, add=True)

@@ -88,11 +88,6 @@ def arrived_lines(lines: DataFrame, names: list[str], since: dt.datetime | None
     return df
 
 
-def delivered_lines(lines: DataFrame, entry: str, since: dt.datetime | None = None, until: dt.datetime | None = None) -> DataFrame:
-    """Lines of the current delivery of each path of an entry, among deliveries in [since, until)."""
-    return current_lines(arrived_lines(lines, [entry], since, until))
-
-
 def entry_rows(spark: SparkSession, catalog: dict[str, dict[str, Any]], name: str, sources: IngestSources,
                until: dt.datetime | None = None, files: DataFrame | None = None) -> tuple[DataFrame, str]:
     """An entry's rows and kind ('table', or 'sheets' for workbooks).
@@ -180,29 +175,32 @@ def ingest_new_deliveries(
     the replaced paths and the stored row count.
     """
     validate_entries(catalog, names, sources)
+    new_files = current_files(arrived_lines(sources.lines, names, since=since))
+    old_paths = arrived_lines(sources.lines, names, until=since).select("entry_name", "file_path", F.lit(True).alias("old")).distinct()
     report = []
-    for name in names:
-        path = f"{root.rstrip('/')}/{name}"
-        entry_lines = sources.lines.where(F.col("entry_name") == name)
-        new_lines = delivered_lines(sources.lines, name, since=since)
-        stored = tbl.read_raw(spark, path)
-        known = {f.name: f.dataType for f in stored.schema.fields if f.name not in (*ORIGIN, EXTRA_COL)}
-        new_rows = typed_table(catalog[name], *delivered_cells(catalog[name], new_lines), known=known)
-        new_paths = new_lines.select("file_path").distinct()
-        old_paths = entry_lines.where(F.col("arrived_at") < F.lit(since)).select("file_path").distinct()
-        counts = new_paths.join(old_paths.withColumn("old", F.lit(True)), "file_path", "left").agg(
+    with storage.kept(new_files.join(old_paths, ["entry_name", "file_path"], "left"), "new-deliveries") as files:
+        paths = files.select("entry_name", "file_path", "old").distinct()
+        counts = {r.entry_name: r for r in paths.groupBy("entry_name").agg(
             F.count_if(F.col("old").isNull()).alias("new_files"), F.count_if(F.col("old")).alias("replaced_files")
-        ).first()
-        if not counts.new_files and not counts.replaced_files:
-            report.append((name, 0, 0, tbl.read_record(spark, path).n_rows))
-            continue
-        changed, rec = new_paths.withColumnRenamed("file_path", FILE_COL), tbl.read_record(spark, path)
-        if new_rows is None:
-            rec = _store_rows(entry_rows(spark, catalog, name, sources)[0], path, rec.format, "table", replace_self=True)
-        elif "buckets" in rec.options:
-            rec = replace_groups(new_rows, changed, path)
-        else:
-            merged = stored.join(changed, FILE_COL, "left_anti").unionByName(new_rows, allowMissingColumns=True)
-            rec = tbl.write_table(merged, path, format=rec.format, replace_self=True)
-        report.append((name, int(counts.new_files), int(counts.replaced_files), rec.n_rows))
+        ).collect()}
+        for name in names:
+            path = f"{root.rstrip('/')}/{name}"
+            stored, rec = tbl.read_raw(spark, path), tbl.read_record(spark, path)
+            if name not in counts:
+                report.append((name, 0, 0, rec.n_rows))
+                continue
+            own = files.where(F.col("entry_name") == name)
+            new_lines = current_lines(arrived_lines(sources.lines, [name], since=since), own)
+            known = {f.name: f.dataType for f in stored.schema.fields if f.name not in (*ORIGIN, EXTRA_COL)}
+            new_rows = typed_table(catalog[name], *delivered_cells(catalog[name], new_lines, own), known=known)
+            changed = own.select(F.col("file_path").alias(FILE_COL)).distinct()
+            if new_rows is None:
+                ingest(spark, catalog, [name], sources, root, format=rec.format)
+                rec = tbl.read_record(spark, path)
+            elif "buckets" in rec.options:
+                rec = replace_groups(new_rows, changed, path)
+            else:
+                merged = stored.join(changed, FILE_COL, "left_anti").unionByName(new_rows, allowMissingColumns=True)
+                rec = tbl.write_table(merged, path, format=rec.format, replace_self=True)
+            report.append((name, int(counts[name].new_files), int(counts[name].replaced_files), rec.n_rows))
     return spark.createDataFrame(report, "entry_name string, new_files bigint, replaced_files bigint, n_rows bigint")

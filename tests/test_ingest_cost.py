@@ -3,7 +3,7 @@ import datetime as dt
 from tablestage.operators import storage
 from tablestage.operators import tables as tbl
 from tablestage.sources import delimited, lines
-from tablestage.sources.ingest import IngestSources, ingest
+from tablestage.sources.ingest import IngestSources, ingest, ingest_new_deliveries
 from tablestage.sources.lines import cell_values, is_blank
 
 
@@ -33,6 +33,21 @@ def test_migration_sums_up_the_old_rows_while_it_rewrites_them(spark, monkeypatc
     assert len(looks) == 1
 
 
+CATALOG = {n: {"entry_name": n, "file_format": "csv"} for n in ("shop", "till", "quiet")}
+
+
+def _delivered(spark, deliveries):
+    rows = [(e, i, p, n + 1, line, dt.datetime(2025, 1, day)) for e, i, p, day, text in deliveries for n, line in enumerate(text)]
+    names = "entry_name string, file_id bigint, file_path string, line_no int, line string, arrived_at timestamp_ntz"
+    return IngestSources(lines=spark.createDataFrame(rows, names))
+
+
+def _looks_for_deliveries(monkeypatch):
+    looks, winners = [], lines.delivery_winners
+    monkeypatch.setattr(lines, "delivery_winners", lambda *a: looks.append(a) or winners(*a))
+    return looks
+
+
 def test_current_deliveries_are_found_once_for_all_entries(spark, tmp_path, monkeypatch):
     deliveries = [
         ("shop", 1, "a.csv", 1, ["id,name", "1,x", "2,y"]),
@@ -42,13 +57,32 @@ def test_current_deliveries_are_found_once_for_all_entries(spark, tmp_path, monk
         ("shop", 4, "d.csv", 1, [" ", "6,no header"]),
         ("till", 5, "a.csv", 1, ["n", "7"]),
     ]
-    rows = [(e, i, p, n + 1, line, dt.datetime(2025, 1, day)) for e, i, p, day, text in deliveries for n, line in enumerate(text)]
-    given = spark.createDataFrame(rows, "entry_name string, file_id bigint, file_path string, line_no int, line string, arrived_at timestamp_ntz")
-    catalog = {n: {"entry_name": n, "file_format": "csv"} for n in ("shop", "till")}
-    looks, winners = [], lines.delivery_winners
-    monkeypatch.setattr(lines, "delivery_winners", lambda *a: looks.append(a) or winners(*a))
-    got = ingest(spark, catalog, ["shop", "till"], IngestSources(lines=given), str(tmp_path))
+    looks = _looks_for_deliveries(monkeypatch)
+    got = ingest(spark, CATALOG, ["shop", "till"], _delivered(spark, deliveries), str(tmp_path))
     assert [(r.entry_name, r.n_rows) for r in got.collect()] == [("shop", 3), ("till", 1)]
     stored = tbl.read_raw(spark, f"{tmp_path}/shop").select("_file_path", "id", "name").collect()
     assert sorted(map(tuple, stored)) == [("a.csv", 3, "z"), ("b.csv", 4, "v"), ("b.csv", 4, "v")]
     assert len(looks) == 1
+
+
+def test_new_deliveries_are_found_once_for_all_entries(spark, tmp_path, monkeypatch):
+    sources = _delivered(spark, [
+        ("shop", 1, "a.csv", 1, ["id,name", "1,x", "2,y"]),
+        ("shop", 2, "b.csv", 1, ["id,name", "3,z"]),
+        ("shop", 3, "a.csv", 5, ["id,name", "4,v", "4,v"]),
+        ("shop", 4, "c.csv", 5, ["id,name", "5,u"]),
+        ("shop", 5, "c.csv", 6, ["id,name", "6,t"]),
+        ("shop", None, "d.csv", 6, ["id,name", "7,no id"]),
+        ("till", 6, "a.csv", 1, ["n", "7"]),
+        ("till", 7, "b.csv", 5, ["n", "8"]),
+        ("quiet", 8, "a.csv", 1, ["n", "9"]),
+    ])
+    root, since = str(tmp_path), dt.datetime(2025, 1, 4)
+    ingest(spark, CATALOG, [*CATALOG], sources, root, until=since)
+    looks = _looks_for_deliveries(monkeypatch)
+    for _ in range(2):
+        got = ingest_new_deliveries(spark, CATALOG, [*CATALOG], sources, root, since)
+        assert [tuple(r) for r in got.collect()] == [("shop", 1, 1, 4), ("till", 1, 0, 2), ("quiet", 0, 0, 1)]
+        stored = tbl.read_raw(spark, f"{root}/shop").select("_file_path", "id", "name").collect()
+        assert sorted(map(tuple, stored)) == [("a.csv", 4, "v"), ("a.csv", 4, "v"), ("b.csv", 3, "z"), ("c.csv", 6, "t")]
+    assert len(looks) == 2
