ingest_resume: read workbook data once if all columns are declared

Symptom: loading workbooks joined all data cells with the headers to type undeclared columns, even where there are none.
Evidence: on a small input ingest_resume read 2,064,724 rows, and its plan had 32 exchanges.
Fix: the header rows are looked at first; if they name no undeclared column, the declared schema is used as it is. The notes list the figures of this and the last two changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1738 -> 1105 s, shuffle 1.40 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.54 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 8491 -> 3713 s, shuffle 8.96 -> 5.01 GB, spill 0.06 -> 0.14 GB, read 20.33 -> 15.23 GB, longest task 102 -> 29 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 1625 -> 1033 s, shuffle 1.40 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.54 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -73,6 +73,9 @@ def book_schema(entry: dict[str, Any], cells: DataFrame) -> T.StructType:
     declared = entry_schema(entry) or T.StructType([])
     known = ["", SHEET_KEY, *[f.name.lower() for f in declared.fields]]
     heads = header_columns(cells).where(~F.col("header").isin(known))
+    # With every column declared, the header rows alone tell the schema.
+    if declared.fields and heads.isEmpty():
+        return declared
     first = heads.groupBy("workbook_id", "sheet", "header").agg(F.min("col_idx").alias("col_idx"))
     data = cells.where((F.col("row_idx") >= 1) & (F.col("cell_type") != ERROR_CELL))
     found = first.join(data, ["workbook_id", "sheet", "col_idx"], "left").groupBy("header").agg(

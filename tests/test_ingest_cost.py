@@ -1,10 +1,15 @@
 import datetime as dt
 
+import pytest
+
+from pyspark.sql import functions as F
+
 from tablestage.operators import storage
 from tablestage.operators import tables as tbl
 from tablestage.sources import delimited, lines
 from tablestage.sources.ingest import IngestSources, ingest, ingest_new_deliveries
 from tablestage.sources.lines import cell_values, is_blank
+from tablestage.sources.workbooks import book_schema
 
 
 def test_whole_numbers_are_cast_once(spark):
@@ -86,3 +91,18 @@ def test_new_deliveries_are_found_once_for_all_entries(spark, tmp_path, monkeypa
         stored = tbl.read_raw(spark, f"{root}/shop").select("_file_path", "id", "name").collect()
         assert sorted(map(tuple, stored)) == [("a.csv", 4, "v"), ("a.csv", 4, "v"), ("b.csv", 3, "z"), ("c.csv", 6, "t")]
     assert len(looks) == 2
+
+
+@pytest.mark.parametrize("ddl, found", [("id BIGINT, note STRING", ["id", "note"]), ("id BIGINT", ["id", "note"]), (None, ["id", "note"])])
+def test_declared_columns_need_no_data_cells(spark, ddl, found):
+    cells = [("w", "s", 0, 0, "s", " ID"), ("w", "s", 0, 1, "s", "note"), ("w", "s", 0, 2, "s", None), ("w", "s", 1, 0, "n", "1"), ("w", "s", 1, 1, "s", "x")]
+    df = spark.createDataFrame(cells, "workbook_id string, sheet string, row_idx int, col_idx int, cell_type string, value string")
+    read = spark.sparkContext.accumulator(0)
+
+    def look(row, value):
+        read.add(int(row > 0))
+        return value
+
+    watched = df.withColumn("value", F.udf(look, "string")("row_idx", "value"))
+    assert book_schema({"schema_ddl": ddl}, watched).names == found
+    assert (read.value == 0) == (ddl == "id BIGINT, note STRING")
